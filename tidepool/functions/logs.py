@@ -16,7 +16,7 @@ ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 def listen_fields(line: Column) -> Column:
     """Fields of a listening line after trimming blank characters and splitting on space runs."""
-    trimmed = F.regexp_replace(line, r"^[\s]+|[\s]+$", "")
+    trimmed = F.regexp_replace(line, "^[ \t\n\r\f\u000b]+|[ \t\n\r\f\u000b]+$", "")
     return F.split(trimmed, " +")
 
 

@@ -81,3 +81,21 @@ def track_association_rules(spark: SparkSession, data_dir: str, min_support: flo
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets(spark, data_dir))
     return model.associationRules.select(F.array_sort("antecedent").alias("antecedent"), "consequent",
                                          "confidence", "lift", "support")
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+VALID_LISTENS_SQL = """
+f AS (SELECT string_split_regex(regexp_replace(line, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), ' +') AS p FROM listen_lines),
+listens AS (SELECT CAST(p[1] AS BIGINT) AS user_id, CAST(p[2] AS BIGINT) AS track_id, CAST(p[3] AS BIGINT) AS scrobbles,
+                   CAST(p[4] AS BIGINT) AS radio, CAST(p[5] AS BIGINT) AS skips
+            FROM f WHERE len(p) = 5 AND list_bool_and(list_transform(p, lambda x: regexp_full_match(x, '[0-9]{1,18}'))))"""
+
+TRACK_STATISTICS_SQL = f"""WITH {VALID_LISTENS_SQL}
+SELECT track_id, count(DISTINCT CASE WHEN scrobbles > 0 OR radio > 0 THEN user_id END) AS listeners,
+       sum(scrobbles + radio) AS plays, sum(scrobbles) AS scrobbles, sum(radio) AS radio_plays, sum(skips) AS skips
+FROM listens GROUP BY track_id"""
+
+TOP_K_TRACKS_SQL = f"""WITH {VALID_LISTENS_SQL}, p AS (SELECT track_id, sum(scrobbles + radio) AS plays FROM listens GROUP BY track_id)
+SELECT CAST(r AS INTEGER) AS rank, track_id, plays FROM (
+  SELECT *, row_number() OVER (ORDER BY plays DESC, track_id) AS r FROM p) WHERE r <= 10"""

@@ -83,7 +83,7 @@ def word_frequency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("mean").alias("mean_count"), F.col("stddev_pop").alias("stddev_count"))
 
 
-def grep_count(spark: SparkSession, data_dir: str, pattern: str = r"\b[A-Z][a-z]+", group: int = 0) -> DataFrame:
+def grep_count(spark: SparkSession, data_dir: str, pattern: str = "[A-Z][a-z]+", group: int = 0) -> DataFrame:
     """Count each distinct match of ``pattern`` (non-overlapping, left to right), most frequent first.
 
     The rank is a global position over (count desc, match asc), computed without a
@@ -110,3 +110,45 @@ def document_term_weights(spark: SparkSession, data_dir: str, min_df: int = 2) -
     joined = join_bounded(tf, df_, "term")
     weight = F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
     return joined.select("doc_id", "term", "tf", "df", weight.alias("weight"))
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+WORDS_SQL = """words AS (
+  SELECT unnest(list_filter(regexp_split_to_array(text, '[ \t\n\r\f]+'), lambda x: x <> '')) AS word
+  FROM documents WHERE text IS NOT NULL)"""
+
+WORD_COUNT_SQL = f"WITH {WORDS_SQL} SELECT word, count(*) AS count FROM words GROUP BY word"
+
+WORD_MEAN_SQL = f"""WITH {WORDS_SQL}
+SELECT count(*) AS words, CASE WHEN count(*) > 0 THEN sum(length(word))::DOUBLE / count(*) END AS mean_length FROM words"""
+
+WORD_MEDIAN_SQL = f"""WITH {WORDS_SQL}, l AS (SELECT length(word) AS len, row_number() OVER (ORDER BY length(word)) AS pos,
+                                                   count(*) OVER () AS n FROM words)
+SELECT (SELECT count(*) FROM words) AS words,
+       (SELECT CAST(min(len) AS INTEGER) FROM l WHERE pos = floor((n + 1) / 2)) AS median_length"""
+
+WORD_STDDEV_SQL = f"WITH {WORDS_SQL} SELECT count(*) AS words, stddev_pop(length(word)) AS stddev_length FROM words"
+
+COUNT_OF_COUNTS_SQL = f"""WITH {WORDS_SQL}, c AS (SELECT word, count(*) AS k FROM words GROUP BY word)
+SELECT k AS occurrences, count(*) AS words FROM c GROUP BY k"""
+
+WORD_FREQUENCY_SUMMARY_SQL = f"""WITH {WORDS_SQL}, c AS (SELECT word, count(*) AS k FROM words GROUP BY word),
+o AS (SELECT k, row_number() OVER (ORDER BY k) AS pos, count(*) OVER () AS n FROM c)
+SELECT count(*) AS distinct_words, min(k) AS min_count,
+       (SELECT min(k) FROM o WHERE pos = floor((n + 1) / 2)) AS median_count,
+       max(k) AS max_count, avg(k) AS mean_count, stddev_pop(k) AS stddev_count FROM c"""
+
+GREP_COUNT_SQL = """
+WITH m AS (SELECT unnest(regexp_extract_all(text, '[A-Z][a-z]+')) AS match FROM documents WHERE text IS NOT NULL),
+c AS (SELECT match, count(*) AS count FROM m WHERE match <> '' GROUP BY match)
+SELECT match, count, row_number() OVER (ORDER BY count DESC, match) AS rank FROM c"""
+
+DOCUMENT_TERM_WEIGHTS_SQL = """
+WITH t AS (SELECT doc_id, unnest(list_filter(regexp_split_to_array(lower(text), '[ \t\n\r\f\v]+'), lambda x: x <> '')) AS term
+           FROM documents WHERE text IS NOT NULL),
+tf AS (SELECT doc_id, term, count(*) AS tf FROM t GROUP BY doc_id, term),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term HAVING count(*) >= 2),
+n AS (SELECT count(*) AS n FROM documents)
+SELECT tf.doc_id, tf.term, tf.tf, df.df, tf.tf * ln((n.n + 1.0) / (df.df + 1.0)) AS weight
+FROM tf JOIN df ON tf.term = df.term, n"""

@@ -432,3 +432,138 @@ def max_temperature_multi_source(spark: SparkSession, data_dir: str) -> DataFram
     s2 = climate.where(W.climate_year_ok(line) & value.isNotNull()).select(
         F.substring(line, 4, 4).cast("int").alias("year"), value.alias("t"))
     return s1.unionByName(s2).groupBy("year").agg(F.max("t").alias("max_temperature"))
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+VALID_READINGS_SQL = """
+valid AS (
+  SELECT line,
+         substring(line, 5, 6) || '-' || substring(line, 11, 5) AS station,
+         TRY_CAST(substring(line, 16, 4) AS INTEGER) AS year,
+         try_strptime(substring(line, 16, 12), '%Y%m%d%H%M') AS observed_at,
+         TRY_CAST(substring(line, 88, 5) AS INTEGER) AS temperature,
+         substring(line, 93, 1) AS quality
+  FROM weather_lines
+  WHERE length(line) >= 93
+    AND regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}')
+    AND substring(line, 88, 5) <> '+9999'
+    AND substring(line, 93, 1) IN ('0', '1', '4', '5', '9'))"""
+
+LISTED_STATIONS_SQL = """
+listed AS (
+  SELECT DISTINCT substring(line, 1, 6) || '-' || substring(line, 8, 5) AS station,
+         {trim}(substring(line, 14, 29)) AS name
+  FROM station_lines
+  WHERE length(line) >= 42 AND regexp_full_match(substring(line, 1, 6), '[0-9]{{6}}')
+    AND regexp_full_match(substring(line, 8, 5), '[0-9]{{5}}'))"""
+
+YEARLY_MAX_READING_SQL = f"WITH {VALID_READINGS_SQL} SELECT year, max(temperature) AS max_temperature FROM valid GROUP BY year"
+
+MAX_READING_RECORD_SQL = f"""WITH {VALID_READINGS_SQL},
+d AS (SELECT DISTINCT line, station, year, observed_at, temperature, quality FROM valid)
+SELECT year, station, observed_at, temperature, quality FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY temperature DESC, station, observed_at) AS r FROM d)
+WHERE r = 1"""
+
+MAX_READING_BY_STATION_NAME_SQL = f"""WITH {VALID_READINGS_SQL}, {LISTED_STATIONS_SQL.format(trim='rtrim')}
+SELECT v.station, l.name, max(v.temperature) AS max_temperature
+FROM valid v JOIN listed l ON v.station = l.station GROUP BY v.station, l.name"""
+
+ATTACH_STATION_NAME_SQL = f"""WITH {VALID_READINGS_SQL}, {LISTED_STATIONS_SQL.format(trim='rtrim')}
+SELECT v.station, l.name, v.observed_at, v.temperature FROM valid v JOIN listed l ON v.station = l.station"""
+
+WEATHER_QUALITY_COUNTERS_SQL = """
+WITH t AS (SELECT line, substring(line, 88, 5) AS tt,
+                  length(line) >= 93 AND regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}') AS well
+           FROM weather_lines)
+SELECT 'TOTAL' AS counter, count(*) AS count FROM t
+UNION ALL SELECT 'MISSING', count(*) FILTER (WHERE tt = '+9999') FROM t
+UNION ALL SELECT 'MALFORMED', count(*) FILTER (WHERE NOT well) FROM t
+UNION ALL SELECT 'OVER_1000', c FROM (SELECT count(*) FILTER (WHERE well AND tt <> '+9999' AND TRY_CAST(tt AS INTEGER) > 1000) AS c FROM t) WHERE c > 0
+UNION ALL SELECT 'QUALITY_' || substring(line, 93, 1), count(*) FROM t WHERE length(line) >= 93 GROUP BY 1"""
+
+MISSING_TEMPERATURE_RATE_SQL = """
+SELECT count(*) AS total_lines,
+       count(*) FILTER (WHERE substring(line, 88, 5) = '+9999') AS missing_lines,
+       count(*) FILTER (WHERE NOT (length(line) >= 93 AND regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}'))) AS malformed_lines,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE substring(line, 88, 5) = '+9999') / count(*) END AS missing_percent
+FROM weather_lines"""
+
+YEAR_STATS_SQL = """
+SELECT CAST(substring(line, 16, 4) AS INTEGER) AS year, count(DISTINCT substring(line, 5, 6)) AS stations,
+       count(*) FILTER (WHERE substring(line, 93, 1) IN ('0', '1', '4', '5', '9')) AS good, count(*) AS total
+FROM weather_lines WHERE length(line) >= 93 AND regexp_full_match(substring(line, 16, 4), '[0-9]{4}') GROUP BY 1"""
+
+TEMPERATURE_DISTRIBUTION_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT CAST(trunc(temperature / 10) AS INTEGER) AS bin, count(*) AS readings FROM valid GROUP BY 1"""
+
+MEAN_DAILY_MAX_SQL = f"""WITH {VALID_READINGS_SQL},
+daily AS (SELECT station, substring(line, 16, 8) AS d, max(temperature) AS m FROM valid GROUP BY 1, 2)
+SELECT station, substring(d, 5, 4) AS month_day, CAST(floor(sum(m) / count(*)) AS INTEGER) AS mean_max FROM daily GROUP BY 1, 2"""
+
+CLIMATE_VALUE_SQL = """round(TRY_CAST(CASE WHEN regexp_full_match(trim(replace(substring(line, 14, 5), '*', ' ')), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+       THEN trim(replace(substring(line, 14, 5), '*', ' ')) END AS DECIMAL(12, 2)) * 10)"""
+
+DECODE_MONTHLY_CLIMATE_SQL = f"""
+SELECT source_file, CAST(substring(line, 4, 4) AS INTEGER) AS year, CAST(trim(substring(line, 10, 2)) AS INTEGER) AS month,
+       CAST({CLIMATE_VALUE_SQL} AS INTEGER) AS max_temperature
+FROM climate_lines
+WHERE regexp_full_match(substring(line, 4, 4), '[0-9]{{4}}') AND regexp_full_match(trim(substring(line, 10, 2)), '[0-9]{{1,2}}')
+  AND TRY_CAST(trim(substring(line, 10, 2)) AS INTEGER) BETWEEN 1 AND 12 AND {CLIMATE_VALUE_SQL} IS NOT NULL"""
+
+MAX_TEMPERATURE_MULTI_SOURCE_SQL = f"""WITH {VALID_READINGS_SQL},
+c AS (SELECT CAST(substring(line, 4, 4) AS INTEGER) AS year, CAST({CLIMATE_VALUE_SQL} AS INTEGER) AS t FROM climate_lines
+      WHERE regexp_full_match(substring(line, 4, 4), '[0-9]{{4}}') AND {CLIMATE_VALUE_SQL} IS NOT NULL)
+SELECT year, max(t) AS max_temperature FROM (SELECT year, temperature AS t FROM valid UNION ALL SELECT year, t FROM c) GROUP BY year"""
+
+LOAD_STATION_TABLE_SQL = f"WITH {LISTED_STATIONS_SQL.format(trim='trim')} SELECT station, name FROM listed"
+
+STATION_COVERAGE_SQL = f"""WITH {VALID_READINGS_SQL}, {LISTED_STATIONS_SQL.format(trim='trim')},
+l AS (SELECT station, coalesce(min(CASE WHEN name <> '' THEN name END), '') AS name FROM listed GROUP BY station),
+r AS (SELECT station, count(*) AS readings, min(year) AS first_year, max(year) AS last_year FROM valid GROUP BY station)
+SELECT coalesce(l.station, r.station) AS station, l.station IS NOT NULL AS listed, l.name,
+       coalesce(r.readings, 0) AS readings, r.first_year, r.last_year
+FROM l FULL OUTER JOIN r ON l.station = r.station"""
+
+UNLISTED_STATION_READINGS_SQL = f"""WITH {VALID_READINGS_SQL}, {LISTED_STATIONS_SQL.format(trim='trim')}
+SELECT station, count(*) AS readings, min(year) AS first_year, max(year) AS last_year FROM valid
+WHERE station NOT IN (SELECT station FROM listed) GROUP BY station"""
+
+LOOKUP_READINGS_BY_TEMPERATURE_SQL = f"WITH {VALID_READINGS_SQL} SELECT station, observed_at, temperature, line FROM valid WHERE temperature = 0"
+
+LATEST_READINGS_PER_STATION_SQL = f"""WITH {VALID_READINGS_SQL},
+d AS (SELECT DISTINCT line, station, observed_at, temperature FROM valid WHERE observed_at <= TIMESTAMP '2000-01-01 00:00:00')
+SELECT station, CAST(r AS INTEGER) AS rank, observed_at, temperature FROM (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY observed_at DESC, temperature DESC, line) AS r FROM d) WHERE r <= 10"""
+
+FLAG_IMPLAUSIBLE_READINGS_SQL = f"WITH {VALID_READINGS_SQL} SELECT station, observed_at, temperature, temperature > 1000 AS implausible FROM valid"
+
+WEATHER_MULTI_INSERT_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT 'max' AS branch, year, CAST(max(temperature) AS BIGINT) AS value FROM valid GROUP BY year
+UNION ALL SELECT 'min', year, CAST(min(temperature) AS BIGINT) FROM valid GROUP BY year
+UNION ALL SELECT 'count', year, count(*) FROM valid GROUP BY year"""
+
+SPLIT_GOOD_BAD_READINGS_SQL = """
+SELECT line, CASE WHEN NOT (length(line) >= 93 AND regexp_full_match(substring(line, 88, 5), '[+-][0-9]{4}')) THEN 'malformed'
+                  WHEN substring(line, 88, 5) = '+9999' THEN 'missing'
+                  WHEN substring(line, 93, 1) NOT IN ('0', '1', '4', '5', '9') THEN 'bad_quality' END AS reason
+FROM weather_lines"""
+
+PARTITION_READINGS_BY_STATION_SQL = """
+SELECT CASE WHEN ok THEN substring(line, 5, 6) || '-' || substring(line, 11, 5) END AS station,
+       CASE WHEN ok THEN CAST(substring(line, 16, 4) AS INTEGER) END AS year, line
+FROM (SELECT line, length(line) >= 19 AND regexp_full_match(substring(line, 5, 11), '[0-9]{11}')
+                   AND regexp_full_match(substring(line, 16, 4), '[0-9]{4}') AS ok FROM weather_lines)"""
+
+SORT_READINGS_BY_TEMPERATURE_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT row_number() OVER (ORDER BY temperature, line) AS position, temperature, line FROM valid"""
+
+SQL_VIEW_STATION_MAX_SQL = f"WITH {VALID_READINGS_SQL} SELECT station, max(temperature) AS max_temperature FROM valid WHERE year BETWEEN 1950 AND 1999 GROUP BY station"
+
+READINGS_RECORD_ROUND_TRIP_SQL = f"WITH {VALID_READINGS_SQL} SELECT station, temperature FROM valid"
+
+READINGS_TO_CELLS_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT station || lpad(CAST(CAST(9223372036854775807 AS HUGEINT) - epoch_ms(observed_at) AS VARCHAR), 19, '0') AS row_key,
+       'data' AS family, 'airtemp' AS qualifier, CAST(max(temperature) AS VARCHAR) AS value
+FROM valid WHERE observed_at IS NOT NULL GROUP BY 1"""

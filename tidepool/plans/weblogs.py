@@ -95,3 +95,22 @@ def pageview_counts(spark: SparkSession, data_dir: str, output: str | None = Non
     if rows == 0 or views != rows:
         raise RuntimeError(f"page views {views} do not add up to the {rows} input rows")
     return spark.read.parquet(output)
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+ACCESS_PATTERN_SQL = r'^([0-9.]+) (\S+) (\S+) \[([^\]]*?[+-][0-9]{4})\] "(.*?)" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"'
+
+ACCESS_LOG_STATS_SQL = f"""
+WITH p AS (SELECT line, regexp_matches(line, '{ACCESS_PATTERN_SQL}') AS ok FROM access_lines),
+k AS (SELECT CASE WHEN ok AND lower(regexp_extract(line, '{ACCESS_PATTERN_SQL}', 3)) <> '-' THEN true ELSE false END AS named,
+             line, ok FROM p)
+SELECT CASE WHEN named THEN regexp_extract(line, '{ACCESS_PATTERN_SQL}', 1) END AS ip,
+       CASE WHEN named THEN regexp_extract(line, '{ACCESS_PATTERN_SQL}', 3) END AS "user",
+       CASE WHEN named THEN regexp_extract(line, '{ACCESS_PATTERN_SQL}', 5) END AS request,
+       count(*) AS requests,
+       sum(CASE WHEN ok AND regexp_extract(line, '{ACCESS_PATTERN_SQL}', 7) <> '-'
+                THEN TRY_CAST(regexp_extract(line, '{ACCESS_PATTERN_SQL}', 7) AS BIGINT) ELSE 0 END) AS bytes
+FROM k GROUP BY 1, 2, 3"""
+
+PAGEVIEW_COUNTS_SQL = "SELECT url, count(*) AS pageviews FROM click_log GROUP BY url"

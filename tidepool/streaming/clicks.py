@@ -95,3 +95,19 @@ def click_schema_evolution(spark: SparkSession, data_dir: str, output: str | Non
     write_avro(as_written, output, WRITER_SCHEMA)
     back = read_avro(spark, output, reader_schema or READER_SCHEMA)
     return back.select("ip", "ts_ms", "url", "referrer", "session_id", "campaign")
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+CLICK_SESSIONS_SQL = """
+d AS (SELECT DISTINCT ip, ts_ms, url, referrer, useragent, session_id FROM click_log),
+g AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY ip ORDER BY ts_ms, url) > {gap} THEN 1 ELSE 0 END AS brk FROM d),
+s AS (SELECT *, CAST(sum(brk) OVER (PARTITION BY ip ORDER BY ts_ms, url ROWS UNBOUNDED PRECEDING) AS INTEGER) AS session FROM g)"""
+
+SESSIONIZE_CLICK_STREAM_SQL = "WITH " + CLICK_SESSIONS_SQL.format(gap=1800000) + " SELECT ip, ts_ms, url, session FROM s"
+
+SESSION_SUMMARIES_SQL = ("WITH " + CLICK_SESSIONS_SQL.format(gap=10000) +
+                         " SELECT ip, min(ts_ms) AS start_ms, max(ts_ms) - min(ts_ms) AS duration_ms, count(*) AS events"
+                         " FROM s GROUP BY ip, session")
+
+CLICK_SCHEMA_EVOLUTION_SQL = "SELECT ip, ts_ms, url, referrer, session_id, '' AS campaign FROM click_log"

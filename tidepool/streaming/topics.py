@@ -176,3 +176,50 @@ def ticker_name_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.struct("msg_value", "msg_ts"), F.struct("msg_ts", "msg_offset")).alias("r"))
     return latest.where(F.col("r.msg_value").isNotNull()).select(
         "ticker", F.col("r.msg_value").alias("name"), F.col("r.msg_ts").alias("updated_at"))
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+DEDUPE_TOPIC_MESSAGES_SQL = """
+SELECT DISTINCT topic, msg_partition, msg_offset, msg_key, msg_value, make_timestamp(epoch_us(msg_ts)) AS msg_ts FROM topic_messages"""
+
+GOOD_MARKETS_SQL = """
+m AS (SELECT DISTINCT msg_partition, msg_offset, msg_value, make_timestamp(epoch_us(msg_ts)) AS msg_ts FROM topic_messages
+      WHERE topic = 'markets' AND msg_value IS NOT NULL),
+good AS (SELECT msg_partition, msg_offset, msg_ts, json_extract_string(msg_value, '$.type') AS market,
+                CAST(json_extract(msg_value, '$.value') AS DOUBLE) AS rate
+         FROM m WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+           AND json_type(msg_value, '$.type') = 'VARCHAR'
+           AND json_type(msg_value, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+           AND json_extract_string(msg_value, '$.type') IN ('africa', 'asia', 'europe', 'north_america', 'oceania', 'south_america'))"""
+
+DECODE_MARKET_MESSAGES_SQL = f"WITH {GOOD_MARKETS_SQL} SELECT msg_partition, msg_offset, msg_ts, market, rate FROM good"
+
+MARKET_BATCH_AVERAGES_SQL = f"""WITH {GOOD_MARKETS_SQL}
+SELECT market, make_timestamp(CAST(floor(epoch_us(msg_ts) / 5000000) * 5000000 AS BIGINT)) AS window_start,
+       avg(rate) AS rate, make_timestamp(CAST(floor(avg(epoch_us(msg_ts))) AS BIGINT)) AS mean_time, count(*) AS messages
+FROM good GROUP BY 1, 2"""
+
+OFFSET_PROGRESS_SQL = """
+WITH a AS (SELECT topic, msg_partition,
+                  max(msg_offset) FILTER (WHERE msg_ts <= TIMESTAMPTZ '2026-03-05 00:00:00+00') AS committed_offset,
+                  min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+           FROM topic_messages GROUP BY topic, msg_partition)
+SELECT topic, msg_partition, committed_offset, coalesce(committed_offset + 1, first_offset) AS resume_offset,
+       last_offset + 1 AS log_end_offset, last_offset + 1 - coalesce(committed_offset + 1, first_offset) AS lag FROM a"""
+
+MIRROR_TOPICS_SQL = """
+SELECT 'mirror.' || topic AS topic, msg_partition, msg_key, msg_value, make_timestamp(epoch_us(msg_ts)) AS msg_ts FROM topic_messages"""
+
+TICKER_NAME_SNAPSHOT_SQL = """
+WITH r AS (SELECT msg_key AS ticker, msg_value AS name, make_timestamp(epoch_us(msg_ts)) AS updated_at,
+                  row_number() OVER (PARTITION BY msg_key ORDER BY msg_ts DESC, msg_offset DESC) AS rn
+           FROM topic_messages WHERE topic = 'ticker_names' AND msg_key IS NOT NULL)
+SELECT ticker, name, updated_at FROM r WHERE rn = 1 AND name IS NOT NULL"""
+
+FAN_OUT_FEED_SQL = """
+SELECT DISTINCT topic, msg_partition, msg_offset, msg_value FROM topic_messages WHERE msg_value IS NOT NULL"""
+
+LAND_FEED_BY_TIME_SQL = """
+SELECT DISTINCT strftime(make_timestamp(epoch_us(msg_ts)), '%Y/%m/%d/%H/%M') AS minute_path, topic, msg_partition, msg_offset, msg_value
+FROM topic_messages WHERE msg_value IS NOT NULL"""

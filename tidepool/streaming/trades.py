@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions.special import t_two_sided_p
 from tidepool.session import ensure_utc, work_path
 from tidepool.sources.tables import stream_table
-from tidepool.streaming.sinks import batch_table_writer, land, latest_per_key, run_foreach_batch
+from tidepool.streaming.sinks import run_foreach_batch
 
 TRADE_COLUMNS = ["trade_type", "ticker", "price", "size", "trade_ts"]
 # Trades arrive up to 30 seconds late; the watermark waits longer so none is dropped.
@@ -36,17 +36,28 @@ def sliding_trade_stats(spark: SparkSession, data_dir: str, size: str = "5 secon
                         output: str | None = None) -> DataFrame:
     """Sliding-window trade statistics from the trade stream; null-type trades go to a side output.
 
-    The aggregation runs in update mode with state bounded by the watermark; each batch's
-    changed windows land in their own folder and the newest version of each window wins.
+    One stream query de-duplicates deliveries; each micro-batch writes its null-type trades to
+    the side folder and its per-window partial aggregates (count, sum, minimum) to a folder
+    named by batch id, so a replayed batch rewrites itself.  Partials merge on read; a late
+    trade simply adds to its windows, and no window state is held between batches.
     """
     output = output or work_path(spark, "sliding_trade_stats")
-    trades = trade_stream(spark, data_dir)
-    land(trades.where(F.col("trade_type").isNull()), f"{output}/null_type", f"{output}/_checkpoint_side")
-    stats = sliding_stats(trades, size, slide)
-    run_foreach_batch(stats, batch_table_writer(f"{output}/updates"), f"{output}/_checkpoint", "update")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.where(F.col("trade_type").isNull()).write.mode("overwrite").parquet(f"{output}/null_type/batch={batch_id}")
+        sliding_stats(batch, size, slide).write.mode("overwrite").parquet(f"{output}/partials/batch={batch_id}")
+        batch.unpersist()
+
+    run_foreach_batch(trade_stream(spark, data_dir), per_batch, f"{output}/_checkpoint")
+    return merge_sliding_partials(spark.read.parquet(f"{output}/partials"))
+
+
+def merge_sliding_partials(partials: DataFrame) -> DataFrame:
     keys = ["ticker", "trade_type", "window_start"]
-    out = latest_per_key(spark.read.parquet(f"{output}/updates"), keys)
-    return out.select(*keys, "trades", "price_sum", "min_price", (F.col("price_sum") / F.col("trades")).alias("avg_price"))
+    merged = partials.groupBy(*keys).agg(F.sum("trades").alias("trades"), F.sum("price_sum").alias("price_sum"),
+                                         F.min("min_price").alias("min_price"))
+    return merged.select(*keys, "trades", "price_sum", "min_price", (F.col("price_sum") / F.col("trades")).alias("avg_price"))
 
 
 def welch(n1: float, m1: float, v1: float, n2: float, m2: float, v2: float) -> tuple[float, float, float]:
@@ -100,3 +111,13 @@ def streaming_ab_test(spark: SparkSession, data_dir: str, group_a: str = "ASK",
 
 SCHEMA = ("batch_id long, n_a long, mean_a double, n_b long, mean_b double, t double, dof double, "
           "p_value double, stopped boolean")
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+SLIDING_TRADE_STATS_SQL = """
+WITH d AS (SELECT DISTINCT trade_type, ticker, price, size, trade_ts FROM trades WHERE trade_type IS NOT NULL),
+k AS (SELECT ticker, upper(trade_type) AS trade_type, price,
+             CAST(floor(epoch_us(trade_ts) / 1000000) * 1000000 AS BIGINT) - j * 1000000 AS ws FROM d, range(0, 5) t(j))
+SELECT ticker, trade_type, make_timestamp(ws) AS window_start, count(*) AS trades, sum(price) AS price_sum,
+       min(price) AS min_price, sum(price) / count(*) AS avg_price FROM k GROUP BY ticker, trade_type, ws"""

@@ -102,3 +102,25 @@ def batch_word_counts(spark: SparkSession, data_dir: str, output: str | None = N
     stream = topic_stream(spark, data_dir, "sentences", max_files_per_trigger).where(F.col("msg_value").isNotNull())
     run_foreach_batch(stream, per_batch, f"{output}/_checkpoint")
     return spark.read.parquet(f"{output}/batches").drop("batch")
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+SENTENCE_WORDS_SQL = """
+s AS (SELECT DISTINCT msg_partition, msg_offset, msg_value, msg_ts FROM topic_messages
+      WHERE topic = 'sentences' AND msg_value IS NOT NULL),
+w AS (SELECT unnest(string_split(msg_value, ' ')) AS word, msg_ts FROM s)"""
+
+RUNNING_WORD_COUNT_SQL = f"WITH {SENTENCE_WORDS_SQL} SELECT word, count(*) AS count FROM w GROUP BY word"
+
+BLOCKLIST_WORD_COUNT_SQL = f"""WITH {SENTENCE_WORDS_SQL}
+SELECT CASE WHEN word IN ('a', 'b', 'c') THEN NULL ELSE word END AS word, count(*) AS count FROM w GROUP BY 1"""
+
+SEEDED_RUNNING_COUNT_SQL = f"""WITH {SENTENCE_WORDS_SQL}, c AS (SELECT word, count(*) AS n FROM w GROUP BY word),
+seed AS (SELECT * FROM (VALUES ('hello', 1), ('world', 1)) AS t(word, s))
+SELECT coalesce(c.word, seed.word) AS word, CAST(coalesce(c.n, 0) + coalesce(seed.s, 0) AS BIGINT) AS count
+FROM c FULL OUTER JOIN seed ON c.word = seed.word"""
+
+WINDOWED_WORD_COUNT_SQL = f"""WITH {SENTENCE_WORDS_SQL},
+k AS (SELECT word, CAST(floor(epoch_us(msg_ts) / 5000000) * 5000000 AS BIGINT) - j * 5000000 AS ws FROM w, range(0, 2) t(j))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end, word, count(*) AS count FROM k GROUP BY ws, word"""
