@@ -14,6 +14,7 @@ from tidepool.functions import weather as W
 from tidepool.operators.counters import count_when, observe_counters
 from tidepool.operators.joins import join_bounded
 from tidepool.operators.ranking import top_n_per_group
+from tidepool.operators.writers import write_partitioned
 from tidepool.session import ensure_utc, work_path
 from tidepool.sources.tables import read_table
 
@@ -297,8 +298,8 @@ def split_good_bad_readings(spark: SparkSession, data_dir: str, output: str | No
 def partition_readings_by_station(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route every raw line to one folder per station and year; unroutable lines go to quarantine.
 
-    Rows are shuffled by (station, year) before the write so each folder is written by one
-    task; the hot station spreads over its years.
+    Each folder is written by one task, except that a folder holding more rows than one file
+    should is split over several tasks (see ``write_partitioned``).
     """
     line = F.col("line")
     routable = (F.length(line) >= 19) & F.substring(line, 5, 11).rlike("^[0-9]{11}$") & \
@@ -308,8 +309,7 @@ def partition_readings_by_station(spark: SparkSession, data_dir: str, output: st
         F.when(routable, W.year(line)).alias("year"), line)
     output = output or work_path(spark, "readings_by_station")
     good = routed.where(F.col("station").isNotNull())
-    (good.repartition("station", "year").write.mode("overwrite")
-     .partitionBy("station", "year").parquet(f"{output}/routed"))
+    write_partitioned(good, ["station", "year"], f"{output}/routed")
     routed.where(F.col("station").isNull()).select("line").write.mode("overwrite").parquet(f"{output}/quarantine")
     # The routing is a pure function of the line, so the written layout is described by the
     # same plan; re-listing thousands of folders just to read them back is avoided.
