@@ -25,7 +25,7 @@ def weather_lines(spark: SparkSession, data_dir: str, with_source: bool = False)
 
 
 def station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "station_lines", ["line"])
+    return read_table(spark, data_dir, "station_lines", ["line"], spread=False)
 
 
 # ---- yearly maximum --------------------------------------------------------------------------

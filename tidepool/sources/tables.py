@@ -9,10 +9,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan one table; a column list is applied at once so Parquet reads only those columns."""
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               spread: bool = True) -> DataFrame:
+    """Scan one table; a column list is applied at once so Parquet reads only those columns.
+
+    With ``spread``, an input whose scan yields fewer partitions than the cluster has cores
+    (a small table, or one stored as a single row group) is dealt round-robin over all cores,
+    so decoding and partial aggregation run in parallel.  Large inputs already split into
+    many more partitions than cores and are left untouched.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
