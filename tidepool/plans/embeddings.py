@@ -35,7 +35,10 @@ def vectors(spark: SparkSession, data_dir: str, complete: bool = True, need_labe
     if need_label:
         ok = ok & F.col("label").isNotNull()
     x = F.transform("embedding", lambda v: v.cast("double"))
-    return df.where(ok).select("vec_id", "label", x.alias("x")).withColumn("features", array_to_vector("x"))
+    # The conversion is made null-safe because the optimizer may evaluate it ahead of the
+    # filter when it merges later predicates that reuse it.
+    safe = array_to_vector(F.coalesce(F.col("x"), F.array().cast("array<double>")))
+    return df.where(ok).select("vec_id", "label", x.alias("x")).withColumn("features", safe)
 
 
 def _holdout(df: DataFrame, col: str = "vec_id"):
@@ -147,11 +150,22 @@ def embedding_gradient_logistic(spark: SparkSession, data_dir: str, iterations:
 # ---- linear algebra and statistics -------------------------------------------------------------
 
 def embedding_pca(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Projection of the uncentred vectors on the top-k principal axes (covariance eigenvectors)."""
-    from pyspark.ml.feature import PCA
+    """Projection of the uncentred vectors on the top-k principal axes.
+
+    The sample covariance is a tree aggregate over all rows (one d x d matrix per task); its
+    eigenvectors come from a symmetric eigen-decomposition of that small matrix on the driver.
+    The projection is a JVM-side dot product with the k axes.
+    """
+    import numpy as np
+    from pyspark.mllib.linalg import Vectors as OldVectors
+    from pyspark.mllib.linalg.distributed import RowMatrix
     v = vectors(spark, data_dir)
-    model = PCA(k=k, inputCol="features", outputCol="pc").fit(v)
-    return model.transform(v).select("vec_id", vector_to_array("pc").alias("components"))
+    cov = RowMatrix(v.select("x").rdd.map(lambda r: OldVectors.dense(r["x"]))).computeCovariance().toArray()
+    w, u = np.linalg.eigh(cov)
+    axes = u[:, np.argsort(w)[::-1][:k]].T
+    dots = [F.aggregate(F.zip_with("x", F.array(*[F.lit(float(c)) for c in axis]), lambda a, b: a * b),
+                        F.lit(0.0), lambda acc, t: acc + t) for axis in axes]
+    return v.select("vec_id", F.array(*dots).alias("components"))
 
 
 def embedding_singular_values(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -226,7 +240,11 @@ def embedding_similarity_join(spark: SparkSession, data_dir: str, threshold: flo
     distance recomputed from the vectors, so no false pair is reported.
     """
     from pyspark.ml.feature import BucketedRandomProjectionLSH
-    v = vectors(spark, data_dir).select("vec_id", "features")
+    from tidepool.session import checkpoint_root
+    checkpoint_root(spark)
+    # Materialised once: both sides of the self-join read it, and hashing never sees a row
+    # that the vector filter removed.
+    v = vectors(spark, data_dir).select("vec_id", "features").checkpoint()
     model = BucketedRandomProjectionLSH(inputCol="features", outputCol="h", bucketLength=bucket_length,
                                         numHashTables=tables, seed=seed).fit(v)
     pairs = model.approxSimilarityJoin(v, v, threshold, distCol="distance")
