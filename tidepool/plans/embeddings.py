@@ -219,7 +219,8 @@ def embedding_scaled(spark: SparkSession, data_dir: str, method: str = "standard
         scaled = F.when(norm == 0, x).otherwise(F.transform(x, lambda t: t / norm))
         return v.select("vec_id", scaled.alias("scaled"))
     st = dimension_stats(v)
-    lit = lambda xs: F.array(*[F.lit(None if c is None else float(c)).cast("double") for c in xs])
+    def lit(xs):
+        return F.array(*[F.lit(None if c is None else float(c)).cast("double") for c in xs])
     if method == "standard":
         scaled = F.zip_with(x, lit(st["sd"]), lambda t, sd: F.when(F.coalesce(sd, F.lit(0.0)) == 0, 0.0).otherwise(t / sd))
     elif method == "minmax":
@@ -260,3 +261,12 @@ e AS (SELECT unnest(embedding) AS v, unnest(range(0, len(embedding))) AS dim FRO
       WHERE embedding IS NOT NULL AND len(embedding) = (SELECT n FROM n))
 SELECT CAST(dim AS INTEGER) AS dim, avg(v) AS mean, var_samp(v) AS variance, count(*) FILTER (WHERE v <> 0) AS nonzeros,
        min(v) AS min, max(v) AS max FROM e GROUP BY dim"""
+
+EMBEDDING_CORRELATION_SQL = """
+WITH n AS (SELECT len(embedding) AS n FROM embeddings WHERE embedding IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1),
+v AS (SELECT vec_id, embedding FROM embeddings WHERE embedding IS NOT NULL AND len(embedding) = (SELECT n FROM n)
+      AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL))),
+e AS (SELECT vec_id, unnest(embedding)::DOUBLE AS x, unnest(range(0, len(embedding))) AS dim FROM v)
+SELECT CAST(a.dim AS INTEGER) AS dim_i, CAST(b.dim AS INTEGER) AS dim_j,
+       CASE WHEN stddev_samp(a.x) = 0 OR stddev_samp(b.x) = 0 THEN NULL ELSE corr(a.x, b.x) END AS correlation
+FROM e a JOIN e b ON a.vec_id = b.vec_id GROUP BY a.dim, b.dim"""

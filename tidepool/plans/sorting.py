@@ -97,3 +97,9 @@ def validate_sort(spark: SparkSession, data_dir: str, folder: str | None = None)
     for row in disorders.limit(100).collect():
         log.warning("disorder %s at %s record %s", row["kind"], row["file"], row["idx"])
     return summary
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+TOTAL_ORDER_SORT_SQL = """
+SELECT row_number() OVER (ORDER BY rec_key, rec_value) AS position, rec_key, rec_value FROM sort_records"""

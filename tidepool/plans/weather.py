@@ -567,3 +567,7 @@ READINGS_TO_CELLS_SQL = f"""WITH {VALID_READINGS_SQL}
 SELECT station || lpad(CAST(CAST(9223372036854775807 AS HUGEINT) - epoch_ms(observed_at) AS VARCHAR), 19, '0') AS row_key,
        'data' AS family, 'airtemp' AS qualifier, CAST(max(temperature) AS VARCHAR) AS value
 FROM valid WHERE observed_at IS NOT NULL GROUP BY 1"""
+
+READINGS_TO_JSON_LINES_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT CAST(json_object('station', station, 'observed_at', substring(line, 16, 12), 'temperature', temperature,
+                        'quality', quality) AS VARCHAR) AS json FROM valid"""

@@ -114,3 +114,9 @@ SELECT CASE WHEN named THEN regexp_extract(line, '{ACCESS_PATTERN_SQL}', 1) END
 FROM k GROUP BY 1, 2, 3"""
 
 PAGEVIEW_COUNTS_SQL = "SELECT url, count(*) AS pageviews FROM click_log GROUP BY url"
+
+LOAD_LOG_PARTITIONS_SQL = f"""
+SELECT CAST(timezone('UTC', try_strptime(CASE WHEN regexp_matches(line, '{ACCESS_PATTERN_SQL}')
+                 THEN regexp_extract(line, '{ACCESS_PATTERN_SQL}', 4) END, '%d/%b/%Y:%H:%M:%S %z')) AS DATE) AS dt,
+       count(*) AS line_count
+FROM access_lines GROUP BY 1"""

@@ -75,3 +75,19 @@ def counter_moving_average(spark: SparkSession, data_dir: str, n: int = 3, outpu
         _update(n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     land(averaged, f"{output}/averages", f"{output}/_checkpoint")
     return spark.read.parquet(f"{output}/averages")
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+COUNTER_MOVING_AVERAGE_SQL = """
+WITH c AS (SELECT DISTINCT msg_partition, msg_offset, msg_value FROM topic_messages WHERE topic = 'counter'),
+p AS (SELECT *, coalesce(regexp_full_match(msg_value, '[+-]?[0-9]{1,18}'), false) AS ok FROM c),
+g AS (SELECT msg_partition, msg_offset, CAST(msg_value AS BIGINT) AS v FROM p WHERE ok),
+a AS (SELECT msg_partition, msg_offset, sum(v) OVER w AS s, count(*) OVER w AS n FROM g
+      WINDOW w AS (PARTITION BY msg_partition ORDER BY msg_offset ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)),
+m AS (SELECT p.msg_partition, p.msg_offset, CAST(trunc(a.s / a.n) AS BIGINT) AS v
+      FROM p LEFT JOIN a ON p.msg_partition = a.msg_partition AND p.msg_offset = a.msg_offset)
+SELECT msg_partition, msg_offset,
+       last_value(v IGNORE NULLS) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS moving_avg
+FROM m"""

@@ -66,3 +66,22 @@ def named_price_averages(spark: SparkSession, data_dir: str, output: str | None
     win = F.window("msg_ts", "10 seconds")
     return named.groupBy("name", win.start.alias("window_start")).agg(
         (F.sum("price") / F.count(F.lit(1))).cast("double").alias("avg_price"), F.count(F.lit(1)).alias("prices"))
+
+
+# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+
+NAMED_PRICES_SQL = """
+p AS (SELECT DISTINCT msg_partition, msg_offset, msg_key AS ticker, msg_ts, CAST(msg_value AS INTEGER) AS price
+      FROM topic_messages WHERE topic = 'prices' AND msg_key IS NOT NULL AND regexp_full_match(msg_value, '[+-]?[0-9]{1,9}')),
+c AS (SELECT DISTINCT msg_key AS ticker, msg_ts AS c_ts, msg_offset AS c_off, msg_value AS name
+      FROM topic_messages WHERE topic = 'ticker_names' AND msg_key IS NOT NULL),
+j AS (SELECT p.*, c.name, row_number() OVER (PARTITION BY p.msg_partition, p.msg_offset ORDER BY c.c_ts DESC, c.c_off DESC) AS r
+      FROM p LEFT JOIN c ON c.ticker = p.ticker AND c.c_ts <= p.msg_ts),
+named AS (SELECT name, ticker, make_timestamp(epoch_us(msg_ts)) AS msg_ts, price FROM j WHERE r = 1)"""
+
+PRICE_WITH_CURRENT_NAME_SQL = "WITH " + NAMED_PRICES_SQL + " SELECT name, ticker, msg_ts, price FROM named"
+
+NAMED_PRICE_AVERAGES_SQL = ("WITH " + NAMED_PRICES_SQL + """
+SELECT name, make_timestamp(CAST(floor(epoch_us(msg_ts) / 10000000) * 10000000 AS BIGINT)) AS window_start,
+       CAST(sum(price) AS DOUBLE) / count(*) AS avg_price, count(*) AS prices
+FROM named WHERE name IS NOT NULL GROUP BY 1, 2""")
