@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions.logs import access_field, access_parsed, access_time
+from tidepool.operators.writers import write_partitioned
 from tidepool.session import ensure_utc, work_path
 from tidepool.sources.tables import read_table
 
@@ -73,7 +74,8 @@ def load_log_partitions(spark: SparkSession, data_dir: str, table: str | None =
     dated = access_lines(spark, data_dir).select(line, F.to_date(access_time(line)).alias("dt"))
     table = table or work_path(spark, "log_table")
     for _ in range(loads):
-        dated.repartition("dt").write.mode("append").partitionBy("dt").parquet(table)
+        # A busy day is split over several tasks and files rather than written by one task.
+        write_partitioned(dated, ["dt"], table, mode="append")
     back = spark.read.parquet(table)
     return back.groupBy(F.col("dt").cast("date").alias("dt")).agg(F.count(F.lit(1)).alias("line_count"))
 
