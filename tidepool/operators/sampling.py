@@ -18,14 +18,18 @@ def exact_stratified_sample(df: DataFrame, stratum, fractions: dict, seed: int,
                             buckets: int = 4096) -> DataFrame:
     """Exactly ceil(f * n) rows of every stratum of n rows, chosen by a seeded random key.
 
-    Each row draws u in [0, 1).  A histogram of u over ``buckets`` buckets per stratum (small)
+    Each row draws u in [0, 1) from a seeded hash of its values.  A histogram of u over ``buckets`` buckets per stratum (small)
     tells which buckets are taken whole and which single boundary bucket is cut; only that
     bucket's rows (about n / buckets) are ranked.  No stratum is ever sorted in one task.
     """
     s = F.col(stratum) if isinstance(stratum, str) else stratum
     frac_map = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))]) if fractions else None
     f = F.coalesce(frac_map[s], F.lit(float(default_fraction))) if frac_map is not None else F.lit(float(default_fraction))
-    keyed = df.select("*", s.alias("_s"), f.alias("_f"), F.rand(seed).alias("_u"))
+    # The random key is a seeded hash of the row, not rand(): it is evaluated in two branches
+    # (histogram and selection) and must give every row the same value in both, whatever
+    # order a shuffle delivers the rows in.
+    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    keyed = df.select("*", s.alias("_s"), f.alias("_f"), u.alias("_u"))
     keyed = keyed.withColumn("_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("int"))
     hist = keyed.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"), F.first("_f").alias("_f"))
     w = Window.partitionBy("_s").orderBy("_b")

@@ -14,7 +14,9 @@ from tidepool.sources.tables import read_table
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    # Read in file order (no round-robin spread) so seeded models see rows in a fixed order
+    # and repeat their results exactly.
+    return read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"], spread=False)
 
 
 def common_length(df: DataFrame) -> int:
