@@ -154,3 +154,22 @@ def test_stratified_rating_sample_sizes(spark, sf001):
     n = full["rating"].value_counts()
     assert got["rating"].isna().sum() == 0
     assert got["rating"].value_counts().sort_index().to_dict() == {k: math.ceil(0.1 * v) for k, v in n.sort_index().items()}
+
+
+def test_tree_regression_beats_the_training_mean(spark, sf001):
+    held = weather_stats.temperature_tree_regression(spark, sf001).toPandas()
+    r = weather_stats.readings_with_position(spark, sf001).where("minute % 2 = 0 AND latitude IS NOT NULL AND month IS NOT NULL")
+    mean = r.agg(F.avg("temperature")).first()[0]
+    rmse = math.sqrt(((held["predicted"] - held["temperature"]) ** 2).mean())
+    base = math.sqrt(((mean - held["temperature"]) ** 2).mean())
+    assert len(held) > 0 and rmse < base
+
+
+def test_naive_bayes_reaches_the_majority_share(spark, sf001):
+    pred = {r["doc_id"]: r["prediction"] for r in documents.document_naive_bayes(spark, sf001).collect()}
+    lab = {r["doc_id"]: r["quality"] for r in documents.labelled(spark, sf001).collect()}
+    train = [q for d, q in lab.items() if d % 5]
+    held = [d for d in lab if d % 5 == 0]
+    majority = Counter(train).most_common(1)[0][1] / len(train)
+    assert set(pred) == set(lab)
+    assert sum(pred[d] == lab[d] for d in held) / len(held) >= majority

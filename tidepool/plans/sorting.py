@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidepool.session import checkpoint_root, ship_library, work_path
+from tidepool.session import ship_library, work_path
 from tidepool.sources.fixed_records import read_fixed_records, write_partition_files
 from tidepool.sources.tables import read_table
 
@@ -33,24 +33,23 @@ def sort_records(records: DataFrame, folder: str, partitions: int | None = None)
     """Range-partition records by (key, value), sort each partition and write fixed-length files.
 
     Spark samples the keys to pick the range boundaries; ``part-NNNNN`` files in name order
-    form the total order.  The sorted partitions are checkpointed once, so the file writer and
-    the position numbering see identical partitions.  Returns rows with 1-based positions.
+    form the total order.  The files are the only materialisation: per-file record counts
+    (one row per file) give each file's starting position, and the returned rows are read
+    back from the files, so positions describe exactly what was written.
     """
     spark = records.sparkSession
-    checkpoint_root(spark)
     ship_library(spark)
     order = [F.col("rec_key"), F.col("rec_value")]
     ranged = records.repartitionByRange(partitions, *order) if partitions else records.repartitionByRange(*order)
-    sorted_parts = ranged.sortWithinPartitions(*order).checkpoint()
-    counts = write_partition_files(sorted_parts, folder)
-    offsets = counts.select(F.regexp_extract("file", "([0-9]+)$", 1).cast("int").alias("_pid"), "records")
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = offsets.select("_pid", F.coalesce(F.sum("records").over(w), F.lit(0)).alias("_before")).checkpoint()
-    tagged = sorted_parts.select("rec_key", "rec_value", F.spark_partition_id().alias("_pid"),
-                                 F.monotonically_increasing_id().alias("_mid"))
-    within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .select((F.col("_before") + within + 1).alias("position"), "rec_key", "rec_value"))
+    counts = write_partition_files(ranged.sortWithinPartitions(*order), folder).collect()  # one row per file
+    before, offsets = 0, []
+    for row in sorted(counts, key=lambda r: r["file"]):
+        offsets.append((row["file"], before))
+        before += row["records"]
+    table = spark.createDataFrame(offsets, "file string, _before long")
+    recs = read_fixed_records(spark, folder)
+    return (recs.join(F.broadcast(table), "file")
+            .select((F.col("_before") + F.col("idx") + 1).alias("position"), "rec_key", "rec_value"))
 
 
 def total_order_sort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

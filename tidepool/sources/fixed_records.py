@@ -39,11 +39,11 @@ def write_partition_files(df: DataFrame, folder: str, key: str = "rec_key", valu
         count = 0
         with filesystem.open_output_stream(tmp) as out:
             for pdf in batches:
-                for k, v in zip(pdf[key], pdf[value]):
-                    if len(k) != KEY_LENGTH or len(v) != VALUE_LENGTH:
-                        raise ValueError(f"record of {len(k)}+{len(v)} bytes is not {KEY_LENGTH}+{VALUE_LENGTH}")
-                    out.write(bytes(k))
-                    out.write(bytes(v))
+                keys, values = pdf[key].map(bytes), pdf[value].map(bytes)
+                bad = (keys.map(len) != KEY_LENGTH) | (values.map(len) != VALUE_LENGTH)
+                if bad.any():
+                    raise ValueError(f"records must be {KEY_LENGTH}+{VALUE_LENGTH} bytes")
+                out.write(b"".join(k + v for k, v in zip(keys, values)))
                 count += len(pdf)
         filesystem.move(tmp, f"{root}/{name}")
         yield pd.DataFrame({"file": [name], "records": [count]})
