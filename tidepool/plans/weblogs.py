@@ -83,20 +83,19 @@ def load_log_partitions(spark: SparkSession, data_dir: str, table: str | None =
 def pageview_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Views per URL, exported as a table; the job fails unless views add up to the input rows.
 
-    The input count and the total of the counts are gathered by observers during the export,
-    so the check costs no extra pass.
+    The check compares the input row count (answered from Parquet metadata, no data read) with
+    the sum over the exported table, which has one row per URL.
     """
-    from pyspark.sql import Observation
-    clicks = read_table(spark, data_dir, "click_log", ["url"])
-    seen = Observation("pageview_input")
-    counts = clicks.observe(seen, F.count(F.lit(1)).alias("rows")).groupBy("url").agg(F.count(F.lit(1)).alias("pageviews"))
-    total = Observation("pageview_output")
+    clicks = read_table(spark, data_dir, "click_log", ["url"], spread=False)
+    counts = clicks.groupBy("url").agg(F.count(F.lit(1)).alias("pageviews"))
     output = output or work_path(spark, "pageviews")
-    counts.observe(total, F.sum("pageviews").alias("views")).write.mode("overwrite").parquet(output)
-    rows, views = seen.get["rows"], total.get["views"] or 0
+    counts.write.mode("overwrite").parquet(output)
+    exported = spark.read.parquet(output)
+    rows = clicks.count()
+    views = exported.agg(F.sum("pageviews")).first()[0] or 0
     if rows == 0 or views != rows:
         raise RuntimeError(f"page views {views} do not add up to the {rows} input rows")
-    return spark.read.parquet(output)
+    return exported
 
 
 # ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
