@@ -27,8 +27,11 @@ def moving_average_frame(offsets: np.ndarray, values: np.ndarray, ok: np.ndarray
     """
     good = values[ok].astype(np.int64)
     seq = np.concatenate([np.asarray(window, dtype=np.int64), good])
-    sums = pd.Series(seq, dtype="int64").rolling(n, min_periods=1).sum().to_numpy()
-    counts = np.minimum(np.arange(1, len(seq) + 1), n)
+    # Exact integer window sums from prefix sums (a float rolling sum would round large values).
+    prefix = np.concatenate([[0], np.cumsum(seq, dtype=np.int64)])
+    idx = np.arange(1, len(seq) + 1)
+    sums = prefix[idx] - prefix[np.maximum(idx - n, 0)]
+    counts = np.minimum(idx, n)
     tail = sums[len(window):]
     cnt = counts[len(window):]
     means = (np.sign(tail) * (np.abs(tail) // cnt)).astype("float64")

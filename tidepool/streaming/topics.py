@@ -57,7 +57,7 @@ def market_batches(records: DataFrame) -> DataFrame:
 
 
 def _finish_batches(df: DataFrame) -> DataFrame:
-    mean_time = F.timestamp_micros(F.floor(F.col("micros_sum") / F.col("messages")).cast("long"))
+    mean_time = F.timestamp_micros(F.floor(F.col("micros_sum").cast("decimal(38,0)") / F.col("messages")).cast("long"))
     return df.select("market", "window_start", "rate", mean_time.alias("mean_time"), "messages")
 
 
@@ -81,13 +81,15 @@ def market_range_metrics(spark: SparkSession, data_dir: str, start: str = "2026-
     if batches is None:
         batches = _finish_batches(market_batches(topic_messages(spark, data_dir).dropDuplicates(RECORD_KEY)))
     in_range = F.col("mean_time").between(F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end)))
+    # Times are averaged as exact decimal sums of microseconds: a double average of epoch
+    # microseconds loses the last microsecond.
     agg = batches.groupBy("market").agg(
         F.avg(F.when(in_range, F.col("rate"))).alias("mean_rate"),
-        F.avg(F.when(in_range, F.unix_micros("mean_time"))).alias("_mt"),
+        F.sum(F.when(in_range, F.unix_micros("mean_time").cast("decimal(38,0)"))).alias("_mt"),
         F.max("mean_time").alias("latest_time"),
         F.count(F.when(in_range, F.lit(1))).alias("batches"))
-    return agg.where(F.col("batches") > 0).select(
-        "market", "mean_rate", F.timestamp_micros(F.floor("_mt").cast("long")).alias("mean_time"), "latest_time", "batches")
+    mean_time = F.timestamp_micros(F.floor(F.col("_mt") / F.col("batches")).cast("long"))
+    return agg.where(F.col("batches") > 0).select("market", "mean_rate", mean_time.alias("mean_time"), "latest_time", "batches")
 
 
 def mirror_topics(spark: SparkSession, data_dir: str, prefix: str = "mirror", output: str | None = None) -> DataFrame:
@@ -197,7 +199,8 @@ DECODE_MARKET_MESSAGES_SQL = f"WITH {GOOD_MARKETS_SQL} SELECT msg_partition, msg
 
 MARKET_BATCH_AVERAGES_SQL = f"""WITH {GOOD_MARKETS_SQL}
 SELECT market, make_timestamp(CAST(floor(epoch_us(msg_ts) / 5000000) * 5000000 AS BIGINT)) AS window_start,
-       avg(rate) AS rate, make_timestamp(CAST(floor(avg(epoch_us(msg_ts))) AS BIGINT)) AS mean_time, count(*) AS messages
+       avg(rate) AS rate, make_timestamp(CAST(sum(CAST(epoch_us(msg_ts) AS HUGEINT)) // count(*) AS BIGINT)) AS mean_time,
+       count(*) AS messages
 FROM good GROUP BY 1, 2"""
 
 OFFSET_PROGRESS_SQL = """
@@ -223,3 +226,12 @@ SELECT DISTINCT topic, msg_partition, msg_offset, msg_value FROM topic_messages
 LAND_FEED_BY_TIME_SQL = """
 SELECT DISTINCT strftime(make_timestamp(epoch_us(msg_ts)), '%Y/%m/%d/%H/%M') AS minute_path, topic, msg_partition, msg_offset, msg_value
 FROM topic_messages WHERE msg_value IS NOT NULL"""
+
+MARKET_RANGE_METRICS_SQL = f"""WITH {GOOD_MARKETS_SQL},
+b AS (SELECT market, avg(rate) AS rate, make_timestamp(CAST(sum(CAST(epoch_us(msg_ts) AS HUGEINT)) // count(*) AS BIGINT)) AS mean_time
+      FROM good GROUP BY market, floor(epoch_us(msg_ts) / 5000000)),
+r AS (SELECT *, mean_time BETWEEN TIMESTAMP '2026-03-02 00:00:00' AND TIMESTAMP '2026-03-05 23:59:59' AS in_range FROM b)
+SELECT market, avg(rate) FILTER (WHERE in_range) AS mean_rate,
+       make_timestamp(CAST(sum(CAST(epoch_us(mean_time) AS HUGEINT)) FILTER (WHERE in_range) // count(*) FILTER (WHERE in_range) AS BIGINT)) AS mean_time,
+       max(mean_time) AS latest_time, count(*) FILTER (WHERE in_range) AS batches
+FROM r GROUP BY market HAVING count(*) FILTER (WHERE in_range) > 0"""
