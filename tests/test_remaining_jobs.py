@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: brute-force checks on small or sf0.01 inputs, and properties."""
+"""Jobs without equivalent SQL: brute-force checks on small or sf0.01 inputs, and properties."""
 
 from __future__ import annotations
 

@@ -25,6 +25,7 @@ def test_yearly_maximum_of_sample(spark, table_dir):
 
 
 def test_missing_bad_quality_and_malformed_lines_are_skipped(spark, table_dir):
+    # Deliberately corrupted copies of the sample lines, made up for the test.
     missing = SAMPLE[0][:87] + "+9999" + "1" + SAMPLE[0][93:]
     bad_quality = SAMPLE[1][:92] + "2" + SAMPLE[1][93:]
     unsigned = SAMPLE[2][:87] + "00111" + SAMPLE[2][92:]
@@ -40,6 +41,7 @@ def test_missing_bad_quality_and_malformed_lines_are_skipped(spark, table_dir):
 
 
 def test_values_over_a_thousand_are_kept_and_flagged(spark, table_dir):
+    # A made-up implausible reading.
     hot = SAMPLE[3][:87] + "+1234" + SAMPLE[3][92:]
     d = table_dir(weather_lines=_lines(spark, [hot, SAMPLE[4]]))
     assert {r["year"]: r["max_temperature"] for r in weather.yearly_max_reading(spark, d).collect()} == {1949: 1234}

@@ -255,7 +255,7 @@ def embedding_similarity_join(spark: SparkSession, data_dir: str, threshold: flo
             .select(F.col("datasetA.vec_id").alias("vec_id_a"), F.col("datasetB.vec_id").alias("vec_id_b"), "distance"))
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 EMBEDDING_COLUMN_SUMMARY_SQL = """
 WITH n AS (SELECT len(embedding) AS n FROM embeddings WHERE embedding IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1),

@@ -83,7 +83,7 @@ def track_association_rules(spark: SparkSession, data_dir: str, min_support: flo
                                          "confidence", "lift", "support")
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 VALID_LISTENS_SQL = """
 f AS (SELECT string_split_regex(regexp_replace(line, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), ' +') AS p FROM listen_lines),

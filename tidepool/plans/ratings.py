@@ -111,7 +111,7 @@ def recommendation_ranking_metrics(spark: SparkSession, data_dir: str, k: int =
     return spark.createDataFrame(rows, "metric string, k int, value double")
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 RATINGS_BUCKET_SAMPLE_SQL = "SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE ((user_id % 4) + 4) % 4 = 0"
 

@@ -98,7 +98,7 @@ def validate_sort(spark: SparkSession, data_dir: str, folder: str | None = None)
     return summary
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 TOTAL_ORDER_SORT_SQL = """
 SELECT row_number() OVER (ORDER BY rec_key, rec_value) AS position, rec_key, rec_value FROM sort_records"""

@@ -112,7 +112,7 @@ def document_term_weights(spark: SparkSession, data_dir: str, min_df: int = 2) -
     return joined.select("doc_id", "term", "tf", "df", weight.alias("weight"))
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 WORDS_SQL = """words AS (
   SELECT unnest(list_filter(regexp_split_to_array(text, '[ \t\n\r\f]+'), lambda x: x <> '')) AS word

@@ -23,7 +23,7 @@ def ticker_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.when(F.col("_n") > 1, one_hot).otherwise(F.array().cast("array<double>")).alias("one_hot"))
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 TICKER_FREQUENCY_INDEX_SQL = """
 WITH c AS (SELECT ticker, count(*) AS trades FROM trades GROUP BY ticker),

@@ -434,7 +434,7 @@ def max_temperature_multi_source(spark: SparkSession, data_dir: str) -> DataFram
     return s1.unionByName(s2).groupBy("year").agg(F.max("t").alias("max_temperature"))
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 VALID_READINGS_SQL = """
 valid AS (

@@ -98,7 +98,7 @@ def pageview_counts(spark: SparkSession, data_dir: str, output: str | None = Non
     return exported
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 ACCESS_PATTERN_SQL = r'^([0-9.]+) (\S+) (\S+) \[([^\]]*?[+-][0-9]{4})\] "(.*?)" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"'
 

@@ -97,7 +97,7 @@ def click_schema_evolution(spark: SparkSession, data_dir: str, output: str | Non
     return back.select("ip", "ts_ms", "url", "referrer", "session_id", "campaign")
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 CLICK_SESSIONS_SQL = """
 d AS (SELECT DISTINCT ip, ts_ms, url, referrer, useragent, session_id FROM click_log),

@@ -80,7 +80,7 @@ def counter_moving_average(spark: SparkSession, data_dir: str, n: int = 3, outpu
     return spark.read.parquet(f"{output}/averages")
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 COUNTER_MOVING_AVERAGE_SQL = """
 WITH c AS (SELECT DISTINCT msg_partition, msg_offset, msg_value FROM topic_messages WHERE topic = 'counter'),

@@ -68,7 +68,7 @@ def named_price_averages(spark: SparkSession, data_dir: str, output: str | None
         (F.sum("price") / F.count(F.lit(1))).cast("double").alias("avg_price"), F.count(F.lit(1)).alias("prices"))
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 NAMED_PRICES_SQL = """
 p AS (SELECT DISTINCT msg_partition, msg_offset, msg_key AS ticker, msg_ts, CAST(msg_value AS INTEGER) AS price

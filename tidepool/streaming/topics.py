@@ -180,7 +180,7 @@ def ticker_name_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticker", F.col("r.msg_value").alias("name"), F.col("r.msg_ts").alias("updated_at"))
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 DEDUPE_TOPIC_MESSAGES_SQL = """
 SELECT DISTINCT topic, msg_partition, msg_offset, msg_key, msg_value, make_timestamp(epoch_us(msg_ts)) AS msg_ts FROM topic_messages"""

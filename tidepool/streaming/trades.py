@@ -113,7 +113,7 @@ SCHEMA = ("batch_id long, n_a long, mean_a double, n_b long, mean_b double, t do
           "p_value double, stopped boolean")
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 SLIDING_TRADE_STATS_SQL = """
 WITH d AS (SELECT DISTINCT trade_type, ticker, price, size, trade_ts FROM trades WHERE trade_type IS NOT NULL),

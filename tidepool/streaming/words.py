@@ -104,7 +104,7 @@ def batch_word_counts(spark: SparkSession, data_dir: str, output: str | None = N
     return spark.read.parquet(f"{output}/batches").drop("batch")
 
 
-# ---- reference SQL (DuckDB) over the same tables -----------------------------------------------
+# ---- equivalent SQL (DuckDB) over the same tables----------------------------------------------
 
 SENTENCE_WORDS_SQL = """
 s AS (SELECT DISTINCT msg_partition, msg_offset, msg_value, msg_ts FROM topic_messages
