@@ -102,3 +102,19 @@ def test_model_selection_reports_one_best_setting(spark, sf001):
     assert len(rows) == 4 and sum(r["best"] for r in rows) == 1
     best = [r for r in rows if r["best"]][0]
     assert best["area_under_roc"] == max(r["area_under_roc"] for r in rows)
+
+
+def test_cells_from_table_skips_nulls(spark):
+    from tidepool.operators.cells import cells_from_table
+    df = spark.createDataFrame([(1, "Ann", None), (2, "Bo", 30)], "id int, name string, age int")
+    got = sorted((r["row_key"], r["qualifier"], r["value"]) for r in cells_from_table(df, "id", "info", version_ms=5).collect())
+    assert got == [("1", "name", "Ann"), ("2", "age", "30"), ("2", "name", "Bo")]
+
+
+def test_topic_terms_and_movie_audiences_are_well_formed(spark, sf001):
+    terms = documents.document_topic_terms(spark, sf001, k=3, terms=4).collect()
+    assert len(terms) == 3 and all(len(r["terms"]) == 4 and r["weights"] == sorted(r["weights"], reverse=True) for r in terms)
+    from tidepool.plans import ratings
+    aud = ratings.als_movie_audiences(spark, sf001).toPandas()
+    assert aud.groupby("movie_id")["rank"].apply(lambda s: sorted(s) == list(range(1, len(s) + 1))).all()
+    assert (aud.groupby("movie_id")["rank"].max() <= 10).all()

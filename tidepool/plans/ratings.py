@@ -92,6 +92,17 @@ def als_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: i
         F.col("r.rating").cast("float").alias("score"))
 
 
+def als_movie_audiences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k users predicted to rate each training movie highest (the item side of the factorisation)."""
+    train, _ = _split(latest_ratings(ratings(spark, data_dir)))
+    model = fit_als(train)
+    recs = model.recommendForAllItems(k)
+    return recs.select(F.col("item").cast("long").alias("movie_id"),
+                       F.posexplode("recommendations").alias("pos", "r")).select(
+        "movie_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.user").cast("long").alias("user_id"),
+        F.col("r.rating").cast("float").alias("score"))
+
+
 def recommendation_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10, liked: float = 4.0) -> DataFrame:
     """Precision@k, NDCG@k and mean average precision of ALS top-k lists against held-out liked movies."""
     from pyspark.ml.evaluation import RankingEvaluator

@@ -56,3 +56,10 @@ def batch_average(stream: DataFrame, value: str, ts: str = "msg_ts", size: str =
     win = F.window(ts, size)
     return (stream.where(v.isNotNull()).groupBy(win.start.alias("window_start"))
             .agg((F.sum(v) / F.count(F.lit(1))).cast("long").alias("mean")))
+
+
+def tumbling_average(stream: DataFrame, key: str, value: str, ts: str, size: str = "10 seconds") -> DataFrame:
+    """Floating-point mean of ``value`` per key and tumbling window of ``size``."""
+    win = F.window(ts, size)
+    return stream.groupBy(key, win.start.alias("window_start")).agg(
+        (F.sum(value) / F.count(F.lit(1))).cast("double").alias("mean"), F.count(F.lit(1)).alias("n"))
