@@ -38,12 +38,43 @@ def sessionize_click_stream(spark: SparkSession, data_dir: str, gap_ms: int = 1_
     return s.select("ip", "ts_ms", "url", "session")
 
 
+def expiring_sessions(stream: DataFrame, timeout_ms: int = 10_000, lateness: str = LATENESS) -> DataFrame:
+    """Per-client sessions from a click stream, emitted once each session has expired.
+
+    Native event-time session windows: a session closes when no click follows within
+    ``timeout_ms``; in append mode Spark emits it when the watermark (latest click time minus
+    ``lateness``) passes its end, so late clicks inside the lateness still join their session.
+    State holds only sessions that can still change.
+    """
+    ev = (stream.withColumn("event_time", F.timestamp_millis("ts_ms"))
+          .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(CLICK_COLUMNS))
+    # The window gap is exclusive at its end; one extra millisecond keeps a click exactly
+    # ``timeout_ms`` after the previous one in the same session.
+    win = F.session_window("event_time", f"{timeout_ms + 1} milliseconds")
+    return ev.groupBy("ip", win).agg(F.min("ts_ms").alias("start_ms"), (F.max("ts_ms") - F.min("ts_ms")).alias("duration_ms"),
+                                     F.count(F.lit(1)).alias("events")).select("ip", "start_ms", "duration_ms", "events")
+
+
 def session_summaries(spark: SparkSession, data_dir: str, timeout_ms: int = 10_000,
                       output: str | None = None) -> DataFrame:
-    """Per client session (inactivity timeout ``timeout_ms``): start, duration and events."""
-    clicks = landed_clicks(spark, data_dir, output or work_path(spark, "session_summaries"))
-    s = sessionize(clicks, "ip", "ts_ms", timeout_ms)
-    return session_summary(s, "ip", "ts_ms").select("ip", "start_ms", "duration_ms", "events")
+    """Per client session with an inactivity timeout: start, duration and number of clicks.
+
+    Sessions are emitted by the stream as they expire (exactly-once file sink, state in the
+    checkpoint).  When the input is finite, sessions still open at its end have not expired
+    yet; they are completed from the landed clicks, so the result is the full final answer.
+    """
+    output = output or work_path(spark, "session_summaries")
+    expired = expiring_sessions(stream_table(spark, data_dir, "click_log"), timeout_ms)
+    land(expired, f"{output}/expired", f"{output}/_checkpoint_sessions")
+    clicks = landed_clicks(spark, data_dir, output)
+    everything = session_summary(sessionize(clicks, "ip", "ts_ms", timeout_ms), "ip", "ts_ms").select(
+        "ip", "start_ms", "duration_ms", "events")
+    try:
+        emitted = spark.read.parquet(f"{output}/expired")
+    except Exception:
+        return everything
+    still_open = everything.join(emitted.select("ip", "start_ms"), ["ip", "start_ms"], "left_anti")
+    return emitted.select("ip", "start_ms", "duration_ms", "events").unionByName(still_open)
 
 
 def click_sequence_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.5, max_length: int = 5,
