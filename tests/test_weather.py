@@ -73,3 +73,19 @@ def test_climate_lines_skip_headers_missing_and_garbled(spark, table_dir):
     d = table_dir(climate_lines=spark.createDataFrame(rows, "source_file string, line string"))
     got = sorted((r["year"], r["month"], r["max_temperature"]) for r in weather.decode_monthly_climate(spark, d).collect())
     assert got == [(1982, 1, 75), (1982, 2, -175), (1983, 5, 187)]
+
+
+def test_routed_folders_hold_only_their_station_and_year(spark, table_dir, tmp_path):
+    # One made-up unroutable line besides the sample.
+    d = table_dir(weather_lines=_lines(spark, SAMPLE + ["short line"]))
+    out = str(tmp_path / "routed")
+    got = weather.partition_readings_by_station(spark, d, output=out).collect()
+    assert len(got) == 6 and sum(r["station"] is None for r in got) == 1
+    import os
+    for station in ("011990-99999", "012650-99999"):
+        folders = os.listdir(os.path.join(out, "routed", f"station={station}"))
+        for f in folders:
+            year = int(f.split("=")[1])
+            lines = [r["line"] for r in spark.read.parquet(os.path.join(out, "routed", f"station={station}", f)).collect()]
+            assert lines and all(l[4:10] + "-" + l[10:15] == station and int(l[15:19]) == year for l in lines)
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1

@@ -284,15 +284,21 @@ def weather_multi_insert(spark: SparkSession, data_dir: str, output: str | None
 
 
 def split_good_bad_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every line goes to the clean table or to quarantine with a reason; both are written."""
+    """Every line goes to exactly one branch: the clean table, or quarantine with its reason.
+
+    The decode runs once (the tagged lines are persisted); each branch is written from it.
+    """
     line = F.col("line")
     reason = (F.when(~W.is_well_formed(line), F.lit("malformed"))
               .when(W.is_missing(line), F.lit("missing"))
               .when(~W.is_good_quality(line), F.lit("bad_quality")))
-    tagged = weather_lines(spark, data_dir).select(line, reason.alias("reason"))
+    tagged = weather_lines(spark, data_dir).select(line, reason.alias("reason")).persist()
     output = output or work_path(spark, "split_readings")
-    tagged.write.mode("overwrite").partitionBy("reason").parquet(output)
-    return spark.read.parquet(output).select("line", "reason")
+    tagged.where(F.col("reason").isNull()).select("line").write.mode("overwrite").parquet(f"{output}/clean")
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{output}/quarantine")
+    tagged.unpersist()
+    clean = spark.read.parquet(f"{output}/clean").select("line", F.lit(None).cast("string").alias("reason"))
+    return clean.unionByName(spark.read.parquet(f"{output}/quarantine").select("line", "reason"))
 
 
 def partition_readings_by_station(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
