@@ -134,3 +134,9 @@ def test_user_functions(spark):
     assert {r["k"]: r["first"] for r in runs.collect()} == {"a": 0.0, "b": 2.0}
     piped = X.script_transform(spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string"), "cat", "k string, v string")
     assert sorted(map(tuple, piped.collect())) == [("a", "1"), ("b", "2")]
+
+
+def test_random_records_have_bounded_lengths(spark):
+    rows = generate.generate_random_records(spark, 40, seed=2).collect()
+    assert all(10 <= len(r["key"]) <= 999 and 0 <= len(r["value"]) <= 19_999 for r in rows)
+    assert rows == generate.generate_random_records(spark, 40, seed=2).collect()

@@ -127,3 +127,14 @@ class stream_settings:
             else:
                 self.spark.conf.set(k, v)
         return False
+
+
+def tune_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 128 << 20) -> int:
+    """Size shuffles for an input of ``input_bytes``: enough partitions that each holds about
+    ``partition_bytes`` before adaptive coalescing, and scans split at the same size.
+    Returns the partition count set."""
+    partitions = max(spark.sparkContext.defaultParallelism, -(-input_bytes // partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(partition_bytes))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+    return partitions

@@ -26,3 +26,20 @@ def generate_random_text(spark: SparkSession, rows: int, vocabulary: list[str],
     words = F.transform(F.sequence(F.lit(1), length),
                         lambda i: F.element_at(vocab, (F.pmod(F.xxhash64(F.col("id"), i, F.lit(seed)), F.lit(len(vocabulary))) + 1).cast("int")))
     return ids.select("id", F.concat_ws(" ", words).alias("value"))
+
+
+def generate_random_records(spark: SparkSession, rows: int, seed: int = 0, min_key: int = 10, max_key: int = 999,
+                            min_value: int = 0, max_value: int = 19_999) -> DataFrame:
+    """Rows of pseudo-random bytes: a key of ``min_key``..``max_key`` bytes and a value of
+    ``min_value``..``max_value`` bytes, both derived from seeded SHA-256 digests of the row id,
+    so any range of ids can be regenerated in parallel."""
+    ids = spark.range(0, rows)
+    klen = F.lit(min_key) + F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max_key - min_key + 1))
+    vlen = F.lit(min_value) + F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(max_value - min_value + 1))
+
+    def block(salt: str, length):
+        digest = F.sha2(F.concat_ws(":", F.lit(salt), F.lit(seed), F.col("id").cast("string")), 256)
+        repeats = F.ceil(length / 32).cast("int") + 1
+        return F.substring(F.unhex(F.repeat(digest, repeats)), 1, length)
+
+    return ids.select("id", block("k", klen).alias("key"), block("v", vlen).alias("value"))
