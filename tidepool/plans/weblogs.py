@@ -121,3 +121,18 @@ SELECT CAST(timezone('UTC', try_strptime(CASE WHEN regexp_matches(line, '{ACCESS
                  THEN regexp_extract(line, '{ACCESS_PATTERN_SQL}', 4) END, '%d/%b/%Y:%H:%M:%S %z')) AS DATE) AS dt,
        count(*) AS line_count
 FROM access_lines GROUP BY 1"""
+
+PARSE_ACCESS_LOG_SQL = f"""
+WITH p AS (SELECT line FROM access_lines WHERE regexp_matches(line, '{ACCESS_PATTERN_SQL}')),
+f AS (SELECT regexp_extract(line, '{ACCESS_PATTERN_SQL}', 1) AS ip, regexp_extract(line, '{ACCESS_PATTERN_SQL}', 3) AS u,
+             regexp_extract(line, '{ACCESS_PATTERN_SQL}', 4) AS t, regexp_extract(line, '{ACCESS_PATTERN_SQL}', 5) AS request,
+             regexp_extract(line, '{ACCESS_PATTERN_SQL}', 6) AS status, regexp_extract(line, '{ACCESS_PATTERN_SQL}', 7) AS b,
+             regexp_extract(line, '{ACCESS_PATTERN_SQL}', 8) AS referrer, regexp_extract(line, '{ACCESS_PATTERN_SQL}', 9) AS agent
+      FROM p),
+s AS (SELECT *, string_split(request, ' ') AS parts FROM f)
+SELECT ip, CASE WHEN u <> '-' THEN regexp_replace(u, '^"(.*)"$', '\\1') END AS "user",
+       timezone('UTC', try_strptime(t, '%d/%b/%Y:%H:%M:%S %z')) AS requested_at,
+       CASE WHEN len(parts) = 3 THEN parts[1] END AS method, CASE WHEN len(parts) = 3 THEN parts[2] END AS path,
+       CASE WHEN len(parts) = 3 THEN parts[3] END AS protocol, CAST(status AS INTEGER) AS status,
+       CASE WHEN b <> '-' THEN TRY_CAST(b AS BIGINT) END AS bytes, CASE WHEN referrer <> '-' THEN referrer END AS referrer, agent
+FROM s"""
