@@ -6,7 +6,6 @@ import math
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators.sampling import bucket_sample, exact_stratified_sample

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import itertools
-import math
 import zlib
-from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import documents, embeddings, graph, sorting

@@ -10,10 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.functions import weather as W
 from tidepool.functions.special import chi2_sf, kolmogorov_sf, normal_cdf
 from tidepool.plans import documents, embeddings, ratings, weather_stats
-from tidepool.plans.weather import weather_lines
 from tidepool.sources.tables import read_table
 
 

@@ -6,8 +6,6 @@ so a hot word ("the") is reduced inside every task before the shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions.text import lower_words, whitespace_words

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions.text import single_space_words
 from tidepool.session import ensure_utc, work_path
 from tidepool.sources.tables import stream_table
-from tidepool.streaming.sinks import batch_table_writer, latest_per_key, read_batches, run_foreach_batch
+from tidepool.streaming.sinks import batch_table_writer, latest_per_key, run_foreach_batch
 
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
 # Redelivered copies arrive within this delay of the original's producer time.
