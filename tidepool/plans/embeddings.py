@@ -272,3 +272,12 @@ e AS (SELECT vec_id, unnest(embedding)::DOUBLE AS x, unnest(range(0, len(embeddi
 SELECT CAST(a.dim AS INTEGER) AS dim_i, CAST(b.dim AS INTEGER) AS dim_j,
        CASE WHEN stddev_samp(a.x) = 0 OR stddev_samp(b.x) = 0 THEN NULL ELSE corr(a.x, b.x) END AS correlation
 FROM e a JOIN e b ON a.vec_id = b.vec_id GROUP BY a.dim, b.dim"""
+
+EMBEDDING_SCALED_SQL = """
+WITH n AS (SELECT len(embedding) AS n FROM embeddings WHERE embedding IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1),
+v AS (SELECT vec_id, embedding FROM embeddings WHERE embedding IS NOT NULL AND len(embedding) = (SELECT n FROM n)
+      AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL))),
+e AS (SELECT vec_id, unnest(embedding)::DOUBLE AS x, unnest(range(0, len(embedding))) AS dim FROM v),
+sd AS (SELECT dim, stddev_samp(x) AS sd FROM e GROUP BY dim)
+SELECT e.vec_id, list(CASE WHEN coalesce(sd.sd, 0) = 0 THEN 0.0 ELSE e.x / sd.sd END ORDER BY e.dim) AS scaled
+FROM e JOIN sd ON e.dim = sd.dim GROUP BY e.vec_id"""
