@@ -281,3 +281,23 @@ e AS (SELECT vec_id, unnest(embedding)::DOUBLE AS x, unnest(range(0, len(embeddi
 sd AS (SELECT dim, stddev_samp(x) AS sd FROM e GROUP BY dim)
 SELECT e.vec_id, list(CASE WHEN coalesce(sd.sd, 0) = 0 THEN 0.0 ELSE e.x / sd.sd END ORDER BY e.dim) AS scaled
 FROM e JOIN sd ON e.dim = sd.dim GROUP BY e.vec_id"""
+
+
+def gradient_logistic_sql(iterations: int = 10) -> str:
+    """Full-batch gradient descent unrolled into one CTE per iteration (DuckDB)."""
+    parts = [
+        "n AS (SELECT len(embedding) AS n FROM embeddings WHERE embedding IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1)",
+        "d AS (SELECT row_number() OVER () AS rid, CAST(embedding AS DOUBLE[]) AS x, CASE WHEN label % 2 = 0 THEN 1.0 ELSE -1.0 END AS y "
+        "FROM embeddings WHERE embedding IS NOT NULL AND label IS NOT NULL AND len(embedding) = (SELECT n FROM n) "
+        "AND list_bool_and(list_transform(embedding, lambda v: v IS NOT NULL)))",
+        "w0 AS (SELECT unnest(range(0, (SELECT n FROM n))) AS dim, 0.0 AS w)",
+    ]
+    for i in range(1, iterations + 1):
+        parts.append(f"v{i} AS (SELECT list(w ORDER BY dim) AS w FROM w{i - 1})")
+        parts.append(f"c{i} AS (SELECT x, (1.0 / (1.0 + exp(-y * list_dot_product(x, v{i}.w))) - 1.0) * y AS c FROM d, v{i})")
+        parts.append(f"g{i} AS (SELECT dim, sum(c * x[dim + 1]) AS g FROM c{i}, (SELECT unnest(range(0, (SELECT n FROM n))) AS dim) GROUP BY dim)")
+        parts.append(f"w{i} AS (SELECT w{i - 1}.dim, w{i - 1}.w - coalesce(g{i}.g, 0.0) AS w FROM w{i - 1} LEFT JOIN g{i} ON w{i - 1}.dim = g{i}.dim)")
+    return "WITH " + ",\n".join(parts) + f"\nSELECT CAST(dim AS INTEGER) AS dim, w AS weight FROM w{iterations}"
+
+
+EMBEDDING_GRADIENT_LOGISTIC_SQL = gradient_logistic_sql(10)
