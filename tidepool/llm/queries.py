@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm import packing, pieces, rules, token_files, tokens
+from tidepool.llm import near_duplicates, packing, pieces, rules, token_files, tokens
 from tidepool.llm.corpus import read, tokenizer_text
 from tidepool.session import work_path
 
@@ -36,3 +36,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
     return tokens.round_trip(read(spark, data_dir, "documents", "doc_id", "text"), tokenizer_text(BYTE_LEVEL))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it stands for the group."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents", "doc_id", "text"))
