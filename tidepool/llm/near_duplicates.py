@@ -9,6 +9,9 @@ probability of about ``2 * (1 - s * s) ** m``: 2 in 100,000 at s = 0.85 for m =
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -19,6 +22,9 @@ from tidepool.llm.scan import Words, combine, mix
 from tidepool.session import ship_library
 
 SHINGLE = 5
+#: Each set also has a parity sketch of so many 64-bit words.  A shingle flips one bit, so two sketches
+#: differ in no more bits than their sets differ in shingles: a pair can be ruled out, never wrongly.
+SKETCH_WORDS = 32
 
 
 def shingle_sets(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +49,7 @@ def shingle_sets(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(values: list[bytes], half_keys: int) -> list:
-    """Set size, two fingerprints of the whole set, and both collections of half keys of each text."""
+    """Set size, two fingerprints of the whole set, both collections of half keys and the parity sketch of each text."""
     flat, ends = shingle_sets(values)
     sizes = np.diff(ends, prepend=0)
     filled = np.flatnonzero(sizes)
@@ -57,10 +63,17 @@ def signatures(values: list[bytes], half_keys: int) -> list:
         least = [np.minimum.reduceat(flat * (a | np.uint64(1)) + b, first) for a, b in factors]
         for i in range(2 * half_keys):
             keys[filled, i] = mix(least[2 * i] * np.uint64(0x9FB21C651E98DF25) + least[2 * i + 1])
-    bounds = np.arange(0, half_keys * len(values) + 1, half_keys, dtype=np.int32)
-    a, b = (pa.ListArray.from_arrays(bounds, np.ascontiguousarray(k).reshape(-1).view(np.int64))
-            for k in (keys[:, :half_keys], keys[:, half_keys:]))
-    return [sizes, total.view(np.int64), folded.view(np.int64), a, b]
+    sketch = np.zeros(len(values) * SKETCH_WORDS, np.uint64)
+    if len(flat):
+        word = np.repeat(np.arange(len(values)), sizes) * SKETCH_WORDS + (flat >> np.uint64(59)).astype(np.int64)
+        start = np.flatnonzero(np.diff(word, prepend=-1))
+        sketch[word[start]] = np.bitwise_xor.reduceat(np.uint64(1) << (flat >> np.uint64(53) & np.uint64(63)), start)
+
+    def lists(flat_values: np.ndarray) -> pa.ListArray:
+        bounds = np.arange(len(values) + 1) * (flat_values.size // len(values))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.ascontiguousarray(flat_values).reshape(-1).view(np.int64))
+
+    return [sizes, total.view(np.int64), folded.view(np.int64), lists(keys[:, :half_keys]), lists(keys[:, half_keys:]), lists(sketch)]
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -102,15 +115,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     alone, as do rows with a null key.  Rows that share a key and a text are one document.
 
     Equal sets are joined first and take part as one.  In each table a document is then compared with
-    the smallest of its bucket; only where a bucket still holds several groups are documents of different
-    groups compared with each other.
+    the smallest of its bucket.  Where a bucket still holds several groups, the sketches of documents of
+    different groups are compared, and the pairs that may be linked are confirmed.
     """
     source = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    found = settle(map_texts(source, ["_key"], "_text", "n_shingles long, _f long, _g long, _a array<long>, _b array<long>",
+    found = settle(map_texts(source, ["_key"], "_text", "n_shingles long, _f long, _g long, _a array<long>, _b array<long>, _p array<long>",
                              lambda: lambda values: signatures(values, half_keys)))
     same = ["n_shingles", "_f", "_g"]
     classes = settle(found.where("n_shingles > 0 and _key is not null").groupBy(*same)
-                     .agg(F.min("_key").alias("_first"), F.min_by(F.struct("_a", "_b"), "_key").alias("_s")))
+                     .agg(F.min("_key").alias("_first"), F.min_by(F.struct("_a", "_b", "_p"), "_key").alias("_s")))
     sides = F.sequence(F.lit(0), F.lit(half_keys - 1))
     tables = F.flatten(F.transform(sides, lambda i: F.transform(sides, lambda j: F.xxhash64(i, j, F.get("_s._a", i), F.get("_s._b", j)))))
     buckets = classes.select(F.explode(tables).alias("_bucket"), F.col("_first").alias("a"), F.col("n_shingles").alias("n"))
@@ -125,9 +138,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     placed = members.where(F.col("a") != F.col("b")).join(groups, F.col("a") == F.col("node"), "left").select(
         "_bucket", "a", "n", F.coalesce("component", "a").alias("_c"))
     open_ = placed.groupBy("_bucket").agg(F.min("_c").alias("_low"), F.max("_c").alias("_high")).where("_low < _high")
-    left = settle(placed.join(open_.select("_bucket"), "_bucket"))
-    other = left.select("_bucket", F.col("a").alias("b"), F.col("n").alias("m"), F.col("_c").alias("_d"))
-    rest = settle(left.join(other, "_bucket").where("a > b and _c != _d").where(possible("n", "m")).select("a", "b").distinct())
+    sketches = classes.select(F.col("_first").alias("a"), *(F.get("_s._p", F.lit(i)).alias(f"_p{i}") for i in range(SKETCH_WORDS)))
+    left = placed.join(open_.select("_bucket"), "_bucket").join(sketches, "a")
+    x, y = left.alias("x"), left.alias("y")
+    differing = reduce(add, (F.bit_count(F.col(f"x._p{i}").bitwiseXOR(F.col(f"y._p{i}"))) for i in range(SKETCH_WORDS)))
+    close = (100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    apart = (F.col("x._bucket") == F.col("y._bucket")) & (F.col("x.a") > F.col("y.a")) & (F.col("x._c") != F.col("y._c"))
+    rest = settle(x.join(y, apart & possible("x.n", "y.n") & close).select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
     if not rest.isEmpty():
         groups = components(links.union(confirm(rest, source, percent)))
     final = classes.join(groups, F.col("_first") == F.col("node"), "left").select(
