@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidepool.llm import near_duplicates, packing, pieces, rules, token_files, tokens
+from tidepool.llm import near_duplicates, packing, pieces, private, quality, rules, token_files, tokens
 from tidepool.llm.corpus import read, tokenizer_text
 from tidepool.session import work_path
 
@@ -41,3 +41,25 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it stands for the group."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Documents whose labels are never learnt from."""
+    return F.crc32(F.col(key).cast("string")) % 4 == 2
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the documents labelled as good, without those held out."""
+    return read(spark, data_dir, "labels", "doc_id", "quality").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; ``predicted`` is 1 from a score of 0.7."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    scores = quality.score_documents(docs, trusted_documents(spark, data_dir))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document, and the words that disclose it."""
+    return private.private_spans(read(spark, data_dir, "documents", "doc_id", "text"))

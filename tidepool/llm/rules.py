@@ -98,7 +98,7 @@ def limits(rows: DataFrame, groups: tuple[str, str], spread: float, least_rows:
 
 
 def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, str] = ("lang", "source"),
-                spread: float = 6.0, least_rows: int = 200, least_words: int = 50) -> DataFrame:
+                spread: float = 8.0, least_rows: int = 200, least_words: int = 50) -> DataFrame:
     """Every document's counts and whether it is kept.
 
     Returns ``key``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
