@@ -107,6 +107,13 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return settle(pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "_a", "_b").mapInArrow(compare, schema))
 
 
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents are not in one group yet, with both groups."""
+    of_a, of_b = (groups.select(F.col("node").alias(k), F.col("component").alias(f"_{k}")) for k in "ab")
+    placed = pairs.join(of_a, "a", "left").join(of_b, "b", "left").withColumns({"_a": F.coalesce("_a", "a"), "_b": F.coalesce("_b", "b")})
+    return placed.where("_a != _b").select("a", "b", "_d", F.least("_a", "_b").alias("_low"), F.greatest("_a", "_b").alias("_high"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85, half_keys: int = 9) -> DataFrame:
     """Group documents that are linked, directly or through others, by a similarity of their shingle sets.
 
@@ -116,7 +123,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     Equal sets are joined first and take part as one.  In each table a document is then compared with
     the smallest of its bucket.  Where a bucket still holds several groups, the sketches of documents of
-    different groups are compared, and the pairs that may be linked are confirmed.
+    different groups are compared, and of the pairs that may be linked those that could still join groups are
+    confirmed.
     """
     source = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     found = settle(map_texts(source, ["_key"], "_text", "n_shingles long, _f long, _g long, _a array<long>, _b array<long>, _p array<long>",
@@ -144,12 +152,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     differing = reduce(add, (F.bit_count(F.col(f"x._p{i}").bitwiseXOR(F.col(f"y._p{i}"))) for i in range(SKETCH_WORDS)))
     close = (100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
     apart = (F.col("x._bucket") == F.col("y._bucket")) & (F.col("x.a") > F.col("y.a")) & (F.col("x._c") != F.col("y._c"))
-    rest = settle(x.join(y, apart & possible("x.n", "y.n") & close).select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
-    if not rest.isEmpty():
-        groups = components(links.union(confirm(rest, source, percent)))
+    rest = settle(x.join(y, apart & possible("x.n", "y.n") & close).select(
+        F.col("x.a").alias("a"), F.col("y.a").alias("b"), differing.alias("_d")).distinct())
+    # The closest pair of each two groups goes first: where it is linked, the groups' other pairs need no look.
+    for closest in (True, False):
+        if rest.isEmpty():
+            break
+        pairs = _between_groups(rest, groups)
+        if closest:
+            pairs = pairs.groupBy("_low", "_high").agg(F.min_by(F.struct("a", "b"), F.struct("_d", "a", "b")).alias("_p")).select("_p.*")
+        links = links.union(confirm(settle(pairs.select("a", "b")), source, percent))
+        groups = components(links)
     final = classes.join(groups, F.col("_first") == F.col("node"), "left").select(
         *same, F.coalesce("component", "_first").alias("component_id"))
     joined = found.select("_key", *same).join(final, same, "left")
     component = F.when(F.col("_key").isNotNull(), F.coalesce("component_id", "_key"))
     return joined.select(F.col("_key").alias(key), "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("_key") == component, F.lit(True)).alias("kept"))
+
+
+def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that another one of their group stands for."""
+    gone = settle(near_duplicates(docs, key, text, **options).where("not kept").select(key).distinct())
+    few = gone.limit(1_000_001).count() <= 1_000_000  # 8 MB of keys
+    return docs.join(F.broadcast(gone) if few else gone, key, "left_anti")

@@ -23,8 +23,10 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 #: Characters on each side of an entity in which words count as its neighbours.
 CONTEXT = 80
-#: Up to so many disclosing words (a few megabytes) are sent to all tasks; more are joined by exchange.
+#: Up to so many words (a few megabytes) are sent to all tasks; more are joined by exchange.
 BROADCAST_WORDS = 100_000
+#: Up to so many disclosing words are looked up in each text as it is read; more are joined by exchange.
+LISTED_WORDS = 1000
 
 
 def _occurs(text: Column, kind: str) -> Column:
@@ -78,30 +80,31 @@ def base_spans(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
-def disclosing_words(found: DataFrame, text: str, threshold: float, least_contexts: int) -> DataFrame:
+def disclosing_words(found: DataFrame, text: str, threshold: float, least_contexts: float) -> DataFrame:
     """Words (column ``word``) that tell at least the share ``threshold`` of some entity's information.
 
-    ``found`` has the texts and their base spans in _spans.  A word counts if it stands beside an entity in
-    ``least_contexts`` different surroundings, and if copies of one passage do not make up most of them.
+    ``found`` has the texts and their base spans in _spans.  A word counts if it stands beside an entity at least
+    three times.  The entity's surroundings must differ: (sum of word counts)**2 / (sum of squared counts) is the
+    number of words that they effectively hold, and has to exceed ``least_contexts`` times the words of
+    one.  Copies of a passage hold the words of one, however many they are and whichever words are edited.
     """
     beside = found.select(F.explode("_spans").alias("s")).select(
         F.sha2(F.concat("s.kind", F.lit(":"), F.lower("s.value")), 256).alias("entity"),
         F.array_distinct(F.regexp_extract_all(F.lower(F.concat(
             F.regexp_replace("s.before", rf"^\p{{L}}+(?=[\s\S]{{{CONTEXT // 2}}})", ""), F.lit(" "),
             F.regexp_replace("s.after", rf"(?<=[\s\S]{{{CONTEXT // 2}}})\p{{L}}+$", ""))), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("words"))
-    near = beside.select("entity", F.explode("words").alias("word"), F.col("words").alias("_all"))
-    # Near-equal surroundings share their smallest word hash, whichever word is looked at.
-    near = near.select("entity", "word", F.array_min(F.transform(F.array_remove("_all", F.col("word")), lambda w: F.xxhash64(w))).alias("_place"))
-    together = near.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("_both"), F.count_distinct("_place").alias("_places"))
-    together = settle(together.where((F.col("_places") >= least_contexts) & (2 * F.col("_places") >= F.col("_both"))))
+    together = settle(beside.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("_both")))
+    entities = beside.groupBy("entity").agg(F.count(F.lit(1)).alias("_entity"))
+    varied = together.groupBy("entity").agg(F.sum("_both").alias("_n"), F.sum(F.col("_both") * F.col("_both")).alias("_nn"))
+    varied = varied.join(entities, "entity").where(F.col("_n") * F.col("_entity") > least_contexts * F.col("_nn"))
+    together = settle(together.where("_both >= 3").join(varied.select("entity", "_entity"), "entity"))
     words = together.select("word").distinct()
     if together.isEmpty():
         return words
     in_text = found.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
     total = found.agg(F.sum(F.size(F.split(text, r"\s+")))).first()[0]
     counts = _with_words(in_text, words).groupBy("word").agg(F.count(F.lit(1)).alias("_word"))
-    entities = beside.groupBy("entity").agg(F.count(F.lit(1)).alias("_entity"))
-    joined = together.join(counts, "word").join(entities, "entity")
+    joined = together.join(counts, "word")
     information = F.log2(F.lit(float(total)) / F.col("_entity"))
     mutual = F.log2(F.col("_both") * F.lit(float(total)) / (F.col("_word") * F.col("_entity")))
     return settle(joined.where(mutual >= threshold * information).select("word").distinct())
@@ -112,24 +115,29 @@ def _with_words(rows: DataFrame, words: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words) if few else words, "word", "left_semi")
 
 
-def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.95, least_contexts: int = 3) -> DataFrame:
+def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.95, least_contexts: float = 2.0) -> DataFrame:
     """All columns of ``docs`` and ``_spans``: what gives away personal data, by kind, then place.
 
     A null or empty text has no spans.  Repeated rows are searched alike; rows with a null key too.
     """
     found = docs.withColumn("_spans", base_spans(F.coalesce(F.col(text), F.lit(""))))
     words = disclosing_words(found.select(text, "_spans"), text, threshold, least_contexts)
-    if words.isEmpty():
+    listed = [r["word"] for r in words.limit(LISTED_WORDS + 1).collect()]
+    if not listed:
         return found
-    in_text = docs.select(F.col(key).alias("_k"), F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word"))
-    own = _with_words(in_text, words).groupBy("_k").agg(F.array_join(F.array_sort(F.collect_set("word")), "|").alias("_words"))
-    joined = found.join(own, F.col(key).eqNullSafe(F.col("_k")), "left")
+    words_of = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    if len(listed) <= LISTED_WORDS:
+        own = F.array_join(F.array_intersect(words_of, F.array(*map(F.lit, sorted(listed)))), "|")
+        joined = found.withColumn("_words", F.when(F.length(own) > 0, own))
+    else:
+        in_text = docs.select(F.col(key).alias("_k"), F.explode(words_of).alias("word"))
+        own = _with_words(in_text, words).groupBy("_k").agg(F.array_join(F.array_sort(F.collect_set("word")), "|").alias("_words"))
+        joined = found.join(own, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_words"), F.lit(r")(?!\p{L})"))
     terms = F.filter(_located(F.col(text), pattern, "term"),
                      lambda t: ~F.exists("_spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     spans = F.when(F.col("_words").isNotNull() & F.col(text).isNotNull(), F.concat("_spans", terms)).otherwise(F.col("_spans"))
-    return joined.withColumn("_spans", spans).drop("_k", "_words")
+    return joined.withColumn("_spans", spans).drop("_words")
 
 
 def describe(spans: Column) -> Column:
