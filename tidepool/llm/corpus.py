@@ -28,7 +28,8 @@ def map_texts(df: DataFrame, keep: list[str], text: str, schema: str,
     columns in ``keep`` stand before them.  Other columns of ``df`` are not read.
     """
     ship_library(df.sparkSession)
-    source = df.select(*keep, text)
+    source = df.select(*keep) if text in keep else df.select(*keep, text)
+    at = source.columns.index(text)
     new = df.sparkSession.createDataFrame([], schema).schema
     full = type(new)([source.schema[c] for c in keep] + list(new))
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,7 +39,7 @@ def map_texts(df: DataFrame, keep: list[str], text: str, schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
         for batch in batches:
-            for first, values in text_slices(batch.column(len(keep))):
+            for first, values in text_slices(batch.column(at)):
                 work = work or make()
                 columns = [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(work(values), types)]
                 kept = [batch.column(i).slice(first, len(values)) for i in range(len(keep))]

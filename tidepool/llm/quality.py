@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidepool.llm.corpus import settle
-from tidepool.llm.rules import measured
+from tidepool.llm.rules import measured, numbered
 
 MEASURES = ("symbol_share", "capital_share", "mark_share", "repeat_share", "word_length")
 QUANTILES = (0.5, 0.75, 0.85, 0.9, 0.95)
@@ -124,3 +124,13 @@ def score_documents(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", te
     if rows.isEmpty():
         return rows.select(key, F.lit(0.0).alias("score"))
     return rows.select(key, fit(rows, trusted, key).score().alias("score"))
+
+
+def keep_good(docs: DataFrame, trusted: DataFrame, least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score is at least ``least``, with their columns unchanged."""
+    plain, (own_key, text) = numbered(docs, key, text)
+    rows = settle(measured(plain, [own_key], text))
+    if rows.isEmpty():
+        return docs
+    model = fit(rows, trusted.select(F.col(key).alias(own_key)), own_key)
+    return measured(plain, plain.columns, text).where(model.score() >= least).select(*plain.columns).toDF(*docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidepool.llm import near_duplicates, packing, pieces, private, quality, rules, token_files, tokens
+from tidepool.llm import near_duplicates, packing, pages, pieces, private, quality, rules, token_files, tokens
 from tidepool.llm.corpus import read, tokenizer_text
 from tidepool.session import work_path
 
@@ -63,3 +63,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document, and the words that disclose it."""
     return private.private_spans(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return pages.main_text(read(spark, data_dir, "pages", "page_id", "url", "html"))

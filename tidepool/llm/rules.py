@@ -97,6 +97,15 @@ def limits(rows: DataFrame, groups: tuple[str, str], spread: float, least_rows:
     return joined.select("_g0", "_g1", chosen.alias("_limits"))
 
 
+def verdict(least_words: int) -> tuple[Column, Column]:
+    """Whether a measured row fails the fixed rules, and whether it is within its group's limits."""
+    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    within = F.lit(True)
+    for m in MEASURES:
+        within &= F.col(m) <= F.col(f"_limits.{m}")
+    return failed, F.coalesce(within, F.lit(True))
+
+
 def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, str] = ("lang", "source"),
                 spread: float = 8.0, least_rows: int = 200, least_words: int = 50) -> DataFrame:
     """Every document's counts and whether it is kept.
@@ -110,10 +119,25 @@ def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", groups
     source = docs.select(F.col(key).alias("_key"), *(F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)), F.col(text).alias("_text"))
     rows = settle(measured(source, ["_key", "_k0", "_k1"], "_text"))
     found = limits(rows, ("_k0", "_k1"), spread, least_rows)
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    within = F.lit(True)
-    for m in MEASURES:
-        within &= F.col(m) <= F.col(f"_limits.{m}")
     joined = rows.join(found, F.col("_k0").eqNullSafe(F.col("_g0")) & F.col("_k1").eqNullSafe(F.col("_g1")), "left")
+    failed, within = verdict(least_words)
     return joined.select(F.col("_key").alias(key), *(c.split()[0] for c in BASE.split(", ")), failed.alias("base_failed"),
-                         (~failed & F.coalesce(within, F.lit(True))).alias("kept"), *MEASURES)
+                         (~failed & within).alias("kept"), *MEASURES)
+
+
+def numbered(docs: DataFrame, *columns: str) -> tuple[DataFrame, list[str]]:
+    """``docs`` with columns named by place, so that no name of theirs clashes, and the new names of ``columns``."""
+    return docs.toDF(*(f"_c{i}" for i in range(len(docs.columns)))), [f"_c{docs.columns.index(c)}" for c in columns]
+
+
+def keep_passing(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"), spread: float = 8.0,
+                 least_rows: int = 200, least_words: int = 50) -> DataFrame:
+    """The rows of ``docs`` that ``apply_rules`` keeps, with their columns unchanged."""
+    plain, (text, *keys) = numbered(docs, text, *groups)
+    found = limits(settle(measured(plain, keys, text)), tuple(keys), spread, least_rows)
+    failed, within = verdict(least_words)
+    # A row of limits per group takes about 200 bytes.
+    found = F.broadcast(found) if found.limit(20_001).count() <= 20_000 else found
+    rows = measured(plain, plain.columns, text)
+    joined = rows.join(found, F.col(keys[0]).eqNullSafe(F.col("_g0")) & F.col(keys[1]).eqNullSafe(F.col("_g1")), "left")
+    return joined.where(~failed & within).select(*plain.columns).toDF(*docs.columns)
