@@ -146,12 +146,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     placed = members.where(F.col("a") != F.col("b")).join(groups, F.col("a") == F.col("node"), "left").select(
         "_bucket", "a", "n", F.coalesce("component", "a").alias("_c"))
     open_ = placed.groupBy("_bucket").agg(F.min("_c").alias("_low"), F.max("_c").alias("_high")).where("_low < _high")
-    sketches = classes.select(F.col("_first").alias("a"), *(F.get("_s._p", F.lit(i)).alias(f"_p{i}") for i in range(SKETCH_WORDS)))
-    left = placed.join(open_.select("_bucket"), "_bucket").join(sketches, "a")
+    # Sharing a table means sharing a half key, so the documents of open buckets meet again by half key.
+    left = placed.join(open_.select("_bucket"), "_bucket", "left_semi").select("a", "_c").distinct()
+    sketched = classes.select(F.col("_first").alias("a"), F.col("n_shingles").alias("n"), F.col("_s._a").alias("_half"),
+                              *(F.get("_s._p", F.lit(i)).alias(f"_p{i}") for i in range(SKETCH_WORDS)))
+    left = settle(left.join(sketched, "a")).select("*", F.posexplode("_half").alias("_side", "_key")).drop("_half")
     x, y = left.alias("x"), left.alias("y")
     differing = reduce(add, (F.bit_count(F.col(f"x._p{i}").bitwiseXOR(F.col(f"y._p{i}"))) for i in range(SKETCH_WORDS)))
     close = (100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
-    apart = (F.col("x._bucket") == F.col("y._bucket")) & (F.col("x.a") > F.col("y.a")) & (F.col("x._c") != F.col("y._c"))
+    meet = (F.col("x._side") == F.col("y._side")) & (F.col("x._key") == F.col("y._key"))
+    apart = meet & (F.col("x.a") > F.col("y.a")) & (F.col("x._c") != F.col("y._c"))
     rest = settle(x.join(y, apart & possible("x.n", "y.n") & close).select(
         F.col("x.a").alias("a"), F.col("y.a").alias("b"), differing.alias("_d")).distinct())
     # The closest pair of each two groups goes first: where it is linked, the groups' other pairs need no look.
