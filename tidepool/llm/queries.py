@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidepool.llm import near_duplicates, packing, pages, pieces, private, quality, rules, token_files, tokens
+from tidepool.llm import near_duplicates, packing, pages, pieces, private, quality, rules, search, token_files, tokens
 from tidepool.llm.corpus import read, tokenizer_text
 from tidepool.session import work_path
 
@@ -68,3 +68,9 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     return pages.main_text(read(spark, data_dir, "pages", "page_id", "url", "html"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 50."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    return search.search(docs, docs.where(F.col("doc_id") % 50 == 0))
