@@ -37,8 +37,8 @@ def word_count(spark: SparkSession, data_dir: str, output: str | None = None) ->
     # A tab never occurs inside a word, so the last tab separates the count.
     v = F.col("value")
     return spark.read.text(output).select(
-        F.regexp_extract(v, "^(.*)\t([0-9]+)$", 1).alias("word"),
-        F.regexp_extract(v, "^(.*)\t([0-9]+)$", 2).cast("long").alias("count"))
+        F.regexp_extract(v, "(?s)^(.*)\t([0-9]+)$", 1).alias("word"),
+        F.regexp_extract(v, "(?s)^(.*)\t([0-9]+)$", 2).cast("long").alias("count"))
 
 
 def word_count_frame(spark: SparkSession, data_dir: str) -> DataFrame:

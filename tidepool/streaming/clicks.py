@@ -22,12 +22,8 @@ def landed_clicks(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     batch steps read the landed table, so their results never depend on batch boundaries.
     """
     stream = stream_table(spark, data_dir, "click_log")
-    dedup = (stream.withColumn("event_time", F.timestamp_millis("ts_ms"))
-             .withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(CLICK_COLUMNS)
-             .drop("event_time"))
-    land(dedup, f"{output}/clicks", f"{output}/_checkpoint")
-    # Copies delivered further apart than the watermark delay are removed here.
-    return spark.read.parquet(f"{output}/clicks").dropDuplicates(CLICK_COLUMNS)
+    land(stream.dropDuplicates(CLICK_COLUMNS), f"{output}/clicks", f"{output}/_checkpoint")
+    return spark.read.parquet(f"{output}/clicks")
 
 
 def sessionize_click_stream(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000,
@@ -59,22 +55,14 @@ def session_summaries(spark: SparkSession, data_dir: str, timeout_ms: int = 10_0
                       output: str | None = None) -> DataFrame:
     """Per client session with an inactivity timeout: start, duration and number of clicks.
 
-    Sessions are emitted by the stream as they expire (exactly-once file sink, state in the
-    checkpoint).  When the input is finite, sessions still open at its end have not expired
-    yet; they are completed from the landed clicks, so the result is the full final answer.
+    Sessions are emitted early by a stream, in ``expired`` under ``output``, as they expire.  The result is
+    taken from all landed clicks, so clicks that came too late for the stream count as well.
     """
     output = output or work_path(spark, "session_summaries")
     expired = expiring_sessions(stream_table(spark, data_dir, "click_log"), timeout_ms)
     land(expired, f"{output}/expired", f"{output}/_checkpoint_sessions")
     clicks = landed_clicks(spark, data_dir, output)
-    everything = session_summary(sessionize(clicks, "ip", "ts_ms", timeout_ms), "ip", "ts_ms").select(
-        "ip", "start_ms", "duration_ms", "events")
-    try:
-        emitted = spark.read.parquet(f"{output}/expired")
-    except Exception:
-        return everything
-    still_open = everything.join(emitted.select("ip", "start_ms"), ["ip", "start_ms"], "left_anti")
-    return emitted.select("ip", "start_ms", "duration_ms", "events").unionByName(still_open)
+    return session_summary(sessionize(clicks, "ip", "ts_ms", timeout_ms), "ip", "ts_ms").select("ip", "start_ms", "duration_ms", "events")
 
 
 def click_sequence_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.5, max_length: int = 5,

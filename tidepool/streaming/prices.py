@@ -10,7 +10,7 @@ from tidepool.sources.tables import read_table
 from tidepool.streaming.sinks import run_foreach_batch
 from tidepool.streaming.words import RECORD_KEY, topic_stream
 
-PRICE_PATTERN = "^[+-]?[0-9]{1,9}$"
+PRICE_PATTERN = "^[+-]?[0-9]+$"
 
 
 def name_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def prices_as_of_names(prices: DataFrame, changelog: DataFrame) -> DataFrame:
 
 
 def valid_prices(records: DataFrame) -> DataFrame:
-    return records.where(F.col("msg_value").isNotNull() & F.col("msg_value").rlike(PRICE_PATTERN) & F.col("msg_key").isNotNull())
+    return records.where(F.col("msg_value").isNotNull() & F.col("msg_value").rlike(PRICE_PATTERN) & F.col("msg_value").try_cast("int").isNotNull())
 
 
 def price_with_current_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def named_price_averages(spark: SparkSession, data_dir: str, output: str | None
 
 NAMED_PRICES_SQL = """
 p AS (SELECT DISTINCT msg_partition, msg_offset, msg_key AS ticker, msg_ts, CAST(msg_value AS INTEGER) AS price
-      FROM topic_messages WHERE topic = 'prices' AND msg_key IS NOT NULL AND regexp_full_match(msg_value, '[+-]?[0-9]{1,9}')),
+      FROM topic_messages WHERE topic = 'prices' AND regexp_full_match(msg_value, '[+-]?[0-9]+') AND TRY_CAST(msg_value AS INTEGER) IS NOT NULL),
 c AS (SELECT DISTINCT msg_key AS ticker, msg_ts AS c_ts, msg_offset AS c_off, msg_value AS name
       FROM topic_messages WHERE topic = 'ticker_names' AND msg_key IS NOT NULL),
 j AS (SELECT p.*, c.name, row_number() OVER (PARTITION BY p.msg_partition, p.msg_offset ORDER BY c.c_ts DESC, c.c_off DESC) AS r

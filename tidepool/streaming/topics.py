@@ -14,7 +14,7 @@ from tidepool.functions.markets import market_fields
 from tidepool.session import ensure_utc, work_path
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.sinks import batch_table_writer, land, latest_per_key, run_foreach_batch
-from tidepool.streaming.words import DEDUP_DELAY, RECORD_KEY, topic_stream
+from tidepool.streaming.words import RECORD_KEY, topic_stream
 
 log = logging.getLogger(__name__)
 
@@ -124,8 +124,7 @@ def land_feed_by_time(spark: SparkSession, data_dir: str, output: str | None = N
     """Land every record with a value exactly once as JSON lines in one folder per UTC minute."""
     ensure_utc(spark)
     output = output or work_path(spark, "feed")
-    stream = (stream_table(spark, data_dir, "topic_messages").withWatermark("msg_ts", DEDUP_DELAY)
-              .dropDuplicatesWithinWatermark(RECORD_KEY).where(F.col("msg_value").isNotNull()))
+    stream = (stream_table(spark, data_dir, "topic_messages").dropDuplicates(RECORD_KEY).where(F.col("msg_value").isNotNull()))
     ts = F.col("msg_ts")
     laid = stream.select(F.date_format(ts, "yyyy").alias("yyyy"), F.date_format(ts, "MM").alias("MM"),
                          F.date_format(ts, "dd").alias("dd"), F.date_format(ts, "HH").alias("HH"),
@@ -147,8 +146,7 @@ def fan_out_feed(spark: SparkSession, data_dir: str, output: str | None = None,
     """
     ensure_utc(spark)
     output = output or work_path(spark, "fan_out")
-    stream = (stream_table(spark, data_dir, "topic_messages").withWatermark("msg_ts", DEDUP_DELAY)
-              .dropDuplicatesWithinWatermark(RECORD_KEY).where(F.col("msg_value").isNotNull())
+    stream = (stream_table(spark, data_dir, "topic_messages").dropDuplicates(RECORD_KEY).where(F.col("msg_value").isNotNull())
               .select("topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "msg_ts"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -12,15 +12,13 @@ from tidepool.sources.tables import stream_table
 from tidepool.streaming.sinks import run_foreach_batch
 
 TRADE_COLUMNS = ["trade_type", "ticker", "price", "size", "trade_ts"]
-# Trades arrive up to 30 seconds late; the watermark waits longer so none is dropped.
-LATENESS = "2 minutes"
 
 
 def trade_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trades with exact duplicate deliveries removed (duplicates share every column)."""
     ensure_utc(spark)
     s = stream_table(spark, data_dir, "trades", max_files_per_trigger)
-    return s.withWatermark("trade_ts", LATENESS).dropDuplicatesWithinWatermark(TRADE_COLUMNS)
+    return s.dropDuplicates(TRADE_COLUMNS)
 
 
 def sliding_stats(trades: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:

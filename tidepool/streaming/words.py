@@ -10,17 +10,16 @@ from tidepool.sources.tables import stream_table
 from tidepool.streaming.sinks import batch_table_writer, latest_per_key, run_foreach_batch
 
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
-# Redelivered copies arrive within this delay of the original's producer time.
-DEDUP_DELAY = "2 hours"
 
 
 def topic_stream(spark: SparkSession, data_dir: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One topic of the replayed broker log, each (topic, partition, offset) once."""
+    """One topic of the replayed broker log, each (topic, partition, offset) once.
+
+    There is no watermark: an older file may arrive after a newer one, and its records count.
+    """
     ensure_utc(spark)
     s = stream_table(spark, data_dir, "topic_messages", max_files_per_trigger)
-    return (s.where(F.col("topic") == topic)
-            .withWatermark("msg_ts", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
+    return s.where(F.col("topic") == topic).dropDuplicates(RECORD_KEY)
 
 
 def sentence_words(stream: DataFrame) -> DataFrame:
