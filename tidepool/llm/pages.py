@@ -139,8 +139,8 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     placed = with_global_position(hashed, [F.col("_host"), F.col("_path"), F.col("_row")], "_at")
     hosts = placed.groupBy("_host").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     pair = F.least(F.floor((F.col("_at") - F.col("_first")) / 2), F.greatest(F.floor(F.col("_n") / 2) - 1, F.lit(0)))
-    # Two or three pages to a group.
-    groups = placed.join(hosts, "_host").groupBy("_host", pair.alias("_pair")).agg(
+    # Two or three pages to a group.  One key in place of two deals a large host's pairs out again after the join.
+    groups = placed.join(hosts, "_host").groupBy(F.struct("_host", pair).alias("_pair")).agg(
         F.array_sort(F.collect_list(F.struct("_at", "_row", "_lines"))).alias("_pages")).select("_pages")
 
     def run(batches):
