@@ -81,28 +81,46 @@ def embedding_gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 2, s
 
 # ---- classifiers -------------------------------------------------------------------------------
 
+def _zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a vector of the common length, labelled or not; null elements count as 0."""
+    v = vectors(spark, data_dir, complete=False)
+    return v.withColumn("features", array_to_vector(F.transform("x", lambda e: F.coalesce(e, F.lit(0.0)))))
+
+
+def _without_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the rows without a vector of the common length."""
+    df = embeddings(spark, data_dir)
+    return df.where(F.col("embedding").isNull() | (F.size("embedding") != common_length(df))).select("vec_id")
+
+
 def embedding_logistic_classifier(spark: SparkSession, data_dir: str, reg: float = 0.3, l1_ratio: float = 0.8) -> DataFrame:
-    """Multinomial logistic regression with elastic-net penalty; held-out rows: vec_id % 5 == 0."""
+    """Multinomial logistic regression with elastic-net penalty; held-out rows: vec_id % 5 == 0.
+
+    Labelled rows are learnt from and every row is scored; one without a usable vector gets nulls.
+    """
     from pyspark.ml.classification import LogisticRegression
-    v = vectors(spark, data_dir, complete=False, need_label=True)
-    v = v.withColumn("features", array_to_vector(F.transform("x", lambda e: F.coalesce(e, F.lit(0.0)))))
-    train, _ = _holdout(v)
+    v = _zero_filled(spark, data_dir)
+    train, _ = _holdout(v.where(F.col("label").isNotNull()))
     lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=l1_ratio, maxIter=100,
                             labelCol="y").fit(train.withColumn("y", F.col("label").cast("double")))
     scored = lr.transform(v)
     probs = vector_to_array("probability")
-    return scored.select("vec_id", F.col("prediction").cast("int").alias("prediction"),
+    best = scored.select("vec_id", F.col("prediction").cast("int").alias("prediction"),
                          F.element_at(probs, F.col("prediction").cast("int") + 1).alias("probability"))
+    return best.unionByName(_without_vector(spark, data_dir), allowMissingColumns=True)
 
 
 def embedding_forest_classifier(spark: SparkSession, data_dir: str, trees: int = 10, seed: int = 5) -> DataFrame:
-    """Random-forest classifier of the label; same seed, same predictions."""
+    """Random-forest classifier of the label; same seed, same predictions.
+
+    Labelled rows are learnt from and every row is scored; one without a usable vector gets null.
+    """
     from pyspark.ml.classification import RandomForestClassifier
-    v = vectors(spark, data_dir, complete=False, need_label=True)
-    v = v.withColumn("features", array_to_vector(F.transform("x", lambda e: F.coalesce(e, F.lit(0.0)))))
-    train, _ = _holdout(v)
+    v = _zero_filled(spark, data_dir)
+    train, _ = _holdout(v.where(F.col("label").isNotNull()))
     model = RandomForestClassifier(numTrees=trees, seed=seed, labelCol="y").fit(train.withColumn("y", F.col("label").cast("double")))
-    return model.transform(v).select("vec_id", F.col("prediction").cast("int").alias("prediction"))
+    scored = model.transform(v).select("vec_id", F.col("prediction").cast("int").alias("prediction"))
+    return scored.unionByName(_without_vector(spark, data_dir), allowMissingColumns=True)
 
 
 def embedding_linear_svm(spark: SparkSession, data_dir: str, reg: float = 0.1) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.operators.sampling import bucket_sample, exact_stratified_sample
@@ -30,7 +31,8 @@ def stratified_rating_sample(spark: SparkSession, data_dir: str, fractions: dict
     """Exactly ceil(f * n) rows of every rating-value stratum (null ratings form a stratum of fraction 0)."""
     fr = fractions if fractions is not None else DEFAULT_FRACTIONS
     df = ratings(spark, data_dir)
-    keyed = {float(k): v for k, v in fr.items() if k is not None}
+    # Ratings are single-precision: 3.7 is stored as 3.7000000477, and so is its key.
+    keyed = {float(np.float32(k)): v for k, v in fr.items() if k is not None}
     stratum = F.coalesce(F.col("rating").cast("double"), F.lit(-1.0))
     if None in fr:
         keyed[-1.0] = fr[None]
@@ -44,7 +46,8 @@ def bucket_ratings_table(spark: SparkSession, data_dir: str, n: int = 8, output:
     """
     output = output or work_path(spark, "ratings_bucketed")
     name = f"ratings_bucketed_{uuid.uuid4().hex[:8]}"
-    (ratings(spark, data_dir).write.mode("overwrite").option("path", output)
+    # Rows of a bucket meet in one task first, so each bucket is one file and sorted as a whole.
+    (ratings(spark, data_dir).repartition(n, "user_id").write.mode("overwrite").option("path", output)
      .bucketBy(n, "user_id").sortBy("user_id", "rated_at").saveAsTable(name))
     return spark.table(name).select(*RATING_COLUMNS)
 

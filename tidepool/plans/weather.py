@@ -61,7 +61,7 @@ def yearly_max_reading(spark: SparkSession, data_dir: str, output: str | None =
     """
     result, _ = yearly_max(weather_lines(spark, data_dir))
     output = output or work_path(spark, "yearly_max_reading")
-    write_year_value_text(result.coalesce(1), output)
+    write_year_value_text(result.repartition(1), output)  # one row per year
     return read_year_value_text(spark, output)
 
 
@@ -418,7 +418,7 @@ def decode_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "climate_lines", ["source_file", "line"])
     line = F.col("line")
     month = F.trim(F.substring(line, 10, 2))
-    is_data = W.climate_year_ok(line) & month.rlike("^[0-9]{1,2}$")
+    is_data = W.climate_year_ok(line) & month.rlike("^[0-9]{1,2}$") & month.try_cast("int").between(1, 12)
     text = F.trim(F.substring(line, 14, 5))
     counted, _ = observe_counters(lines, "climate_lines",
                                   header=~is_data,

@@ -63,7 +63,9 @@ def blocklist_word_count(spark: SparkSession, data_dir: str, blocklist: tuple[st
     """
     words = sentence_words(topic_stream(spark, data_dir, "sentences"))
     marked = words.select(F.when(~F.col("word").isin(list(blocklist)), F.col("word")).alias("word"))
-    return _counts_job(spark, marked, ["word"], "blocklist_word_count", output)
+    counts = _counts_job(spark, marked, ["word"], "blocklist_word_count", output)
+    none_dropped = spark.createDataFrame([(None, 0)], "word string, count long")
+    return counts.unionByName(none_dropped).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def seeded_running_count(spark: SparkSession, data_dir: str, initial: dict[str, int] | None = None,
@@ -113,7 +115,8 @@ w AS (SELECT unnest(string_split(msg_value, ' ')) AS word, msg_ts FROM s)"""
 RUNNING_WORD_COUNT_SQL = f"WITH {SENTENCE_WORDS_SQL} SELECT word, count(*) AS count FROM w GROUP BY word"
 
 BLOCKLIST_WORD_COUNT_SQL = f"""WITH {SENTENCE_WORDS_SQL}
-SELECT CASE WHEN word IN ('a', 'b', 'c') THEN NULL ELSE word END AS word, count(*) AS count FROM w GROUP BY 1"""
+SELECT word, CAST(sum(n) AS BIGINT) AS count
+FROM (SELECT CASE WHEN word IN ('a', 'b', 'c') THEN NULL ELSE word END AS word, 1 AS n FROM w UNION ALL SELECT NULL, 0) GROUP BY word"""
 
 SEEDED_RUNNING_COUNT_SQL = f"""WITH {SENTENCE_WORDS_SQL}, c AS (SELECT word, count(*) AS n FROM w GROUP BY word),
 seed AS (SELECT * FROM (VALUES ('hello', 1), ('world', 1)) AS t(word, s))
