@@ -1,132 +1,212 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
-Each shard keeps, for every word, its documents in order, cut into blocks of neighbouring
-documents.  The largest contribution of a word in a block bounds what a document there can score.  A query
-looks at blocks from the highest bound down and stops once no bound reaches its k-th best score.
-Scores use the statistics of the whole corpus, so the shards' results merge exactly.
+A shard indexes a run of documents where they are read: for every word, its documents in order, cut
+into blocks of neighbouring documents.  The largest contribution of a word in a block bounds what a document there
+can score, so a query skips the blocks, and the shards, whose bounds stay below its k-th best score.  Scores
+use the statistics of the whole corpus, so the shards' results merge exactly.  The index never moves: queries
+visit it in groups of bounded size, and a task carries their best scores from shard to shard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidepool.llm.corpus import map_texts, settle
-from tidepool.llm.scan import Words
+from tidepool.llm.corpus import settle
+from tidepool.llm.scan import Words, text_slices
 from tidepool.session import ship_library
 
-BLOCK, SHARD_DOCS = 64, 8192
+#: Documents of a block; a shard closes at so many documents or postings.
+BLOCK, SHARD_DOCS, SHARD_POSTINGS = 64, 16384, 3_000_000
+#: Words of all queries that visit the index together (16 bytes each in every task).
+GROUP_WORDS = 2_000_000
 K1, B = 1.2, 0.75
+#: Scores are rounded to nine digits; a bound must lie this far below a score to rule a block out.
+MARGIN = 1e-6
+
+INDEX = "n long, words long, keys binary, lengths binary, terms array<long>, found array<int>, docs binary, counts binary"
+FOUND = pa.schema([("query_id", pa.int64()), ("doc", pa.int64()), ("score", pa.float64())])
 
 
-def word_counts(values: list[bytes]) -> list:
-    """Distinct word hashes of each text (without regard to the case of A-Z), how often each occurs, and the words in all."""
+def word_counts(values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, word hash, count) of the distinct words of each text, without regard to the case of A-Z, and the texts' lengths."""
     w = Words(values, lower=True)
-    hashes, terms, counts = w.hashes().view(np.int64), [], []
-    for a, b in zip(w.per_text.tolist(), w.per_text[1:].tolist()):
-        t, c = np.unique(hashes[a:b], return_counts=True)
-        terms.append(t)
-        counts.append(c.astype(np.int32))
-    return [terms, counts, np.diff(w.per_text)]
+    text, term = w.text_of(), w.hashes().view(np.int64)
+    order = np.lexsort((term, text))
+    text, term = text[order], term[order]
+    first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (term[1:] != term[:-1])])[:len(text)])
+    return text[first], term[first], np.diff(first, append=len(text)), np.diff(w.per_text)
 
 
-class Shard:
-    """The postings of some documents, given as word hashes, counts and lengths; ``mean`` is the corpus's mean length."""
+def narrow(values: np.ndarray) -> bytes:
+    """Unsigned integers in the fewest bytes that hold the largest."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def widen(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
+
+
+def runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``start[i], start[i] + 1, ...`` (``size[i]`` numbers) for every i."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
 
-    def __init__(self, terms: list[np.ndarray], counts: list[np.ndarray], lengths: np.ndarray, mean: float):
-        doc = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        term, tf = np.concatenate(terms), np.concatenate(counts).astype(float)
+
+def index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards of the documents (key, text) of a task, one row each."""
+    held, keys, n, postings = [], [], 0, 0
+
+    def shard():
+        doc, term, count, length = (np.concatenate(c) for c in zip(*held))
         order = np.lexsort((doc, term))
-        self.doc, tf, self.n = doc[order], tf[order], len(terms)
-        self.terms, self.first = np.unique(term[order], return_index=True)
-        self.first = np.append(self.first, len(doc))
+        terms, found = np.unique(term[order], return_counts=True)
+        row = {"n": n, "words": int(length.sum()), "keys": np.concatenate(keys).tobytes(), "lengths": narrow(length), "terms": terms, "found": found.astype(np.int32),
+               "docs": narrow(doc[order]), "counts": narrow(count[order])}
+        return pa.RecordBatch.from_pylist([row], pa.schema([
+            ("n", pa.int64()), ("words", pa.int64()), ("keys", pa.binary()), ("lengths", pa.binary()), ("terms", pa.list_(pa.int64())),
+            ("found", pa.list_(pa.int32())), ("docs", pa.binary()), ("counts", pa.binary())]))
+
+    for batch in batches:
+        for first, values in text_slices(batch.column(1)):
+            doc, term, count, length = word_counts(values)
+            held.append((doc + n, term, count, length))
+            keys.append(batch.column(0).slice(first, len(values)).to_numpy(zero_copy_only=False).astype(np.int64))
+            n, postings = n + len(values), postings + len(term)
+            if n >= SHARD_DOCS or postings >= SHARD_POSTINGS:
+                yield shard()
+                held, keys, n, postings = [], [], 0, 0
+    if n:
+        yield shard()
+
+
+class Shard:
+    """A shard's postings with each one's part of a score (before the word's weight); ``mean`` is the corpus's mean length."""
+
+    def __init__(self, row: dict, mean: float):
+        self.n, self.keys, self.terms = row["n"], np.frombuffer(row["keys"], np.int64), row["terms"]
+        self.first = np.concatenate([[0], np.cumsum(row["found"], dtype=np.int64)])
+        total = int(self.first[-1])
+        self.doc, tf, lengths = widen(row["docs"], total), widen(row["counts"], total), widen(row["lengths"], self.n)
         self.part = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.doc] / max(mean, 1e-9)))
+        self.blocks = -(-self.n // BLOCK)
         of = np.repeat(np.arange(len(self.terms)), np.diff(self.first))
-        start = np.flatnonzero(np.diff(of * (self.n // BLOCK + 1) + self.doc // BLOCK, prepend=-1))
-        self.block_start, self.block = np.append(start, len(doc)), self.doc[start] // BLOCK
-        self.most = np.maximum.reduceat(self.part, start) if len(start) else self.part[:0]
+        start = np.flatnonzero(np.diff(of * self.blocks + self.doc // BLOCK, prepend=-1))
+        self.start, self.size, self.block = start, np.diff(start, append=total), self.doc[start] // BLOCK
+        self.most = np.maximum.reduceat(self.part, start) if total else self.part
         self.block_first = np.searchsorted(start, self.first)
+        self.most_of_term = np.maximum.reduceat(self.most, self.block_first[:-1]) if total else self.part
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of the documents that can be among the k best, ties with the k-th included."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+    def top(self, query: int, terms: np.ndarray, weights: np.ndarray, best: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and scores of the documents that can be among the k best, given the ``best`` scores so far."""
+        none = np.zeros(0, np.int64), np.zeros(0)
+        at = np.searchsorted(self.terms, terms)
+        at[at == len(self.terms)] = 0
         known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
         at, weights = at[known], weights[known]
+        least = best.min() if len(best) >= k else 0.0
+        if not len(at) or self.most_of_term[at] @ weights < least - MARGIN:
+            return none
         sizes = self.block_first[at + 1] - self.block_first[at]
-        entry = np.repeat(self.block_first[at] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-        weight = np.repeat(weights, sizes)
-        bound = np.bincount(self.block[entry], self.most[entry] * weight, minlength=self.n // BLOCK + 1)
-        by_block = np.argsort(self.block[entry], kind="stable")
-        entry, weight = entry[by_block], weight[by_block]
-        ends = np.cumsum(np.bincount(self.block[entry], minlength=len(bound)))
-        docs, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        order = np.argsort(-bound, kind="stable")
-        for i in range(0, len(order), 4):
-            blocks = order[i:i + 4]
-            blocks = blocks[(bound[blocks] > 0) & (bound[blocks] * (1 + 1e-9) >= least)]
-            if not len(blocks):
-                break
-            for b in blocks.tolist():
-                own = slice(ends[b - 1] if b else 0, ends[b])
-                a, n = self.block_start[entry[own]], self.block_start[entry[own] + 1] - self.block_start[entry[own]]
-                posting = np.repeat(a - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-                total = np.bincount(self.doc[posting] - b * BLOCK, self.part[posting] * np.repeat(weight[own], n))
-                hit = np.flatnonzero(total)
-                docs, scores = np.concatenate([docs, hit + b * BLOCK]), np.concatenate([scores, total[hit]])
-            if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
-                keep = scores >= least * (1 - 1e-9)
-                docs, scores = docs[keep], scores[keep]
-        return docs, scores
+        entry, weight = runs(self.block_first[at], sizes), np.repeat(weights, sizes)
+        block = self.block[entry]
+        bound = np.bincount(block, self.most[entry] * weight, minlength=self.blocks)
+        ahead = np.zeros(self.blocks, bool)
+        ahead[np.argpartition(bound, -min(4, self.blocks))[-4:]] = True
+        docs, scores = none
+        # The blocks with the highest bounds first: their scores rule out most of the others.
+        for turn in (ahead, ~ahead):
+            looked_at = (turn & (bound > 0) & (bound >= least - MARGIN))[block]
+            if not looked_at.any():
+                continue
+            e, size = entry[looked_at], self.size[entry[looked_at]]
+            posting = runs(self.start[e], size)
+            total = np.bincount(self.doc[posting], self.part[posting] * np.repeat(weight[looked_at], size))
+            hit = np.flatnonzero(total > max(least - MARGIN, 0))
+            hit = hit[self.keys[hit] != query]
+            docs, scores = np.concatenate([docs, hit]), np.concatenate([scores, total[hit]])
+            if len(scores) + len(best) >= k:
+                least = max(least, np.partition(np.concatenate([best, scores]), -k)[-k])
+        keep = scores >= least - MARGIN
+        return self.keys[docs[keep]], np.round(scores[keep], 9)
+
+
+def best_of(keys: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    first = np.lexsort((keys, -scores))[:k]
+    return keys[first], scores[first]
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The k best documents for the whole text of every query: query_id, rank, ``key``, score.
 
     A document does not find itself, that is, a row with the query's key.  Equal scores rank by
-    key.  Each different word of a query counts once.  Queries without words, or with words that no document has,
-    return nothing; rows with a null key are left out; rows that share a key are documents of their own.
+    key.  Each different word of a query counts once; rows of ``queries`` that share a key are one query.  Queries
+    without words, or with words that no document has, return nothing; rows with a null key are left out;
+    rows of ``docs`` that share a key are documents of their own.
     """
-    ship_library(docs.sparkSession)
-    schema = "_terms array<long>, _counts array<int>, _length long"
-
-    def words_of(df: DataFrame) -> DataFrame:
-        plain = df.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text")).where("_key is not null")
-        return map_texts(plain, ["_key"], "_text", schema, lambda: word_counts)
-
-    asked = settle(words_of(queries).select("_key", "_terms"))
-    indexed = settle(words_of(docs))
-    n, mean = indexed.agg(F.count(F.lit(1)), F.avg("_length")).first()
-    if not n:
-        return docs.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
-    wanted = asked.select(F.explode("_terms").alias("_term")).distinct()
-    found = indexed.select(F.explode("_terms").alias("_term")).groupBy("_term").agg(F.count(F.lit(1)).alias("_df")).join(wanted, "_term")
-    weight = F.log1p((n - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
-    weighted = asked.select("_key", F.explode("_terms").alias("_term")).join(found, "_term").groupBy("_key").agg(
-        F.sort_array(F.collect_list(F.struct("_term", weight.alias("_w")))).alias("_q"))
-    shards = -(-n // SHARD_DOCS)
-    blocks = weighted.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"), F.col("_key").alias("query_id"),
-                             F.col("_q._term").alias("_terms"), F.col("_q._w").alias("_weights"))
-    rows = indexed.withColumn("_shard", F.pmod(F.xxhash64("_key"), F.lit(shards)).cast("int"))
-
-    def run(documents: pa.Table, questions: pa.Table) -> pa.Table:
-        result = {"query_id": [], "doc": [], "score": []}
-        if documents.num_rows and questions.num_rows:
-            keys = documents["_key"].to_numpy()
-            arrays = {c: [x.values.to_numpy(zero_copy_only=False) for x in documents[c]] for c in ("_terms", "_counts")}
-            shard = Shard(arrays["_terms"], arrays["_counts"], documents["_length"].to_numpy(), mean)
-            for q, terms, weights in zip(questions["query_id"].to_pylist(), questions["_terms"], questions["_weights"]):
-                own = int((keys == q).sum())
-                at, scores = shard.top(terms.values.to_numpy(), weights.values.to_numpy(), k + own)
-                other = keys[at] != q
-                at, scores = at[other], np.round(scores[other], 9)
-                best = np.lexsort((keys[at], -scores))[:k]
-                result["query_id"] += [q] * len(best)
-                result["doc"] += keys[at[best]].tolist()
-                result["score"] += scores[best].tolist()
-        return pa.table(result, schema=pa.schema([("query_id", pa.int64()), ("doc", pa.int64()), ("score", pa.float64())]))
-
-    parts = rows.groupBy("_shard").cogroup(blocks.groupBy("_shard")).applyInArrow(run, "query_id long, doc long, score double")
+    spark = docs.sparkSession
+    ship_library(spark)
+    shards = settle(_keyed(docs, key, text).mapInArrow(index_rows, INDEX))
+    asked = _keyed(queries, key, text).mapInArrow(query_words, "query_id long, term long").distinct()
+    n, words = shards.agg(F.sum("n"), F.sum("words")).first()
+    if not words:
+        return spark.createDataFrame([], f"query_id long, rank int, {key} long, score double")
+    found = shards.select(F.inline(F.arrays_zip("terms", "found"))).groupBy(F.col("terms").alias("term")).agg(F.sum("found").alias("df"))
+    weight = F.log1p((n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weighted = settle(asked.join(found, "term").groupBy("query_id").agg(
+        F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("words")))
+    groups = -(-(weighted.agg(F.sum(F.size("words"))).first()[0] or 1) // GROUP_WORDS)
+    spread = shards.coalesce(2 * spark.sparkContext.defaultParallelism)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc"))
-    return parts.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("doc").alias(key), "score")
+    parts = []
+    for group in range(groups):
+        visitors = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(groups)) == group)
+        shared = spark.sparkContext.broadcast(_flat(visitors.toArrow()))
+        best = spread.mapInArrow(visit(shared, words / n, k), "query_id long, doc long, score double")
+        parts.append(settle(best.withColumn("rank", rank).where(F.col("rank") <= k)))
+        shared.unpersist()
+    return reduce(DataFrame.union, parts).select("query_id", "rank", F.col("doc").alias(key), "score")
+
+
+def _keyed(df: DataFrame, key: str, text: str) -> DataFrame:
+    return df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
+
+
+def query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each query."""
+    for batch in batches:
+        for first, values in text_slices(batch.column(1)):
+            query, term, _, _ = word_counts(values)
+            keys = batch.column(0).slice(first, len(values)).take(pa.array(query))
+            yield pa.RecordBatch.from_arrays([keys, pa.array(term)], names=["query_id", "term"])
+
+
+def _flat(queries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, where each query's words end, and all words with their weights."""
+    lists = queries["words"].combine_chunks()
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    words = lists.flatten()
+    return (queries["query_id"].to_numpy(), np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64),
+            words.field("term").to_numpy(), words.field("weight").to_numpy())
+
+
+def visit(shared, mean: float, k: int):
+    """Take a group of queries through the shards of a task; gives each query's k best documents there."""
+    def run(batches):
+        best = {}
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: c[i].values.to_numpy() if name in ("terms", "found") else c[i].as_py() for name, c in zip(batch.schema.names, batch.columns)}
+                shard = Shard(row, mean)
+                ids, ends, terms, weights = shared.value
+                for q, a, b in zip(ids.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
+                    keys, scores = best.get(q, (np.zeros(0, np.int64), np.zeros(0)))
+                    more, new = shard.top(q, terms[a:b], weights[a:b], scores, k)
+                    if len(more):
+                        best[q] = best_of(np.concatenate([keys, more]), np.concatenate([scores, new]), k)
+        for q, (keys, scores) in best.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), q)), pa.array(keys), pa.array(scores)], schema=FOUND)
+    return run
