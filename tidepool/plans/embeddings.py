@@ -8,7 +8,7 @@ dimension, so the work spreads over all tasks no matter how many vectors there a
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidepool.sources.tables import read_table
 
@@ -43,6 +43,24 @@ def vectors(spark: SparkSession, data_dir: str, complete: bool = True, need_labe
     return df.where(ok).select("vec_id", "label", x.alias("x")).withColumn("features", safe)
 
 
+def similar_vectors_search(spark: SparkSession, data_dir: str, key: list[float] | None = None, k: int = 2) -> DataFrame:
+    """The k vectors nearest to ``key`` by Euclidean distance, ties by smaller id.
+
+    Without ``key``, the vector with the smallest id is looked up, and finds itself first.  Every vector of the key's
+    length is compared; each task keeps its k best.
+    """
+    if key is None:
+        first = vectors(spark, data_dir).orderBy("vec_id").select("x").first()
+        key = first["x"] if first else []
+    rows = embeddings(spark, data_dir).where(
+        (F.size("embedding") == len(key)) & F.forall("embedding", lambda v: v.isNotNull()))
+    given = F.array(*(F.lit(float(v)) for v in key)).cast("array<double>")
+    squares = F.zip_with("embedding", given, lambda a, b: (a.cast("double") - b) * (a.cast("double") - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, v: total + v))
+    best = rows.select("vec_id", distance.alias("distance")).orderBy("distance", "vec_id").limit(k)
+    return best.select(F.row_number().over(Window.orderBy("distance", "vec_id")).alias("rank"), "vec_id", "distance")
+
+
 def _holdout(df: DataFrame, col: str = "vec_id"):
     held = (F.col(col) % 5) == 0
     return df.where(~held), df.where(held)

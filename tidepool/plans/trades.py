@@ -5,6 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidepool.sources.tables import read_table
+from tidepool.streaming.topics import ticker_name_snapshot, topic_messages
+
+
+def ticker_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per ticker from trades, the price feed and the company names; a feed price goes before a trade's.
+
+    Each source is reduced to a row per ticker before they meet.  Repeated trade rows count once.
+    """
+    trades = read_table(spark, data_dir, "trades").distinct().where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("size").alias("volume"),
+        F.max_by("price", F.struct("trade_ts", "price")).alias("trade_price"))
+    feed = topic_messages(spark, data_dir).where(
+        (F.col("topic") == "prices") & F.col("msg_key").isNotNull() & F.col("msg_value").rlike(r"\A[0-9]+\z")).groupBy(
+        F.col("msg_key").alias("ticker")).agg(
+        F.max_by("msg_value", F.struct("msg_ts", "msg_offset", "msg_partition")).cast("double").alias("feed_price"))
+    names = ticker_name_snapshot(spark, data_dir).select("ticker", "name")
+    source = F.when(F.col("feed_price").isNotNull(), "feed").when(F.col("trade_price").isNotNull(), "trade")
+    return trades.join(feed, "ticker", "full").join(names, "ticker", "full").select(
+        "ticker", "name", F.coalesce("trades", F.lit(0)).alias("trades"), F.coalesce("volume", F.lit(0)).alias("volume"),
+        F.coalesce("feed_price", "trade_price").alias("last_price"), source.alias("price_source"))
 
 
 def ticker_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
