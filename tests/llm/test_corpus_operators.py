@@ -186,6 +186,21 @@ def test_rules_reject_an_outlier(spark):
     assert [r["doc_id"] for r in rules.apply_rules(rows, least_rows=5).where("not kept").collect()] == [99]
 
 
+def test_rules_reject_what_fills_much_of_a_source(spark):
+    """Two fifths of one source, and of the only source of a language, are made-up noise; a script without spaces stays."""
+    rng = random.Random(3)
+
+    def prose(end="", size=5):
+        return " ".join("".join(rng.choices("abcdefgh", k=size)) + end for _ in range(80))
+
+    rows = [(i, prose("###" if i < 40 else ""), "en", "a") for i in range(100)] + [(i, prose(), "en", "b") for i in range(100, 400)]
+    rows += [(i, prose("###" if i < 420 else ""), "fr", "c") for i in range(400, 450)] + [(i, prose(size=40), "ja", "d") for i in range(450, 480)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    gone = {r["doc_id"] for r in rules.apply_rules(table, least_rows=20).where("not kept").collect()}
+    assert gone == {*range(40), *range(400, 420)}
+    assert rules.keep_passing(table, least_rows=20).count() == 420
+
+
 def test_classifier_on_held_out_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality is not null")

@@ -3,7 +3,8 @@
 Each document is measured (symbols, capitals, repeated words and lines, word length).  For every
 language and source a quantile sketch of each measure is built and the sketches are merged upwards,
 so a source with few documents is judged by its language, and that by the whole corpus.  A
-document goes if a measure lies far above the middle half of its group.
+document goes if a measure lies far above the middle half of its group.  As a group of which a quarter
+or more is poor has a poor middle half too, its limits are held near those of its language and of the corpus.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ BASE = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repea
 #: The narrowest spread that a measure's middle half counts as having.
 LEAST_SPREAD = {"symbol_share": 0.02, "capital_share": 0.03, "mark_share": 0.05, "repeat_share": 0.05,
                 "copied_line_share": 0.05, "word_length": 0.5}
+#: The wider groups that hold a measure's limits; all other measures are held by both.  Scripts without spaces have long
+#: words, so languages do not compare.  Some sources write good prose in capitals, so capitals are judged within a group.
+HELD_BY = {"word_length": ("_first",), "capital_share": ()}
 
 
 def _table(chars: bytes) -> np.ndarray:
@@ -72,11 +76,12 @@ def measured(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     return counts.withColumns(shares).drop("_lines", "_capitals", "_marks")
 
 
-def limits(rows: DataFrame, groups: tuple[str, str], spread: float, least_rows: int, accuracy: int = 2048) -> DataFrame:
+def limits(rows: DataFrame, groups: tuple[str, str], spread: float, least_rows: int, margin: float, accuracy: int = 2048) -> DataFrame:
     """Upper limit of each measure for every pair of ``groups`` (columns _g0, _g1).
 
     Sketches are built once per pair and merged for the wider groups.  A pair with fewer than
-    ``least_rows`` documents takes the limits of its first group, and that those of all rows.
+    ``least_rows`` documents takes the limits of its first group, and that those of all rows.  No limit exceeds
+    that of a wider group in ``HELD_BY`` by more than ``margin`` times the measure's least spread.
     """
     sketches = settle(rows.groupBy(*(F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)))
                       .agg(F.count(F.lit(1)).alias("_n"), *(F.kll_sketch_agg_double(m, F.lit(accuracy)).alias(m) for m in MEASURES)))
@@ -93,7 +98,15 @@ def limits(rows: DataFrame, groups: tuple[str, str], spread: float, least_rows:
     first = wide("_g0").select(F.col("_g0").alias("_h0"), F.col("_n").alias("_m"), F.col("_limits").alias("_first"))
     every = wide().select(F.col("_limits").alias("_all"))
     joined = pair.join(first, F.col("_g0").eqNullSafe(F.col("_h0"))).join(F.broadcast(every))  # ``every`` is one row
-    chosen = F.when(F.col("_n") >= least_rows, F.col("_limits")).when(F.col("_m") >= least_rows, F.col("_first")).otherwise(F.col("_all"))
+
+    def held(own: str, *wider: str) -> Column:
+        def least(m: str) -> Column:
+            above = [F.col(f"{w}.{m}") + margin * LEAST_SPREAD[m] for w in wider if w in HELD_BY.get(m, wider)]
+            return F.least(f"{own}.{m}", *above) if above else F.col(f"{own}.{m}")
+        return F.struct(*(least(m).alias(m) for m in MEASURES))
+
+    chosen = F.when(F.col("_n") >= least_rows, held("_limits", "_first", "_all")).when(
+        F.col("_m") >= least_rows, held("_first", "_all")).otherwise(F.col("_all"))
     return joined.select("_g0", "_g1", chosen.alias("_limits"))
 
 
@@ -107,7 +120,7 @@ def verdict(least_words: int) -> tuple[Column, Column]:
 
 
 def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, str] = ("lang", "source"),
-                spread: float = 8.0, least_rows: int = 200, least_words: int = 50) -> DataFrame:
+                spread: float = 8.0, least_rows: int = 200, least_words: int = 50, margin: float = 4.0) -> DataFrame:
     """Every document's counts and whether it is kept.
 
     Returns ``key``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
@@ -118,7 +131,7 @@ def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", groups
     """
     source = docs.select(F.col(key).alias("_key"), *(F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)), F.col(text).alias("_text"))
     rows = settle(measured(source, ["_key", "_k0", "_k1"], "_text"))
-    found = limits(rows, ("_k0", "_k1"), spread, least_rows)
+    found = limits(rows, ("_k0", "_k1"), spread, least_rows, margin)
     joined = rows.join(found, F.col("_k0").eqNullSafe(F.col("_g0")) & F.col("_k1").eqNullSafe(F.col("_g1")), "left")
     failed, within = verdict(least_words)
     return joined.select(F.col("_key").alias(key), *(c.split()[0] for c in BASE.split(", ")), failed.alias("base_failed"),
@@ -131,10 +144,10 @@ def numbered(docs: DataFrame, *columns: str) -> tuple[DataFrame, list[str]]:
 
 
 def keep_passing(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"), spread: float = 8.0,
-                 least_rows: int = 200, least_words: int = 50) -> DataFrame:
+                 least_rows: int = 200, least_words: int = 50, margin: float = 4.0) -> DataFrame:
     """The rows of ``docs`` that ``apply_rules`` keeps, with their columns unchanged."""
     plain, (text, *keys) = numbered(docs, text, *groups)
-    found = limits(settle(measured(plain, keys, text)), tuple(keys), spread, least_rows)
+    found = limits(settle(measured(plain, keys, text)), tuple(keys), spread, least_rows, margin)
     failed, within = verdict(least_words)
     # A row of limits per group takes about 200 bytes.
     found = F.broadcast(found) if found.limit(20_001).count() <= 20_000 else found
