@@ -257,6 +257,17 @@ def test_main_text(spark):
     assert got[3]["n_chars"] == len(got[3]["text"])
 
 
+def test_template_lines_inside_a_marked_article(spark):
+    """Lines of the template go from marked articles as well; an article that two pages carry stays whole on both."""
+    page = "<main><div>Call us today</div><h1>Report {0}</h1><p>What happened in place {0} is told here.</p><div>All rights kept</div></main>"
+    rows = [(i, f"http://a.org/{i}", page.format("one" if i == 1 else "two")) for i in (1, 2)]
+    rows += [(i, f"http://b.org/{i}", page.format("three")) for i in (3, 4)]
+    got = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[1] == "Report one\n\nWhat happened in place one is told here."
+    assert got[2] == "Report two\n\nWhat happened in place two is told here."
+    assert got[3] == got[4] == "Call us today\n\nReport three\n\nWhat happened in place three is told here.\n\nAll rights kept"
+
+
 def test_search_equals_full_scoring(docs, texts, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 50)
     monkeypatch.setattr(search, "BLOCK", 8)

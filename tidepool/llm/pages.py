@@ -1,9 +1,10 @@
 """Main text of web pages by comparing each page with its neighbour on the same site.
 
 Pages of a host are ordered by URL path and paired.  The longest common subsequence of two pages'
-text lines is what their template wrote, and those lines are deleted.  Elements marked as the
-article are spared, as two pages may carry the same article; menus, forms and other parts that
-are never article text go by their markup even where no neighbour has them.
+text lines is what their template wrote, and those lines are deleted, inside elements marked as the
+article too.  Two pages may carry the same article, so one that shares over half of its text is kept
+whole.  Menus, forms and other parts that are never article text go by their markup even where no
+neighbour has them.
 """
 
 from __future__ import annotations
@@ -122,36 +123,42 @@ def common(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
 
 def _line_hashes(values: list[bytes]) -> list:
     from xxhash import xxh3_64_intdigest
-    hashes = [[xxh3_64_intdigest(x.text) - (1 << 63) if x.kind < 1 else None for x in lines(v.decode())] for v in values]
-    return [hashes]
+    found = [lines(v.decode()) for v in values]
+    return [[[xxh3_64_intdigest(x.text) - (1 << 63) for x in page] for page in found],
+            [[len(x.text) if x.kind == 1 else 0 for x in page] for page in found]]
+
+
+def template_lines(places: list[int], sizes: list[int]) -> list[int]:
+    """Those of the shared ``places`` that the template wrote; ``sizes`` has the length of each line of the marked article, else 0."""
+    copied = 2 * sum(sizes[i] for i in places) > sum(sizes)
+    return [i for i in places if not (copied and sizes[i])]
 
 
 def shared_lines(pages: DataFrame) -> DataFrame:
-    """Numbers of the lines that each page (_row, _url, _html) shares with its neighbour, as (_row, _shared).
+    """Numbers of the template lines that each page (_row, _url, _html) shares with its neighbour, as (_row, _shared).
 
-    Lines of marked articles take no part.  A host's pages are paired in the order of their
+    A host's pages are paired in the order of their
     paths; the last of an odd number joins the pair before it, and a host's only page shares nothing.
     """
     path = F.regexp_replace("_url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://|[?#][\s\S]*$", "")
     host = F.lower(F.regexp_extract(path, r"^[^/]*", 0))
     hashed = map_texts(pages.select("_row", host.alias("_host"), F.regexp_replace(path, "/$", "").alias("_path"), "_html"),
-                       ["_row", "_host", "_path"], "_html", "_lines array<long>", lambda: _line_hashes)
+                       ["_row", "_host", "_path"], "_html", "_lines array<long>, _sizes array<int>", lambda: _line_hashes)
     placed = with_global_position(hashed, [F.col("_host"), F.col("_path"), F.col("_row")], "_at")
     hosts = placed.groupBy("_host").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     pair = F.least(F.floor((F.col("_at") - F.col("_first")) / 2), F.greatest(F.floor(F.col("_n") / 2) - 1, F.lit(0)))
     # Two or three pages to a group.  One key in place of two deals a large host's pairs out again after the join.
     groups = placed.join(hosts, "_host").groupBy(F.struct("_host", pair).alias("_pair")).agg(
-        F.array_sort(F.collect_list(F.struct("_at", "_row", "_lines"))).alias("_pages")).select("_pages")
+        F.array_sort(F.collect_list(F.struct("_at", "_row", "_lines", "_sizes"))).alias("_pages")).select("_pages")
 
     def run(batches):
         for batch in batches:
             rows, shared = [], []
             for group in batch.column(0).to_pylist():
-                own = [[(i, x) for i, x in enumerate(p["_lines"]) if x is not None] for p in group]
                 marks: list[set[int]] = [set() for _ in group]
                 for k in range(1, len(group)):
-                    for page, places in zip((k - 1, k), common([x for _, x in own[k - 1]], [x for _, x in own[k]])):
-                        marks[page].update(own[page][i][0] for i in places)
+                    for page, places in zip((k - 1, k), common(group[k - 1]["_lines"], group[k]["_lines"])):
+                        marks[page].update(template_lines(places, group[page]["_sizes"]))
                 rows += [p["_row"] for p in group]
                 shared += [sorted(m) for m in marks]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(shared, pa.list_(pa.int32()))], names=["_row", "_shared"])
@@ -162,9 +169,9 @@ def shared_lines(pages: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """The article of every whole page: ``key``, ``url``, text, n_chars (its code points) and n_shared_lines.
 
-    Blocks are joined in page order by two line feeds.  If a page marks its article, its blocks are the
-    text; else all blocks that are neither shared with the neighbouring page nor in a menu, form,
-    advert, comment or the like.  A null or empty page, and one without such blocks, has the empty text.
+    Blocks are joined in page order by two line feeds.  The text has the blocks of the article that a page
+    marks, or else all blocks, without those of the template, shared with the neighbouring page, and
+    those in a menu, form, advert, comment or the like.  A null or empty page, and one without such blocks, has the empty text.
     Pages without a URL form one host.  Repeated rows get equal results, and unclosed elements end with the
     element around them.
     """
@@ -180,8 +187,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 texts, counts = [], []
                 for raw, gone in zip(part.column(2), part.column(3)):
                     found, gone = lines(raw.as_py() or ""), set(gone.as_py() or ())
-                    article = [x.text for x in found if x.kind == 1]
-                    texts.append("\n\n".join(article or [x.text for i, x in enumerate(found) if x.kind == 0 and i not in gone]))
+                    wanted = int(any(x.kind == 1 for x in found))
+                    texts.append("\n\n".join(x.text for i, x in enumerate(found) if x.kind == wanted and i not in gone))
                     counts.append(len(gone))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
                                                  names=["_key", "_url", "text", "n_shared_lines"])
