@@ -268,6 +268,20 @@ def test_template_lines_inside_a_marked_article(spark):
     assert got[3] == got[4] == "Call us today\n\nReport three\n\nWhat happened in place three is told here.\n\nAll rights kept"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{}</body>", "<html id='search'><body><form>{}</form></body></html>", "<div class='share'><div class='menu'>{}</div></div>",
+    "<main class='has-sidebar'>{}</main>"])
+def test_marks_around_an_article(page):
+    inside = "<nav>Home</nav><article><p>Body text</p><div class='share'>Send on</div></article><aside><article>Teaser</article></aside>"
+    comments = "<div class='comments'><article class='comment'>Nice!</article></div>"
+    assert [x.text for x in pages.lines(page.format(inside + comments)) if x.kind == 1] == ["Body text"]
+
+
+def test_form_around_a_page_without_an_article():
+    page = "<form><nav>Home</nav><div>Body text</div><form>Send</form></form>"
+    assert [x.text for x in pages.lines(page) if x.kind == 0] == ["Body text"]
+
+
 def test_search_equals_full_scoring(docs, texts, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 50)
     monkeypatch.setattr(search, "BLOCK", 8)

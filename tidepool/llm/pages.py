@@ -26,7 +26,8 @@ RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i img ins del kbd label mark q s samp small span strike strong sub sup "
              "time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
+FURNITURE = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu"}
+#: Names in classes, ids and roles.  They and forms count only where no article lies inside, as they are put around whole pages too.
 MARKED_FURNITURE = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent notice popup "
                        "modal newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer contentinfo "
                        "complementary comment comments reply replies disqus related share sharing social login search".split())
@@ -39,17 +40,42 @@ class Line(NamedTuple):
     kind: int
 
 
+class Part:
+    """A block element; its kind is known once the page is read, as an article inside (``holds``) overrules its marks."""
+
+    __slots__ = ("around", "never", "marked", "header", "article", "holds", "kind")
+
+    def __init__(self, around: Part | None, never: bool = False, marked: bool = False, header: bool = False, article: bool = False):
+        self.around, self.never, self.marked, self.header, self.article = around, never, marked, header, article
+        self.holds, self.kind = False, 0
+
+    def hold(self) -> None:
+        """Note an article inside this element and those around it, but not beyond a part that is never article text."""
+        part: Part | None = self
+        while part and not part.holds and not part.never:
+            part.holds, part = True, part.around
+
+    def settle(self) -> None:
+        """Set the kind; the element around has its own already."""
+        outer = self.around.kind if self.around else 0
+        if self.never or not self.holds and (self.marked or outer < 1 and self.header):
+            self.kind = -1
+        else:
+            self.kind = 1 if outer == 0 and self.article else outer
+
+
 def lines(page: str) -> list[Line]:
     """Blocks of visible text in page order, references decoded and white space folded."""
-    found: list[Line] = []
-    stack: list[tuple[str, int]] = []
+    found: list[tuple[str, Part]] = []
+    stack: list[tuple[str, Part]] = []
     parts: list[str] = []
-    at, kind = 0, 0
+    at, root = 0, Part(None)
+    part, opened = root, []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Line(text, kind))
+            found.append((text, part))
         parts.clear()
 
     while m := TAG.search(page, at):
@@ -68,7 +94,7 @@ def lines(page: str) -> list[Line]:
                 while stack.pop()[0] != name:
                     pass
                 if name not in INLINE:
-                    kind = stack[-1][1] if stack else 0
+                    part = stack[-1][1] if stack else root
             continue
         if name in RAW:
             close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
@@ -78,21 +104,27 @@ def lines(page: str) -> list[Line]:
             end_block()
             while stack and stack[-1][0] in ("p", *INLINE):  # a new block ends an open paragraph
                 stack.pop()
-            kind = stack[-1][1] if stack else 0
+            part = stack[-1][1] if stack else root
         if name in VOID:
             continue
         marks = set(re.split(r"[^a-z]+", " ".join(NAMES.findall(m[3])).lower())) if m[3] else set()
-        own = kind
-        if name in FURNITURE or marks & MARKED_FURNITURE or kind < 1 and (name == "header" or "header" in marks):
-            own = -1
-        elif kind == 0 and (name in ("article", "main") or "main" in marks):
-            own = 1
         if name not in INLINE:
-            kind = own
-        stack.append((name, kind))
+            article, header = name in ("article", "main") or "main" in marks, name == "header" or "header" in marks
+            marked = name not in ("html", "body", "main") and (name == "form" or not marks.isdisjoint(MARKED_FURNITURE))
+            if name in ("article", "main") and not marked:
+                part.hold()
+            elif name in ("nav", "footer") or "main" in marks and not marked:
+                for n, p in stack:
+                    p.holds |= n == "form"  # one around the whole page
+            if name in FURNITURE or marked or header or article:
+                part = Part(part, name in FURNITURE, marked, header, article)
+                opened.append(part)
+        stack.append((name, part))
     parts.append(page[at:])
     end_block()
-    return found
+    for p in opened:
+        p.settle()
+    return [Line(text, p.kind) for text, p in found]
 
 
 def common(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
