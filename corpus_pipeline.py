@@ -26,8 +26,8 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.keep_first(docs)
+    """Keep one document of each group linked by a similarity of 0.8; about 1 in 100,000 pairs at 0.8 share no table."""
+    return near_duplicates.keep_first(docs, percent=80, half_keys=12)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
