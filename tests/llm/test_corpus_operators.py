@@ -245,6 +245,22 @@ def test_disclosing_word(spark):
     assert clean[10] == copies[0][1].replace("bob@example.org", "<EMAIL>")
 
 
+def test_signature_under_different_documents(spark):
+    """A made-up signature that never varies discloses its name; the same lines in copies of one document do not."""
+    rng = random.Random(4)
+
+    def prose():
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+
+    firm = "Vexmar Works of Upper Tindleham Harbourfield and Lower Marrowdown Crossing Road"
+    signed = [(i, f"{prose()}\n{firm}\nOrla Quibbleton\norla.quibbleton@example.org") for i in range(12)]
+    copied = prose().split(" ")
+    copies = [(20 + i, " ".join([*copied[:i], "edited", *copied[i + 1:]]) + "\nTavish Brindlecomb\ntavish@example.org") for i in range(12)]
+    clean = {r["doc_id"]: r["text"] for r in private.redact(spark.createDataFrame(signed + copies, "doc_id long, text string")).collect()}
+    assert all(clean[i].endswith("\n<TERM> <TERM>\n<EMAIL>") for i in range(12))
+    assert all(clean[20 + i].endswith("\nTavish Brindlecomb\n<EMAIL>") for i in range(12))
+
+
 def test_main_text(spark):
     shell = "<html><head><title>t</title></head><body><nav><a>Home</a></nav>{}<form>Send</form><footer>&copy; x</footer></body></html>"
     plain = "<div>Site motto</div><div>Own text {0}<br>goes  on &amp; ends</div><p>More {0}</p><div>Call us today</div>"

@@ -80,31 +80,53 @@ def base_spans(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
+def _replaced(text: Column, spans: Column, label, margin: int = 0) -> Column:
+    """``text`` with ``label(kind)`` in place of each span and ``margin`` characters on its sides; those that overlap become one."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        F.greatest(s["start"] - margin, F.lit(0)).alias("start"), (s["end"] + margin).alias("end"), s["kind"].alias("kind"))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def step(state, s):
+        added = F.concat(state["text"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), label(s["kind"]))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], added).otherwise(state["text"]).alias("text"))
+
+    return F.aggregate(ordered, start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def _least_pair(text: Column) -> Column:
+    """The least hash of two adjoining words: equal for copies, edited ones mostly included, and seldom for other texts."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
+    pairs = F.filter(F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.size(words)).alias("b")), lambda p: p["b"].isNotNull())
+    return F.array_min(F.transform(pairs, lambda p: F.xxhash64(p["a"], p["b"])))
+
+
 def disclosing_words(found: DataFrame, text: str, threshold: float, least_contexts: float) -> DataFrame:
     """Words (column ``word``) that tell at least the share ``threshold`` of some entity's information.
 
     ``found`` has the texts and their base spans in _spans.  A word counts if it stands beside an entity at least
-    three times.  The entity's surroundings must differ: (sum of word counts)**2 / (sum of squared counts) is the
-    number of words that they effectively hold, and has to exceed ``least_contexts`` times the words of
-    one.  Copies of a passage hold the words of one, however many they are and whichever words are edited.
+    three times, in different documents: (sum of counts)**2 / (sum of squared counts) over the documents, copies
+    taken as one, has to exceed ``least_contexts``.  Documents are told apart by their text outside the
+    surroundings of entities, so a signature counts under each text, and by the whole text if no other is
+    left.  Words inside base spans are not counted.
     """
-    beside = found.select(F.explode("_spans").alias("s")).select(
-        F.sha2(F.concat("s.kind", F.lit(":"), F.lower("s.value")), 256).alias("entity"),
-        F.array_distinct(F.regexp_extract_all(F.lower(F.concat(
-            F.regexp_replace("s.before", rf"^\p{{L}}+(?=[\s\S]{{{CONTEXT // 2}}})", ""), F.lit(" "),
-            F.regexp_replace("s.after", rf"(?<=[\s\S]{{{CONTEXT // 2}}})\p{{L}}+$", ""))), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("words"))
-    together = settle(beside.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("_both")))
+    texts = found.where(F.size("_spans") > 0).select("_spans", F.coalesce(
+        _least_pair(_replaced(F.col(text), F.col("_spans"), lambda kind: F.lit(" . "), CONTEXT)), _least_pair(F.col(text)), F.lit(0)).alias("_document"))
+    around = F.concat(F.regexp_replace("s.before", rf"^\p{{L}}+(?=[\s\S]{{{CONTEXT // 2}}})", ""), F.lit(" "),
+                      F.regexp_replace("s.after", rf"(?<=[\s\S]{{{CONTEXT // 2}}})\p{{L}}+$", ""))
+    beside = texts.select("_document", F.explode("_spans").alias("s")).select(
+        "_document", F.sha2(F.concat("s.kind", F.lit(":"), F.lower("s.value")), 256).alias("entity"),
+        F.array_distinct(F.regexp_extract_all(F.lower(F.regexp_replace(around, PATTERNS["email"], " ")), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("words"))
     entities = beside.groupBy("entity").agg(F.count(F.lit(1)).alias("_entity"))
-    varied = together.groupBy("entity").agg(F.sum("_both").alias("_n"), F.sum(F.col("_both") * F.col("_both")).alias("_nn"))
-    varied = varied.join(entities, "entity").where(F.col("_n") * F.col("_entity") > least_contexts * F.col("_nn"))
-    together = settle(together.where("_both >= 3").join(varied.select("entity", "_entity"), "entity"))
-    words = together.select("word").distinct()
+    together = beside.select("entity", "_document", F.explode("words").alias("word")).groupBy("entity", "word", "_document").agg(F.count(F.lit(1)).alias("_n"))
+    together = together.groupBy("entity", "word").agg(F.sum("_n").alias("_both"), F.sum(F.col("_n") * F.col("_n")).alias("_nn"))
+    together = settle(together.where((F.col("_both") >= 3) & (F.col("_both") * F.col("_both") > least_contexts * F.col("_nn"))).join(entities, "entity"))
     if together.isEmpty():
-        return words
-    in_text = found.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+        return together.select("word")
+    bare = F.when(F.size("_spans") > 0, _replaced(F.col(text), F.col("_spans"), lambda kind: F.lit(" "))).otherwise(F.col(text))
+    in_text = found.select(F.explode(F.regexp_extract_all(F.lower(bare), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
     total = found.agg(F.sum(F.size(F.split(text, r"\s+")))).first()[0]
-    counts = _with_words(in_text, words).groupBy("word").agg(F.count(F.lit(1)).alias("_word"))
-    joined = together.join(counts, "word")
+    # Counted before the join, as common words beside an entity would pass it at each of their places.
+    joined = together.join(in_text.groupBy("word").agg(F.count(F.lit(1)).alias("_word")), "word")
     information = F.log2(F.lit(float(total)) / F.col("_entity"))
     mutual = F.log2(F.col("_both") * F.lit(float(total)) / (F.col("_word") * F.col("_entity")))
     return settle(joined.where(mutual >= threshold * information).select("word").distinct())
@@ -162,13 +184,5 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text", **options)
     Texts without spans, null and empty ones included, stay as they are.
     """
     found = find_private(docs, key, text, **options)
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(state, s):
-        label = F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        added = F.concat(state["text"], F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"]), label)
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], added).otherwise(state["text"]).alias("text"))
-
-    replaced = F.aggregate(ordered, start, step, lambda s: F.concat(s["text"], F.substring(F.col(text), s["at"] + 1, F.length(F.col(text)))))
+    replaced = _replaced(F.col(text), F.col("_spans"), lambda kind: F.concat(F.lit("<"), F.upper(kind), F.lit(">")))
     return found.withColumn(text, F.when(F.size("_spans") > 0, replaced).otherwise(F.col(text))).drop("_spans")
