@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.llm.scan import text_slices
 from tidepool.session import checkpoint_root, ensure_utc, ship_library
@@ -54,6 +54,22 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: A key is sent to all tasks if it holds more than one of so many rows, so at most this many keys are.
+HOT_KEYS = 50_000
+
+
+def join_by_count(rows: DataFrame, counts: DataFrame, on: str | list[str], count: str) -> DataFrame:
+    """Inner join of ``rows`` to a stored table with one row for each ``on``, however unevenly the keys are spread.
+
+    ``count`` bounds (up to a factor that all keys share) how many rows have that key.  The keys with the largest
+    shares are broadcast: as the shares add up to one, there are at most HOT_KEYS.  Rows of all other keys are
+    exchanged, none of which holds more than a small part of them.
+    """
+    total = counts.agg(F.sum(F.col(count).cast("double"))).first()[0] or 0.0
+    hot = F.col(count) * F.lit(float(HOT_KEYS)) >= total
+    return rows.join(F.broadcast(counts.where(hot)), on).unionByName(rows.join(counts.where(~hot), on))
+
+
 def tokenizer_text(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidepool.llm import near_duplicates, packing, pages, pieces, private, quality, rules, search, token_files, tokens
+from tidepool.llm import common_lines, near_duplicates, packing, pages, phrases, pieces, private, quality, resampling, rules, search, token_files, tokens
 from tidepool.llm.corpus import read, tokenizer_text
 from tidepool.session import work_path
 
@@ -74,3 +74,19 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all documents for every document whose id is divisible by 50."""
     docs = read(spark, data_dir, "documents", "doc_id", "text")
     return search.search(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document without the lines that ten or more documents have."""
+    kept = common_lines.drop_common_lines(read(spark, data_dir, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth of the documents drawn by it."""
+    return resampling.resample(read(spark, data_dir, "documents", "doc_id", "text"), read(spark, data_dir, "benchmark", "text"))
+
+
+def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set phrases of each language's documents."""
+    return phrases.collocations(read(spark, data_dir, "documents", "text", "lang"))

@@ -17,8 +17,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+BLANKS = b" \t\n\x0b\f\r"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,6 +47,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def among(members: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it is one of ``members``."""
+    table = np.zeros(256, bool)
+    table[list(members)] = True
+    return table
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of consecutive rows as (first row, UTF-8 values); null counts as the empty text."""
     values, first, size = [], 0, 0
@@ -64,19 +70,19 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
 
 
 class Words:
-    """The words of some texts, with the text each belongs to.
+    """The words of some texts, with the text each belongs to; ``separators``, a line feed among them, stand between words.
 
     ``data``  the texts' bytes, each text followed by a line feed
     ``bounds``  where each text starts in ``data``, and the end of the last
     ``start``, ``end``  byte range of each word, ``per_text``  words before each text
     """
 
-    def __init__(self, values: list[bytes], lower: bool = False):
+    def __init__(self, values: list[bytes], lower: bool = False, separators: bytes = BLANKS):
         self.data = np.frombuffer(b"\n".join(values) + b"\n", np.uint8)
         if lower:
             self.data = _LOWER_BYTES[self.data]
         self.bounds = np.concatenate([[0], np.cumsum([len(v) + 1 for v in values])])
-        inside = ~_SPACE[self.data]
+        inside = ~among(separators)[self.data]
         self.inside = inside
         edge = np.flatnonzero(np.diff(np.concatenate([[False], inside]).astype(np.int8)))
         self.start, self.end = edge[0::2], edge[1::2]
