@@ -42,12 +42,12 @@ def drop_common_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     .where(F.col("_documents") >= least_documents))
 
     # Which lines go depends on the text alone, so the key and a digest of the text tell rows apart well enough.
-    digest = F.sha2("_text", 256).alias("_digest")
-    places = rows.select("_key", digest, F.posexplode(line_keys(F.col("_text"))).alias("_at", "line")).where(long_enough)
+    rows = rows.select("_key", "_text", F.sha2("_text", 256).alias("_digest"))
+    places = rows.select("_key", "_digest", F.posexplode(line_keys(F.col("_text"))).alias("_at", "line")).where(long_enough)
     dropped = (join_by_count(places.select("_key", "_digest", "_at", _hash("line")), common, "_line", "_documents")
                .groupBy(F.col("_key").alias("_k"), F.col("_digest").alias("_d")).agg(F.collect_set("_at").alias("_dropped")))
 
-    lines = rows.select("_key", digest, F.split("_text", "\n").alias("_lines"))
+    lines = rows.select("_key", "_digest", F.split("_text", "\n").alias("_lines"))
     joined = lines.join(dropped, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_digest") == F.col("_d")), "left")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped"), lambda at: F.get("_lines", at))
     return joined.select(
