@@ -13,7 +13,6 @@ import numpy as np
 import pytest
 
 from tidepool.llm import common_lines, phrases, resampling
-from tidepool.llm.corpus import join_by_count
 
 BLANKS = " \t\n\x0b\f\r"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -64,14 +63,6 @@ def test_common_lines_use_no_python_on_executors(docs):
     assert not re.search("Python|Pandas|InArrow", plan)
 
 
-def test_join_by_count_covers_rare_and_frequent_keys(spark, monkeypatch):
-    monkeypatch.setattr("tidepool.llm.corpus.HOT_KEYS", 4)
-    values = [1] * 50 + [2] * 20 + [3, 4, 5, None]
-    table = spark.createDataFrame([(k, values.count(k)) for k in (1, 2, 3, 4, 9)], "k int, n long")
-    got = join_by_count(spark.createDataFrame([(v,) for v in values], "k int"), table, "k", "n")
-    assert collections.Counter(r["k"] for r in got.collect()) == {1: 50, 2: 20, 3: 1, 4: 1}
-
-
 def runs(text, buckets):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
     return len(words), [zlib.crc32(" ".join(words[i:i + n]).encode()) % buckets for n in (1, 2, 3) for i in range(len(words) - n + 1)]

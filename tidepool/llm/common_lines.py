@@ -10,7 +10,8 @@ import string
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidepool.llm.corpus import join_by_count, settle
+from tidepool.llm.corpus import settle
+from tidepool.operators.joins import join_by_count
 
 BLANKS = " \t\n\x0b\f\r"
 

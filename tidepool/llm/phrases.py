@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidepool.llm.corpus import join_by_count, settle
+from tidepool.llm.corpus import settle
 from tidepool.llm.scan import Words, among, combine, text_slices
+from tidepool.operators.joins import join_by_count
 from tidepool.operators.ranking import top_n_per_group
 from tidepool.session import ship_library
 
