@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.ml import feature as M
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType
 
 
@@ -149,11 +149,24 @@ def pca(df: DataFrame, col: str, k: int, out: str = "pca") -> DataFrame:
     return _scale(df, col, M.PCA(k=k, inputCol="_v", outputCol="_o"), out)
 
 
-def chi_square_select(df: DataFrame, features: str, label: str, k: int, out: str = "selected") -> DataFrame:
-    v = _vec(df, features)
-    m = M.UnivariateFeatureSelector(featuresCol="_v", outputCol="_o", labelCol=label, selectionMode="numTopFeatures") \
-        .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(k).fit(v)
-    return _back(m.transform(v).drop("_v"), "_o", out)
+def chi_square_terms(df: DataFrame, terms: str, target: Column, k: int) -> DataFrame:
+    """The ``k`` terms whose presence in a row depends most on whether ``target`` is true.
+
+    ``terms`` is an array column.  Each term has a 2 x 2 table of rows by presence and target; the statistic is Pearson's
+    chi-square without correction, to 6 decimals.  Returns rank, term, rows_with, true_with and statistic, ties by term.  Terms
+    that every row has, or a target that never changes, tell nothing and give no row.  All tables are computed
+    by one aggregate, however many different terms there are.
+    """
+    rows = df.select(F.coalesce(target, F.lit(False)).alias("_true"), F.array_distinct(terms).alias("_terms"))
+    n, true = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("_true").cast("long")), F.lit(0))).first()
+    per_term = rows.select("_true", F.explode("_terms").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("rows_with"), F.sum(F.col("_true").cast("long")).alias("true_with"))
+    has, both = F.col("rows_with").cast("double"), F.col("true_with").cast("double")
+    difference = both * (n - true - (has - both)) - (has - both) * (true - both)
+    statistic = F.round(n * difference * difference / (has * (n - has) * float(true) * (n - true)), 6)
+    telling = per_term.where((F.col("rows_with") < n) & F.lit(0 < true < n)).withColumn("statistic", statistic)
+    best = telling.orderBy(F.col("statistic").desc(), "term").limit(k)
+    return best.select(F.row_number().over(Window.orderBy(F.col("statistic").desc(), "term")).alias("rank"), "term", "rows_with", "true_with", "statistic")
 
 
 def formula_features(df: DataFrame, formula: str, features: str = "features", label: str = "label") -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidepool.functions.special import chi2_sf
+from tidepool.operators.ranking import with_running_totals
 
 
 def chi_square_fit(df: DataFrame, col: str, expected: dict | None = None) -> tuple[float, int, float]:
@@ -21,40 +22,69 @@ def chi_square_fit(df: DataFrame, col: str, expected: dict | None = None) -> tup
     return stat, dof, chi2_sf(stat, dof)
 
 
-def binary_metrics(df: DataFrame, score: str = "score", label: str = "label", beta: float = 1.0) -> DataFrame:
-    """Precision, recall and F-beta at every distinct score threshold, from cumulative counts.
+def threshold_counts(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """One row for each distinct score taken as ``threshold``, with these counts.
+
+    ``n`` and ``positive``: rows with this very score, and those labelled 1 among them; ``predicted`` and ``hits``: the same
+    for all rows that score at least as high; ``rows`` and ``positives``: the same for the whole table.  Rows without a
+    score or label are left out.  Only distinct scores are sorted, over all tasks.
+    """
+    known = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    per_score = known.groupBy(F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col(label) > 0.5).cast("long")).alias("positive"))
+    counts = with_running_totals(per_score, [F.col("threshold").desc()], {"predicted": "n", "hits": "positive"})
+    rows, positives = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("positive"), F.lit(0))).first()
+    return counts.withColumn("rows", F.lit(rows)).withColumn("positives", F.lit(positives))
+
+
+def _share(part: Column, whole: Column) -> Column:
+    return F.when(whole != 0, part / whole).otherwise(0.0)
+
+
+def precision_recall(counts: DataFrame, betas: tuple[float, ...] = (1.0,)) -> DataFrame:
+    """``threshold_counts`` with precision, recall, false_positive_rate and an F-score ``f<beta>`` for each of ``betas``; a share of nothing is 0."""
+    rated = counts.select(
+        "*", _share(F.col("hits"), F.col("predicted")).alias("precision"), _share(F.col("hits"), F.col("positives")).alias("recall"),
+        _share(F.col("predicted") - F.col("hits"), F.col("rows") - F.col("positives")).alias("false_positive_rate"))
+    p, r = F.col("precision"), F.col("recall")
+    return rated.select("*", *(_share((1 + b * b) * p * r, b * b * p + r).alias(f"f{b:g}") for b in betas))
+
+
+def curve_areas(counts: DataFrame) -> tuple[float | None, float | None]:
+    """Areas under the ROC and the precision-recall curve through the points of ``threshold_counts``.
 
-    Counts per distinct score are aggregated first (a small table), then cumulated.
+    Neighbouring points are joined by straight lines; the second curve starts at recall 0 with its first precision.  None
+    where a curve isn't defined, as one class is missing.
     """
-    per = df.groupBy(F.col(score).alias("threshold")).agg(
-        F.sum(F.when(F.col(label) > 0.5, 1).otherwise(0)).alias("pos"), F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
-    c = per.select("threshold", F.sum("pos").over(w).alias("tp"), F.sum("n").over(w).alias("predicted"),
-                   F.sum("pos").over(total).alias("positives"))
-    precision = F.col("tp") / F.col("predicted")
-    recall = F.when(F.col("positives") > 0, F.col("tp") / F.col("positives"))
-    b2 = beta * beta
-    f = F.when((precision + recall) > 0, (1 + b2) * precision * recall / (b2 * precision + recall)).otherwise(0.0)
-    return c.select("threshold", precision.alias("precision"), recall.alias("recall"), f.alias("f_measure"))
-
-
-def area_under_roc(df: DataFrame, score: str = "score", label: str = "label") -> float:
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    d = df.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", metricName="areaUnderROC").evaluate(d)
-
-
-def area_under_pr(df: DataFrame, score: str = "score", label: str = "label") -> float:
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    d = df.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", metricName="areaUnderPR").evaluate(d)
-
-
-def best_threshold(df: DataFrame, score: str = "score", label: str = "label") -> float:
-    """The threshold with the highest F1 (ties: the larger threshold)."""
-    m = binary_metrics(df, score, label)
-    return m.orderBy(F.col("f_measure").desc(), F.col("threshold").desc()).first()["threshold"]
+    hits, predicted = F.col("hits").cast("double"), F.col("predicted").cast("double")
+    hits_before, predicted_before = hits - F.col("positive"), predicted - F.col("n")
+    negative = F.col("n") - F.col("positive")
+    precision = hits / predicted
+    precision_before = F.when(predicted_before > 0, hits_before / predicted_before).otherwise(precision)
+    row = counts.agg(F.max("rows"), F.max("positives"), F.sum(negative * (hits + hits_before) / 2),
+                     F.sum(F.col("positive") * (precision + precision_before) / 2)).first()
+    rows, positives = row[0] or 0, row[1] or 0
+    return row[2] / positives / (rows - positives) if 0 < positives < rows else None, row[3] / positives if positives else None
+
+
+def binary_metrics(df: DataFrame, score: str = "score", label: str = "label", beta: float = 1.0) -> DataFrame:
+    """Precision, recall and F-beta (``f_measure``) with every distinct score as the threshold."""
+    rated = precision_recall(threshold_counts(df, score, label), (beta,))
+    return rated.select("threshold", "precision", "recall", F.col(f"`f{beta:g}`").alias("f_measure"))
+
+
+def area_under_roc(df: DataFrame, score: str = "score", label: str = "label") -> float | None:
+    return curve_areas(threshold_counts(df, score, label))[0]
+
+
+def area_under_pr(df: DataFrame, score: str = "score", label: str = "label") -> float | None:
+    return curve_areas(threshold_counts(df, score, label))[1]
+
+
+def best_threshold(df: DataFrame, score: str = "score", label: str = "label", beta: float = 1.0) -> float | None:
+    """The threshold with the highest F-beta (ties: the larger threshold); None if no row has a score."""
+    best = binary_metrics(df, score, label, beta).orderBy(F.col("f_measure").desc(), F.col("threshold").desc()).first()
+    return best["threshold"] if best else None
 
 
 def multiclass_metrics(df: DataFrame, prediction: str = "prediction", label: str = "label") -> dict:

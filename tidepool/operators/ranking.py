@@ -48,3 +48,20 @@ def with_global_position(df: DataFrame, order: list[Column], position_col: str =
     joined = tagged.join(F.broadcast(offsets), "_pid")
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return joined.withColumn(position_col, F.col("_before") + within + F.lit(1)).drop("_pid", "_mid", "_before")
+
+
+def with_running_totals(df: DataFrame, order: list[Column], totals: dict[str, str]) -> DataFrame:
+    """Add, for each new column in ``totals``, the sum of an old one over all rows up to this row's place in ``order``.
+
+    Rows that are equal in ``order`` get equal totals.  The rows are range-partitioned and stored; each partition adds up
+    its own rows and starts from the sums of the partitions before it (one row each).
+    """
+    from tidepool.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    placed = df.repartitionByRange(*order).checkpoint().withColumn("_pid", F.spark_partition_id())
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_pid").agg(*(F.sum(old).alias(new) for new, old in totals.items()))
+    sums = sums.select("_pid", *(F.coalesce(F.sum(new).over(earlier), F.lit(0)).alias(f"_before_{new}") for new in totals))
+    within = Window.partitionBy("_pid").orderBy(*order)
+    own = placed.select("*", *(F.sum(old).over(within).alias(new) for new, old in totals.items()))
+    return own.join(F.broadcast(sums), "_pid").select(*df.columns, *((F.col(new) + F.col(f"_before_{new}")).alias(new) for new in totals))
