@@ -180,16 +180,6 @@ def sql_transform(df: DataFrame, statement: str) -> DataFrame:
     return M.SQLTransformer(statement=statement).transform(df)
 
 
-def jaccard_neighbors(a: DataFrame, b: DataFrame, col: str, key: str, threshold: float = 0.6, tables: int = 8,
-                      seed: int = 1) -> DataFrame:
-    """Approximate set-similarity join: pairs with Jaccard distance <= threshold (exact distances)."""
-    tf = M.HashingTF(inputCol=col, outputCol="_v", numFeatures=1 << 20, binary=True)
-    av, bv = tf.transform(a), tf.transform(b)
-    model = M.MinHashLSH(inputCol="_v", outputCol="_h", numHashTables=tables, seed=seed).fit(av)
-    j = model.approxSimilarityJoin(av, bv, threshold, distCol="distance")
-    return j.select(F.col(f"datasetA.{key}").alias(f"{key}_a"), F.col(f"datasetB.{key}").alias(f"{key}_b"), "distance")
-
-
 def euclidean_neighbors(a: DataFrame, b: DataFrame, col: str, key: str, threshold: float = 1.5,
                         bucket_length: float = 2.0, tables: int = 6, seed: int = 1) -> DataFrame:
     """Approximate Euclidean-distance join on vectors (exact distances reported)."""
