@@ -92,13 +92,3 @@ def write_jdbc(df: DataFrame, url: str, table: str, types: dict[str, str] | None
     if types:
         w = w.option("createTableColumnTypes", ", ".join(f"{k} {v}" for k, v in types.items()))
     w.jdbc(url, table, properties=properties or {})
-
-
-def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
-    """Materialise a step as Parquet, or reuse it if an earlier run already wrote it."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
