@@ -89,13 +89,6 @@ def isotonic_regression(df, increasing=True, **kw):
     return _fit(R.IsotonicRegression(isotonic=increasing, **kw), df)
 
 
-def survival_regression(df, censor: str = "censor", quantiles=(0.3, 0.6), **kw):
-    """Accelerated failure time model for censored times, with predicted quantiles."""
-    est = R.AFTSurvivalRegression(censorCol=censor, quantileProbabilities=list(quantiles), quantilesCol="quantiles", **kw)
-    model, scored = _fit(est, df)
-    return model, scored.withColumn("quantiles", vector_to_array("quantiles"))
-
-
 def kmeans(df, k, seed=1, **kw):
     return _fit(K.KMeans(k=k, seed=seed, **kw), df, label=None)
 
