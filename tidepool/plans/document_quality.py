@@ -61,7 +61,7 @@ def quality_words(spark: SparkSession, data_dir: str, k: int = 50, output: str |
 #: Equivalent of ``quality_words`` with its default k.
 QUALITY_WORDS_SQL = r"""
 WITH d AS (
-    SELECT l.quality = 1 AS good, list_distinct(list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[ \t\n\r\f]+'), w -> w <> '')) AS words
+    SELECT l.quality = 1 AS good, list_distinct(list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[ \t\n\r\f]+'), lambda w: w <> '')) AS words
     FROM documents JOIN labels l USING (doc_id) WHERE l.quality IS NOT NULL),
 t AS (SELECT count(*)::DOUBLE AS n, count(*) FILTER (good)::DOUBLE AS g FROM d),
 w AS (SELECT word, count(*) AS documents, count(*) FILTER (good) AS good_documents FROM (SELECT good, unnest(words) AS word FROM d) GROUP BY word),

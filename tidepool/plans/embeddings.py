@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tidepool.operators.decomposition import low_rank, row_matrix, singular_axes
+from tidepool.session import work_path
 from tidepool.sources.tables import read_table
 
 
@@ -195,10 +197,8 @@ def embedding_pca(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     The projection is a JVM-side dot product with the k axes.
     """
     import numpy as np
-    from pyspark.mllib.linalg import Vectors as OldVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
     v = vectors(spark, data_dir)
-    cov = RowMatrix(v.select("x").rdd.map(lambda r: OldVectors.dense(r["x"]))).computeCovariance().toArray()
+    cov = row_matrix(v).computeCovariance().toArray()
     w, u = np.linalg.eigh(cov)
     axes = u[:, np.argsort(w)[::-1][:k]].T
     dots = [F.aggregate(F.zip_with("x", F.array(*[F.lit(float(c)) for c in axis]), lambda a, b: a * b),
@@ -208,13 +208,21 @@ def embedding_pca(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def embedding_singular_values(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top-k singular values of the tall matrix of all vectors (distributed Gramian)."""
-    from pyspark.mllib.linalg import Vectors as OldVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-    v = vectors(spark, data_dir).select("x")
-    rows = v.rdd.map(lambda r: OldVectors.dense(r["x"]))
-    svd = RowMatrix(rows).computeSVD(k, computeU=False)
-    s = svd.s.toArray().tolist()
-    return spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(s)], "i int, singular_value double")
+    values, _ = singular_axes(vectors(spark, data_dir), k)
+    return spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(values)], "i int, singular_value double")
+
+
+def embedding_low_rank(spark: SparkSession, data_dir: str, k: int = 5, output: str | None = None) -> DataFrame:
+    """Each vector compressed to ``k`` numbers (``u``) and rebuilt from them, the best that ``k`` numbers allow.
+
+    ``output`` gets a row for each singular value with its axis; with them, ``u`` is all that has to be kept of a vector.
+    """
+    output = output or work_path(spark, "embedding_axes")
+    rows = vectors(spark, data_dir)
+    values, axes = singular_axes(rows, k)
+    spark.createDataFrame([(i + 1, float(s), a.tolist()) for i, (s, a) in enumerate(zip(values, axes))],
+                          "i int, singular_value double, axis array<double>").coalesce(1).write.parquet(output)
+    return low_rank(rows.select("vec_id", "x"), "x", values, axes).drop("x")
 
 
 def embedding_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:

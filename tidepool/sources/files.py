@@ -151,8 +151,13 @@ def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = Non
 
 
 def read_merged_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Union of differing Parquet file schemas under ``root``, with discovered partition columns."""
-    return spark.read.option("mergeSchema", "true").parquet(root)
+    """All Parquet files under ``root`` as one table with every column that some file or folder name has.
+
+    A column that a row's file lacks is null; files without rows still contribute their columns.  Spark reads the files'
+    schemas in parallel.  Columns stand in alphabetical order, so they don't depend on the file that comes first.
+    """
+    merged = spark.read.option("mergeSchema", "true").parquet(root)
+    return merged.select(*(F.col(f"`{name}`") for name in sorted(merged.columns)))
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
