@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.sessions import sessionize
 from tidepool.streaming import clicks, counter, trades, words
-from tidepool.streaming.counter import moving_average_frame
+from tidepool.streaming.counter import moving_averages
 
 
 def brute_sessions(events, gap):
@@ -49,14 +49,9 @@ def test_click_sessions_from_stream(spark, table_dir):
 
 
 def test_moving_average_example_and_carry_over():
-    import numpy as np
-    offs = np.arange(6)
-    vals = np.array([0, 1, 2, 3, 0, -7])
-    ok = np.array([True, True, True, True, False, True])
-    avg, window, last = moving_average_frame(offs[:4], vals[:4], ok[:4], 3, [], None)
-    assert avg.tolist() == [0, 0, 1, 2]
-    avg2, _, _ = moving_average_frame(offs[4:], vals[4:], ok[4:], 3, window, last)
-    assert avg2.tolist() == [2, 0]  # repeat, then (2 + 3 - 7) / 3 = -0.67 truncated toward zero
+    window = []
+    assert list(moving_averages(["0", "1", "2", "3"], 3, window, None)) == [0, 0, 1, 2]
+    assert list(moving_averages(["x", "-7"], 3, window, 2)) == [2, 0]  # repeat, then (2 + 3 - 7) / 3 = -0.67 truncated toward zero
 
 
 def _topic_rows(values, topic="sentences", part=0, start=0):

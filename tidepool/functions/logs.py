@@ -22,7 +22,7 @@ def listen_fields(line: Column) -> Column:
 
 def listen_valid(fields: Column) -> Column:
     """Exactly five fields, all non-negative decimal integers that fit a long."""
-    return (F.size(fields) == 5) & F.forall(fields, lambda f: f.rlike("^[0-9]{1,18}$"))
+    return (F.size(fields) == 5) & F.forall(fields, lambda f: f.rlike("^[0-9]+$") & f.try_cast("long").isNotNull())
 
 
 def access_parsed(line: Column) -> Column:

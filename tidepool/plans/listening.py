@@ -10,6 +10,9 @@ from tidepool.session import work_path
 from tidepool.sources.tables import read_table
 
 
+PLAYED = "scrobbles > 0 OR radio > 0"
+
+
 def valid_listens(lines: DataFrame) -> DataFrame:
     """Typed ``user_id, track_id, scrobbles, radio, skips`` rows; rejected lines are counted."""
     fields = listen_fields(F.col("line"))
@@ -27,14 +30,14 @@ def track_stats(listen_rows: DataFrame) -> DataFrame:
 
     One shuffle on track_id; the distinct-listener count is computed by Spark's two-level
     distinct aggregation, so a hot user or track is de-duplicated before it is counted.
+    A total that doesn't fit 64 bits is null.
     """
-    played = (F.col("scrobbles") > 0) | (F.col("radio") > 0)
     return listen_rows.groupBy("track_id").agg(
-        F.countDistinct(F.when(played, F.col("user_id"))).alias("listeners"),
-        F.sum(F.col("scrobbles") + F.col("radio")).alias("plays"),
-        F.sum("scrobbles").alias("scrobbles"),
-        F.sum("radio").alias("radio_plays"),
-        F.sum("skips").alias("skips"))
+        F.countDistinct(F.when(F.expr(PLAYED), F.col("user_id"))).alias("listeners"),
+        F.try_add(F.try_sum("scrobbles"), F.try_sum("radio")).alias("plays"),
+        F.try_sum("scrobbles").alias("scrobbles"),
+        F.try_sum("radio").alias("radio_plays"),
+        F.try_sum("skips").alias("skips"))
 
 
 def track_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,7 +58,7 @@ def top_k_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     Plays per track are aggregated first; Spark plans ``orderBy + limit`` as a per-task top-k
     followed by a merge of k rows per task.
     """
-    plays = listens(spark, data_dir).groupBy("track_id").agg(F.sum(F.col("scrobbles") + F.col("radio")).alias("plays"))
+    plays = listens(spark, data_dir).groupBy("track_id").agg(F.try_add(F.try_sum("scrobbles"), F.try_sum("radio")).alias("plays"))
     top = plays.orderBy(F.col("plays").desc(), F.col("track_id")).limit(k)
     w = Window.orderBy(F.col("plays").desc(), F.col("track_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "track_id", "plays")
@@ -63,7 +66,7 @@ def top_k_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per user: the distinct tracks the user played (scrobbles + radio > 0)."""
-    rows = listens(spark, data_dir).where((F.col("scrobbles") + F.col("radio")) > 0)
+    rows = listens(spark, data_dir).where(PLAYED)
     return rows.groupBy("user_id").agg(F.array_sort(F.collect_set("track_id")).alias("items"))
 
 
@@ -89,7 +92,7 @@ VALID_LISTENS_SQL = """
 f AS (SELECT string_split_regex(regexp_replace(line, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), ' +') AS p FROM listen_lines),
 listens AS (SELECT CAST(p[1] AS BIGINT) AS user_id, CAST(p[2] AS BIGINT) AS track_id, CAST(p[3] AS BIGINT) AS scrobbles,
                    CAST(p[4] AS BIGINT) AS radio, CAST(p[5] AS BIGINT) AS skips
-            FROM f WHERE len(p) = 5 AND list_bool_and(list_transform(p, lambda x: regexp_full_match(x, '[0-9]{1,18}'))))"""
+            FROM f WHERE len(p) = 5 AND list_bool_and(list_transform(p, lambda x: regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL)))"""
 
 TRACK_STATISTICS_SQL = f"""WITH {VALID_LISTENS_SQL}
 SELECT track_id, count(DISTINCT CASE WHEN scrobbles > 0 OR radio > 0 THEN user_id END) AS listeners,

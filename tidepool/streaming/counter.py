@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -13,38 +13,31 @@ from tidepool.session import ship_library, work_path
 from tidepool.streaming.sinks import land
 from tidepool.streaming.words import topic_stream
 
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+INTEGER = re.compile(r"[+-]?[0-9]+")
 OUTPUT_SCHEMA = "msg_partition int, msg_offset long, moving_avg long"
 STATE_SCHEMA = "window array<long>, last long"
 
 
-def moving_average_frame(offsets: np.ndarray, values: np.ndarray, ok: np.ndarray, n: int,
-                         window: list[int], last: int | None) -> tuple[np.ndarray, list[int], int | None]:
-    """Vectorised last-n mean over one partition's records (already in offset order).
+def counter_value(text: str | None) -> int | None:
+    """An optionally signed decimal integer that fits 64 bits."""
+    value = int(text) if text and INTEGER.fullmatch(text) else None
+    return value if value is not None and -2**63 <= value < 2**63 else None
 
-    ``window`` and ``last`` carry the previous batch's tail; unparseable records repeat the
-    previous mean.  Means are truncated toward zero.
+
+def moving_averages(texts: Iterable[str | None], n: int, window: list[int], last: int | None) -> Iterator[int | None]:
+    """The mean of the last ``n`` values at each record, in exact integers and truncated toward zero.
+
+    ``window`` holds the values of the previous batch and is brought up to date; ``last`` is its last mean, which
+    records without a value repeat.
     """
-    good = values[ok].astype(np.int64)
-    seq = np.concatenate([np.asarray(window, dtype=np.int64), good])
-    # Exact integer window sums from prefix sums (a float rolling sum would round large values).
-    prefix = np.concatenate([[0], np.cumsum(seq, dtype=np.int64)])
-    idx = np.arange(1, len(seq) + 1)
-    sums = prefix[idx] - prefix[np.maximum(idx - n, 0)]
-    counts = np.minimum(idx, n)
-    tail = sums[len(window):]
-    cnt = counts[len(window):]
-    means = (np.sign(tail) * (np.abs(tail) // cnt)).astype("float64")
-    out = np.full(len(offsets), np.nan)
-    out[ok] = means
-    series = pd.Series(out)
-    if last is not None:
-        series = pd.concat([pd.Series([float(last)]), series], ignore_index=True).ffill().iloc[1:]
-    else:
-        series = series.ffill()
-    new_window = seq[-n:].tolist() if len(seq) else list(window)
-    new_last = int(means[-1]) if len(means) else last
-    return series.to_numpy(), new_window, new_last
+    total = sum(window)
+    for text in texts:
+        value = counter_value(text)
+        if value is not None:
+            window.append(value)
+            total += value - (window.pop(0) if len(window) > n else 0)
+            last = abs(total) // len(window) * (1 if total >= 0 else -1)
+        yield last
 
 
 def _update(n: int):
@@ -52,16 +45,13 @@ def _update(n: int):
         window, last = ([], None)
         if state.exists:
             w, l = state.get
-            window, last = list(w or []), (None if l is None or pd.isna(l) else int(l))
+            window, last = [int(v) for v in (w if w is not None else [])], (None if l is None or pd.isna(l) else int(l))
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
-        vals = pdf["msg_value"].fillna("")
-        ok = vals.str.match(INTEGER_PATTERN).to_numpy()
-        parsed = pd.to_numeric(vals.where(ok, "0")).to_numpy()
-        avg, window, last = moving_average_frame(pdf["msg_offset"].to_numpy(), parsed, ok, n, window, last)
-        state.update((window, last))
+        means = list(moving_averages(pdf["msg_value"].where(pdf["msg_value"].notna(), None), n, window, last))
+        state.update((window, means[-1] if means else last))
         yield pd.DataFrame({"msg_partition": pdf["msg_partition"].astype("int32").to_numpy(),
                             "msg_offset": pdf["msg_offset"].astype("int64").to_numpy(),
-                            "moving_avg": pd.array([None if np.isnan(a) else int(a) for a in avg], dtype="Int64")})
+                            "moving_avg": pd.array(means, dtype="Int64")})
     return update
 
 
@@ -84,7 +74,7 @@ def counter_moving_average(spark: SparkSession, data_dir: str, n: int = 3, outpu
 
 COUNTER_MOVING_AVERAGE_SQL = """
 WITH c AS (SELECT DISTINCT msg_partition, msg_offset, msg_value FROM topic_messages WHERE topic = 'counter'),
-p AS (SELECT *, coalesce(regexp_full_match(msg_value, '[+-]?[0-9]{1,18}'), false) AS ok FROM c),
+p AS (SELECT *, coalesce(regexp_full_match(msg_value, '[+-]?[0-9]+') AND TRY_CAST(msg_value AS BIGINT) IS NOT NULL, false) AS ok FROM c),
 g AS (SELECT msg_partition, msg_offset, CAST(msg_value AS BIGINT) AS v FROM p WHERE ok),
 a AS (SELECT msg_partition, msg_offset, sum(v) OVER w AS s, count(*) OVER w AS n FROM g
       WINDOW w AS (PARTITION BY msg_partition ORDER BY msg_offset ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)),
