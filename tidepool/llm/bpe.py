@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import regex
 
-from tidepool.llm.scan import _BYTE_VALUES, _power_tables, mix
+from tidepool.llm.scan import _BYTE_VALUES, _power_tables, mix, rehash_long
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 NEVER = np.int64(1 << 40)
@@ -371,7 +371,7 @@ class Encoder:
         up, down = _power_tables(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
-        keys = mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
+        keys = rehash_long(mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64)), data, a, b)
         return SplitWords(data, a, b, keys, np.searchsorted(begin, text_end))
 
     def symbols_of(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

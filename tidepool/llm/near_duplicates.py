@@ -176,7 +176,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents that another one of their group stands for."""
+    """``docs`` without the documents that another one of their group stands for.
+
+    Rows that share a key are told apart by their texts; of those that share both, one stays.  Rows with a null key stay.
+    """
+    repeated = settle(docs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col(key).alias("_again")))
+    if not repeated.isEmpty():
+        marked = docs.join(repeated, F.col(key) == F.col("_again"), "left")
+        name = F.col(key).cast("string")
+        named = marked.withColumn("_row", F.when(F.col("_again").isNull(), name).otherwise(F.concat_ws(" ", name, F.sha2(F.coalesce(text, F.lit("")), 256))))
+        single, several = named.where("_again is null"), named.where("_again is not null").dropDuplicates(["_row"])
+        return _without_copies(single.unionByName(several).drop("_again"), "_row", text, options).select(docs.columns)
+    return _without_copies(docs, key, text, options)
+
+
+def _without_copies(docs: DataFrame, key: str, text: str, options: dict) -> DataFrame:
     gone = settle(near_duplicates(docs, key, text, **options).where("not kept").select(key).distinct())
     few = gone.limit(1_000_001).count() <= 1_000_000  # 8 MB of keys
     return docs.join(F.broadcast(gone) if few else gone, key, "left_anti")

@@ -9,6 +9,7 @@ each a 64-bit hash; equal words have equal hashes in every task and on every mac
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,17 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         yield first, values
 
 
+#: From this length on, texts of two letters in a certain order share the sums that other hashes are made of.
+LONG = 256
+
+
+def rehash_long(hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``hashes`` of the byte ranges, with a digest of the bytes in place of each long one's."""
+    for i in np.flatnonzero(end - start >= LONG).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[start[i]:end[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
+
+
 class Words:
     """The words of some texts, with the text each belongs to; ``separators``, a line feed among them, stand between words.
 
@@ -98,7 +110,8 @@ class Words:
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(_BYTE_VALUES[self.data] * up[:len(self.data)], out=self._sums[1:])
-        return mix((self._sums[end] - self._sums[start]) * down[start] + (end - start).astype(np.uint64))
+        hashes = mix((self._sums[end] - self._sums[start]) * down[start] + (end - start).astype(np.uint64))
+        return rehash_long(hashes, self.data, start, end)
 
     def hashes(self) -> np.ndarray:
         return self.span_hashes(self.start, self.end)
