@@ -298,7 +298,9 @@ def test_form_around_a_page_without_an_article():
     assert [x.text for x in pages.lines(page) if x.kind == 0] == ["Body text"]
 
 
-def test_search_equals_full_scoring(docs, texts, monkeypatch):
+@pytest.mark.parametrize("common_words", [3, 256])
+def test_search_equals_full_scoring(docs, texts, monkeypatch, common_words):
+    monkeypatch.setattr(search, "COMMON_WORDS", common_words)
     monkeypatch.setattr(search, "SHARD_DOCS", 50)
     monkeypatch.setattr(search, "BLOCK", 8)
     distinct = list({(k, t) for k, t, *_ in texts if k is not None})
@@ -308,9 +310,11 @@ def test_search_equals_full_scoring(docs, texts, monkeypatch):
     one_each = docs.where("doc_id is not null").select("doc_id", "text").distinct()
     got = collections.defaultdict(list)
     for r in search.search(one_each, one_each.where("doc_id % 40 = 0"), k=5).orderBy("rank").collect():
-        got[r["query_id"]].append(r["score"])
+        got[r["query_id"]].append((r["score"], r["doc_id"]))
     for q in [k for k in bags if k % 40 == 0]:
         scores = [sum(math.log1p((n - df[w] + .5) / (df[w] + .5)) * b[w] * 2.2 / (b[w] + 1.2 * (.25 + .75 * sum(b.values()) / mean))
                       for w in bags[q] if w in b) for k, b in bags.items() if k != q]
-        assert got[q] == pytest.approx(sorted((s for s in scores if s), reverse=True)[:5], abs=1e-6)
+        best = sorted((-round(s, 8), k) for s, k in zip(scores, (k for k in bags if k != q)) if s)[:5]
+        assert [k for _, k in got[q]] == [k for _, k in best]
+        assert [s for s, _ in got[q]] == pytest.approx([-s for s, _ in best], abs=1e-6)
     assert search.search(empty(docs), docs).count() == 0

@@ -22,8 +22,10 @@ from tidepool.session import ship_library
 
 #: Documents of a block; a shard closes at so many documents or postings.
 BLOCK, SHARD_DOCS, SHARD_POSTINGS = 64, 16384, 3_000_000
-#: Words of all queries that visit the index together (16 bytes each in every task).
+#: Words of all queries that visit the index together (at most 20 bytes each in every task).
 GROUP_WORDS = 2_000_000
+#: Words of a shard whose parts are also kept as a table (32 MB), and the part of the k-th best score that words set aside may add.
+COMMON_WORDS, SET_ASIDE = 256, 0.8
 K1, B = 1.2, 0.75
 #: Scores are rounded to nine digits; a bound must lie this far below a score to rule a block out.
 MARGIN = 1e-6
@@ -83,53 +85,77 @@ def index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard()
 
 
+def slices(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``values[start[i]:end[i]]`` for every i, one after the other."""
+    return np.concatenate([values[:0], *(values[a:b] for a, b in zip(start.tolist(), end.tolist()))])
+
+
 class Shard:
-    """A shard's postings with each one's part of a score (before the word's weight); ``mean`` is the corpus's mean length."""
+    """A shard's postings, each with what it adds to a score; ``mean`` is the corpus's mean length.
+
+    ``vocabulary`` holds all words of the queries, ascending, with their ``weights``; other words don't matter here.  What
+    the most common words add is also kept as a table of documents and words.
+    """
 
-    def __init__(self, row: dict, mean: float):
-        self.n, self.keys, self.terms = row["n"], np.frombuffer(row["keys"], np.int64), row["terms"]
-        self.first = np.concatenate([[0], np.cumsum(row["found"], dtype=np.int64)])
+    def __init__(self, row: dict, mean: float, vocabulary: np.ndarray, weights: np.ndarray):
+        self.n, self.keys, terms, found = row["n"], np.frombuffer(row["keys"], np.int64), row["terms"], row["found"]
+        at = np.minimum(np.searchsorted(terms, vocabulary), max(len(terms) - 1, 0))
+        known = terms[at] == vocabulary if len(terms) else np.zeros(len(vocabulary), bool)
+        self.place = np.where(known, at, -1)
+        weight = np.zeros(len(terms))
+        weight[at[known]] = weights[known]
+        self.first = np.concatenate([[0], np.cumsum(found, dtype=np.int64)])
         total = int(self.first[-1])
         self.doc, tf, lengths = widen(row["docs"], total), widen(row["counts"], total), widen(row["lengths"], self.n)
-        self.part = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.doc] / max(mean, 1e-9)))
+        self.part = np.repeat(weight, found) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.doc] / max(mean, 1e-9)))
         self.blocks = -(-self.n // BLOCK)
-        of = np.repeat(np.arange(len(self.terms)), np.diff(self.first))
-        start = np.flatnonzero(np.diff(of * self.blocks + self.doc // BLOCK, prepend=-1))
-        self.start, self.size, self.block = start, np.diff(start, append=total), self.doc[start] // BLOCK
+        start = np.flatnonzero(np.diff(np.repeat(np.arange(len(terms)), found) * self.blocks + self.doc // BLOCK, prepend=-1))
+        self.block = self.doc[start] // BLOCK
         self.most = np.maximum.reduceat(self.part, start) if total else self.part
         self.block_first = np.searchsorted(start, self.first)
-        self.most_of_term = np.maximum.reduceat(self.most, self.block_first[:-1]) if total else self.part
-
-    def top(self, query: int, terms: np.ndarray, weights: np.ndarray, best: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and scores of the documents that can be among the k best, given the ``best`` scores so far."""
-        none = np.zeros(0, np.int64), np.zeros(0)
-        at = np.searchsorted(self.terms, terms)
-        at[at == len(self.terms)] = 0
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, weights = at[known], weights[known]
+        self.most_of_word = np.maximum.reduceat(self.most, self.block_first[:-1]) if total else self.part
+        common = np.argsort(-found, kind="stable")[:COMMON_WORDS]
+        self.column = np.full(len(terms), -1)
+        self.column[common] = np.arange(len(common))
+        self.common = np.zeros((self.n, len(common)))
+        for i, word in enumerate(common.tolist()):
+            own = slice(self.first[word], self.first[word + 1])
+            self.common[self.doc[own], i] = self.part[own]
+
+    def top(self, query: int, words: np.ndarray, best: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and scores of the documents that can be among the k best, given the ``best`` scores so far.
+
+        ``words`` are places in the vocabulary, from the heaviest word to the lightest.  Common words are set aside as soon
+        as all that are left can add no more than a part of the k-th best score: a document with no other word can't
+        qualify then.  One with some only can if what its block holds of the words set aside lifts it above that score, and
+        only then it gets them added.
+        """
+        at = self.place[words]
+        at = at[at >= 0]
+        common = self.column[at] >= 0
+        at, rare = np.concatenate([at[~common], at[common]]), len(at) - int(common.sum())
+        left = self.most_of_word[at].cumsum()
+        most = left[-1] if len(at) else 0.0
+        left = most - left
         least = best.min() if len(best) >= k else 0.0
-        if not len(at) or self.most_of_term[at] @ weights < least - MARGIN:
-            return none
-        sizes = self.block_first[at + 1] - self.block_first[at]
-        entry, weight = runs(self.block_first[at], sizes), np.repeat(weights, sizes)
-        block = self.block[entry]
-        bound = np.bincount(block, self.most[entry] * weight, minlength=self.blocks)
-        ahead = np.zeros(self.blocks, bool)
-        ahead[np.argpartition(bound, -min(4, self.blocks))[-4:]] = True
-        docs, scores = none
-        # The blocks with the highest bounds first: their scores rule out most of the others.
-        for turn in (ahead, ~ahead):
-            looked_at = (turn & (bound > 0) & (bound >= least - MARGIN))[block]
-            if not looked_at.any():
-                continue
-            e, size = entry[looked_at], self.size[entry[looked_at]]
-            posting = runs(self.start[e], size)
-            total = np.bincount(self.doc[posting], self.part[posting] * np.repeat(weight[looked_at], size))
-            hit = np.flatnonzero(total > max(least - MARGIN, 0))
-            hit = hit[self.keys[hit] != query]
-            docs, scores = np.concatenate([docs, hit]), np.concatenate([scores, total[hit]])
-            if len(scores) + len(best) >= k:
-                least = max(least, np.partition(np.concatenate([best, scores]), -k)[-k])
+        if not len(at) or most < least - MARGIN:
+            return np.zeros(0, np.int64), np.zeros(0)
+        itself, total, used = np.flatnonzero(self.keys == query), np.zeros(self.n), 0
+        # What the heaviest words add up to is a lower limit of each score, and so of the k-th best one.
+        for first_look in (True, False):
+            enough = max(SET_ASIDE * least, most / 8 if first_look else 0.0)
+            last = min(len(at), max(rare, int((left > enough).sum()) + 1))
+            if used < last:
+                start, end = self.first[at[used:last]], self.first[at[used:last] + 1]
+                total += np.bincount(slices(self.doc, start, end), slices(self.part, start, end), self.n)
+                total[itself], used = 0.0, last
+                if self.n > k:
+                    least = max(least, np.partition(total, -k)[-k])
+        at = at[used:]
+        start, end = self.block_first[at], self.block_first[at + 1]
+        more = np.bincount(slices(self.block, start, end), slices(self.most, start, end), self.blocks)
+        docs = np.flatnonzero((total > 0) & (total + np.repeat(more, BLOCK)[:self.n] >= least - MARGIN))
+        scores = total[docs] + self.common[docs[:, None], self.column[at]].sum(1)
         keep = scores >= least - MARGIN
         return self.keys[docs[keep]], np.round(scores[keep], 9)
 
@@ -184,13 +210,15 @@ def query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([keys, pa.array(term)], names=["query_id", "term"])
 
 
-def _flat(queries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, where each query's words end, and all words with their weights."""
+def _flat(queries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, where each query's words end, all words as places in the vocabulary (heavy ones first), the vocabulary and its weights."""
     lists = queries["words"].combine_chunks()
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    words = lists.flatten()
-    return (queries["query_id"].to_numpy(), np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64),
-            words.field("term").to_numpy(), words.field("weight").to_numpy())
+    words, sizes = lists.flatten(), lists.value_lengths().to_numpy(zero_copy_only=False)
+    vocabulary, first, place = np.unique(words.field("term").to_numpy(), return_index=True, return_inverse=True)
+    weights = words.field("weight").to_numpy()
+    order = np.lexsort((-weights, np.repeat(np.arange(len(sizes)), sizes)))
+    return queries["query_id"].to_numpy(), np.cumsum(sizes, dtype=np.int64), place[order].astype(np.int32), vocabulary, weights[first]
 
 
 def visit(shared, mean: float, k: int):
@@ -200,11 +228,11 @@ def visit(shared, mean: float, k: int):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: c[i].values.to_numpy() if name in ("terms", "found") else c[i].as_py() for name, c in zip(batch.schema.names, batch.columns)}
-                shard = Shard(row, mean)
-                ids, ends, terms, weights = shared.value
+                ids, ends, words, vocabulary, weights = shared.value
+                shard = Shard(row, mean, vocabulary, weights)
                 for q, a, b in zip(ids.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
                     keys, scores = best.get(q, (np.zeros(0, np.int64), np.zeros(0)))
-                    more, new = shard.top(q, terms[a:b], weights[a:b], scores, k)
+                    more, new = shard.top(q, words[a:b], scores, k)
                     if len(more):
                         best[q] = best_of(np.concatenate([keys, more]), np.concatenate([scores, new]), k)
         for q, (keys, scores) in best.items():
