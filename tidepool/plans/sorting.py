@@ -32,7 +32,7 @@ def table_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_records(records: DataFrame, folder: str, partitions: int | None = None) -> DataFrame:
     """Range-partition records by (key, value), sort each partition and write fixed-length files.
 
-    Spark samples the keys to pick the range boundaries; ``part-NNNNN`` files in name order
+    Spark samples the keys to pick the range boundaries; the files in name order
     form the total order.  The files are the only materialisation: per-file record counts
     (one row per file) give each file's starting position, and the returned rows are read
     back from the files, so positions describe exactly what was written.
@@ -57,44 +57,44 @@ def total_order_sort(spark: SparkSession, data_dir: str, output: str | None = No
     return sort_records(read_table(spark, data_dir, "sort_records"), output)
 
 
-def validate_sorted_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+#: Records of a file that are compared in one task.
+RUN_RECORDS = 1_000_000
+
+
+def validate_sorted_files(spark: SparkSession, folder: str, run_records: int = RUN_RECORDS) -> tuple[DataFrame, DataFrame]:
     """Check order within and across fixed-record files and checksum their contents.
 
-    Returns (summary row, one row per disorder with file and record index).  Inside a file the
-    previous key comes from a window over that file only; across files, each file's first and
-    last keys (one row per file) are compared in file-name order.
+    Returns (summary row, one row per disorder with file, record index and kind).  Files are cut into runs of
+    ``run_records`` records, so a file of any size is spread over tasks; the last key of each run is compared with the first of
+    the next, in file-name order (one row per run).
     """
-    recs = read_fixed_records(spark, folder)
-    w = Window.partitionBy("file").orderBy("idx")
-    inside = recs.select("file", "idx", "rec_key", F.lag("rec_key").over(w).alias("prev"),
-                         record_crc().cast("decimal(38,0)").alias("crc"))
-    bad_inside = inside.where(F.col("prev").isNotNull() & (F.col("rec_key") < F.col("prev"))) \
-        .select("file", "idx", F.lit("within file").alias("kind"))
-    ends = recs.groupBy("file").agg(F.min_by("rec_key", "idx").alias("first"), F.max_by("rec_key", "idx").alias("last"),
-                                    F.min("idx").alias("first_idx"))
-    wf = Window.orderBy("file")
-    across = ends.select("file", "first", "first_idx", F.lag("last").over(wf).alias("prev_last"))
-    bad_across = across.where(F.col("prev_last").isNotNull() & (F.col("first") < F.col("prev_last"))) \
-        .select("file", F.col("first_idx").alias("idx"), F.lit("across files").alias("kind"))
-    disorders = bad_inside.unionByName(bad_across)
-    totals = inside.agg(F.count(F.lit(1)).alias("records"),
-                        F.coalesce(F.sum("crc"), F.lit(0)).cast("decimal(38,0)").alias("checksum"))
-    n_bad = disorders.agg(F.count(F.lit(1)).alias("misordered"))
-    records_n, crc_sum = totals.first()
-    misordered = n_bad.first()[0]
-    summary = spark.createDataFrame([(records_n, misordered, crc_sum)],
-                                    "records long, misordered long, checksum decimal(38,0)")
+    recs = read_fixed_records(spark, folder).withColumn("run", F.floor(F.col("idx") / run_records))
+    previous = F.lag("rec_key").over(Window.partitionBy("file", "run").orderBy("idx"))
+    inside = recs.withColumn("prev", previous).where(F.col("rec_key") < F.col("prev")).select("file", "idx", F.lit("within file").alias("kind"))
+    ends = recs.groupBy("file", "run").agg(F.min_by("rec_key", "idx").alias("first"), F.max_by("rec_key", "idx").alias("last"), F.min("idx").alias("idx"))
+    in_order = Window.orderBy("file", "run")
+    between = ends.select("*", F.lag("last").over(in_order).alias("prev"), F.lag("file").over(in_order).alias("prev_file")).where(F.col("first") < F.col("prev"))
+    kind = F.when(F.col("file") == F.col("prev_file"), "within file").otherwise("across files")
+    disorders = inside.unionByName(between.select("file", "idx", kind.alias("kind")))
+    records, total = checksum(recs).first()
+    summary = spark.createDataFrame([(records, disorders.count(), total)], "records long, misordered long, checksum decimal(38,0)")
     return summary, disorders
 
 
-def validate_sort(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Sort the records into files (unless a folder of sorted files is given) and validate them."""
+def validate_sort(spark: SparkSession, data_dir: str, folder: str | None = None, report: str | None = None) -> DataFrame:
+    """Sort the records into files (unless a folder of sorted files is given) and validate them.
+
+    Every disorder is written to ``report``, with its file and position.
+    """
     if folder is None:
         folder = work_path(spark, "sorted_records")
-        total_order_sort(spark, data_dir, folder).count()
+        total_order_sort(spark, data_dir, folder)
+    report = report or work_path(spark, "disorders")
     summary, disorders = validate_sorted_files(spark, folder)
-    for row in disorders.limit(100).collect():
-        log.warning("disorder %s at %s record %s", row["kind"], row["file"], row["idx"])
+    disorders.write.parquet(report)
+    misordered = summary.first()["misordered"]
+    if misordered:
+        log.warning("%d disorders in %s, listed in %s", misordered, folder, report)
     return summary
 
 

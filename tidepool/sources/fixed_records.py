@@ -5,17 +5,23 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidepool.session import ship_library
+from tidepool.sources.files import file_inventory
+
 KEY_LENGTH = 10
 VALUE_LENGTH = 90
 RECORD_LENGTH = KEY_LENGTH + VALUE_LENGTH
+READ_BYTES = 40_000 * RECORD_LENGTH
 
 
-def _open_output(path: str):
-    """A writable stream for ``path`` on the local or a remote file system (via pyarrow)."""
+def _locate(path: str):
+    """The local or remote file system that holds ``path``, and the path in it."""
     from pyarrow import fs
     if path.startswith("file:") and not path.startswith("file://"):
         path = "file://" + path[len("file:"):]
@@ -24,7 +30,7 @@ def _open_output(path: str):
 
 
 def write_partition_files(df: DataFrame, folder: str, key: str = "rec_key", value: str = "rec_value") -> DataFrame:
-    """Write each partition of ``df`` as ``part-NNNNN`` holding its records back to back.
+    """Write each partition of ``df`` as ``part-NNNNNNNNNN`` holding its records back to back.
 
     Runs in the executors (``mapInPandas``); a task writes a temporary file and renames it
     when complete, so a retried or speculative task leaves exactly one whole file.  Returns a
@@ -32,8 +38,8 @@ def write_partition_files(df: DataFrame, folder: str, key: str = "rec_key", valu
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = TaskContext.get().partitionId()
-        name = f"part-{pid:05d}"
-        filesystem, root = _open_output(folder)
+        name = f"part-{pid:010d}"
+        filesystem, root = _locate(folder)
         filesystem.create_dir(root, recursive=True)
         tmp = f"{root}/.{name}.{TaskContext.get().taskAttemptId()}.tmp"
         count = 0
@@ -51,22 +57,40 @@ def write_partition_files(df: DataFrame, folder: str, key: str = "rec_key", valu
     return df.select(key, value).mapInPandas(write, "file string, records long")
 
 
-def read_fixed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of every file in ``folder`` with file name and 0-based record index.
+def read_fixed_records(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) -> DataFrame:
+    """Records of every ``part-`` file in ``folder``: file, idx (from 0), rec_key and rec_value.
 
-    Each file is loaded by one task and cut into records with JVM-side ``substr``; a trailing
-    partial record is an error.
+    Files of any size are read in ranges of whole records, about ``split_bytes`` each, by as many tasks; a task holds a few
+    megabytes at a time.  A file that doesn't end with a whole record is an error before anything is read.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    n = (F.col("length") / RECORD_LENGTH).cast("long")
-    checked = files.select(
-        F.element_at(F.split("path", "/"), -1).alias("file"), "content", "length",
-        F.when(F.col("length") % RECORD_LENGTH != 0, F.raise_error(F.lit("partial record in fixed-length file")))
-        .alias("_check"))
-    recs = checked.select("file", F.posexplode(F.sequence(F.lit(0), (F.col("length") / RECORD_LENGTH).cast("int") - 1))
-                          .alias("idx", "_i"), "content", "_check").where(F.col("length") > 0)
-    start = F.col("idx") * RECORD_LENGTH + 1
-    return recs.select("file", F.col("idx").cast("long").alias("idx"),
-                       F.substring("content", start, KEY_LENGTH).alias("rec_key"),
-                       F.substring("content", start + KEY_LENGTH, VALUE_LENGTH).alias("rec_value"),
-                       "_check").drop("_check")
+    ship_library(spark)
+    name = F.element_at(F.split("path", "/"), -1)
+    files = file_inventory(spark, folder).select("path", name.alias("file"), "length").where(F.col("file").startswith("part-") & (F.col("length") > 0))
+    partial = files.where(F.col("length") % RECORD_LENGTH != 0).first()
+    if partial:
+        raise ValueError(f"{partial['path']} has {partial['length']} bytes, which are not whole records of {RECORD_LENGTH}")
+    step = max(1, split_bytes // RECORD_LENGTH) * RECORD_LENGTH
+    ranges = files.select("path", "file", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(step).cast("long"))).alias("start"),
+                          "length").withColumn("end", F.least(F.col("start") + step, "length")).drop("length")
+    # An explicit number, as adaptive execution would put these few small rows, and so all files, into one task.
+    tasks = max(1, files.agg(F.sum(F.ceil(F.col("length") / step))).first()[0] or 1)
+    return ranges.repartition(tasks).mapInArrow(_read_ranges, "file string, idx long, rec_key binary, rec_value binary")
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            filesystem, path = _locate(row["path"])
+            with filesystem.open_input_file(path) as source:
+                for at in range(row["start"], row["end"], READ_BYTES):
+                    data = source.read_at(min(READ_BYTES, row["end"] - at), at)
+                    records = np.frombuffer(data, np.uint8).reshape(-1, RECORD_LENGTH)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row["file"]] * len(records)), pa.array(at // RECORD_LENGTH + np.arange(len(records))),
+                         _binary(records[:, :KEY_LENGTH]), _binary(records[:, KEY_LENGTH:])], names=["file", "idx", "rec_key", "rec_value"])
+
+
+def _binary(cells: np.ndarray) -> pa.Array:
+    """Each row of a byte matrix as one value."""
+    ends = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(cells), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(cells))])
