@@ -16,7 +16,9 @@ from tidepool.operators.joins import join_bounded
 from tidepool.operators.ranking import top_n_per_group
 from tidepool.operators.writers import write_partitioned
 from tidepool.session import ensure_utc, work_path
-from tidepool.sources.tables import read_table
+from tidepool.sources.sinks import files_with_key, key_ranges
+from tidepool.sources.steps import StepStore
+from tidepool.sources.tables import read_table, table_path
 
 
 def weather_lines(spark: SparkSession, data_dir: str, with_source: bool = False) -> DataFrame:
@@ -223,12 +225,19 @@ def flag_implausible_readings(spark: SparkSession, data_dir: str, limit: int = 1
     return counted
 
 
-def lookup_readings_by_temperature(spark: SparkSession, data_dir: str, target: int = 0) -> DataFrame:
-    """All valid readings whose temperature equals ``target`` (tenths)."""
-    line = F.col("line")
-    hits = weather_lines(spark, data_dir).where(W.is_valid(line) & (W.signed_int(W.temperature_text(line)) == target))
-    return hits.select(W.station_id(line).alias("station"), W.observed_at(line).alias("observed_at"),
-                       W.signed_int(W.temperature_text(line)).alias("temperature"), line)
+def lookup_readings_by_temperature(spark: SparkSession, data_dir: str, target: int = 0, output: str | None = None) -> DataFrame:
+    """All valid readings whose temperature equals ``target`` (tenths), from files sorted by temperature.
+
+    The sorted files and the range of each are kept under ``output``.  Further lookups with the same folder open only files
+    that hold the temperature, until the archive changes.
+    """
+    steps, archive = StepStore(spark, output or work_path(spark, "readings_by_temperature")), [table_path(data_dir, "weather_lines")]
+    order = [F.col("temperature"), F.col("line")]
+    readings = steps.step("sorted", archive, lambda: W.valid_readings(weather_lines(spark, data_dir)).select("temperature", "line")
+                          .repartitionByRange(*order).sortWithinPartitions(*order), version=1)
+    files = files_with_key(steps.step("ranges", archive, lambda: key_ranges(readings, "temperature").coalesce(1), version=1), target)
+    hits = spark.read.parquet(*files).where(F.col("temperature") == target) if files else readings.where("false")
+    return hits.select(W.station_id(F.col("line")).alias("station"), W.observed_at(F.col("line")).alias("observed_at"), "temperature", "line")
 
 
 def latest_readings_per_station(spark: SparkSession, data_dir: str, as_of: str = "2000-01-01 00:00:00",

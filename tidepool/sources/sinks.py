@@ -47,14 +47,31 @@ def pack_small_files(spark: SparkSession, src: str, dst: str) -> None:
     spark.read.format("binaryFile").load(src).select("path", "content").write.mode("overwrite").parquet(dst)
 
 
-def write_sorted_lookup(df: DataFrame, key: str, path: str) -> None:
-    """Key-range-partitioned files sorted by ``key``: min/max statistics let a point lookup read one file."""
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+def key_ranges(table: DataFrame, key: str) -> DataFrame:
+    """The lowest and highest ``key`` of each file (file, low, high) of a table read from files."""
+    return table.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+
+
+def files_with_key(ranges: DataFrame, value) -> list[str]:
+    """The files whose ``key_ranges`` include ``value``, in order: of sorted files the one that has it, or several if it is frequent."""
+    return sorted(r["file"] for r in ranges.where(F.lit(value).between(F.col("low"), F.col("high"))).select("file").collect())
+
+
+def write_sorted_lookup(df: DataFrame, key: str, path: str, files: int | None = None) -> None:
+    """``files`` files (as many as suit the data if None) of ascending key ranges, sorted by ``key``, with the range of each file in ``_ranges``.
+
+    Rows with equal keys may fill several files, so a frequent key doesn't land in one task.
+    """
+    order = [F.col(key), F.xxhash64(*df.columns)]
+    ranged = df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order)
+    ranged.sortWithinPartitions(key).write.parquet(path)
+    key_ranges(df.sparkSession.read.parquet(path), key).coalesce(1).write.parquet(f"{path}/_ranges")
 
 
 def lookup_by_key(spark: SparkSession, path: str, key: str, value, first: bool = False) -> DataFrame:
-    """All records (or only the first in file order) whose ``key`` equals ``value`` in key-sorted files."""
-    hits = spark.read.parquet(path).where(F.col(key) == F.lit(value))
+    """All records (or only the first in file order) with this ``key``; only the files whose range includes it are opened."""
+    files = files_with_key(spark.read.parquet(f"{path}/_ranges"), value)
+    hits = spark.read.parquet(*files).where(F.col(key) == F.lit(value)) if files else spark.read.parquet(path).where("false")
     if first:
         hits = hits.select("*", F.col("_metadata.file_name").alias("_f"), F.col("_metadata.row_index").alias("_r")) \
             .orderBy("_f", "_r").limit(1).drop("_f", "_r")

@@ -138,31 +138,42 @@ def land_feed_by_time(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def fan_out_feed(spark: SparkSession, data_dir: str, output: str | None = None,
-                 optional_sink=None) -> DataFrame:
-    """Copy the stream to a required file sink, a topic sink and a log sink.
+                 optional_sink=None, publish=None) -> DataFrame:
+    """Copy the stream to a required file sink, and to a topic, a log and ``optional_sink`` as far as these work.
 
-    All sinks are written from one ``foreachBatch`` keyed by batch id (a replay rewrites the
-    same folders).  An optional sink that fails is logged and recorded; the others go on.
+    All sinks are written from one ``foreachBatch`` keyed by batch id (a replay rewrites the same folders).
+    ``publish(records, batch_id)`` sends the records to a broker; by default they go to a folder with the topic's columns.  A sink that
+    fails is logged and recorded in ``sink_failures``; only a failure of the file sink stops the feed.
     """
     ensure_utc(spark)
     output = output or work_path(spark, "fan_out")
     stream = (stream_table(spark, data_dir, "topic_messages").dropDuplicates(RECORD_KEY).where(F.col("msg_value").isNotNull())
               .select("topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "msg_ts"))
 
+    def to_folder(records: DataFrame, batch_id: int) -> None:
+        records.write.mode("overwrite").parquet(f"{output}/topic_sink/batch={batch_id}")
+
+    def to_topic(batch: DataFrame, batch_id: int) -> None:
+        (publish or to_folder)(batch.select(F.concat(F.lit("fanout."), "topic").alias("topic"), "msg_partition", "msg_key", "msg_value", "msg_ts"), batch_id)
+
+    def to_log(batch: DataFrame, batch_id: int) -> None:
+        log.info("fan-out batch %s: %s records", batch_id, batch.count())
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         batch.select("topic", "msg_partition", "msg_offset", "msg_value") \
             .write.mode("overwrite").parquet(f"{output}/files/batch={batch_id}")
-        batch.select(F.concat(F.lit("fanout."), "topic").alias("topic"), "msg_partition", "msg_key", "msg_value", "msg_ts") \
-            .write.mode("overwrite").parquet(f"{output}/topic_sink/batch={batch_id}")
-        log.info("fan-out batch %s: %s records", batch_id, batch.count())
-        if optional_sink is not None:
+        failures = []
+        for name, sink in (("topic", to_topic), ("log", to_log), ("optional", optional_sink)):
             try:
-                optional_sink(batch, batch_id)
-            except Exception as exc:  # an optional sink never stops the required ones
-                log.warning("optional sink failed in batch %s: %s", batch_id, exc)
-                batch.sparkSession.createDataFrame([(batch_id, str(exc)[:1000])], "batch_id long, error string") \
-                    .write.mode("overwrite").parquet(f"{output}/sink_failures/batch={batch_id}")
+                if sink:
+                    sink(batch, batch_id)
+            except Exception as exc:  # whatever a sink raises, the others go on
+                log.warning("%s sink failed in batch %s: %s", name, batch_id, exc)
+                failures.append((batch_id, name, str(exc)[:1000]))
+        if failures:
+            batch.sparkSession.createDataFrame(failures, "batch_id long, sink string, error string") \
+                .write.mode("overwrite").parquet(f"{output}/sink_failures/batch={batch_id}")
         batch.unpersist()
 
     run_foreach_batch(stream, per_batch, f"{output}/_checkpoint")
