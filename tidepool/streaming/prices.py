@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidepool.operators.joins import join_bounded
+from tidepool.operators.as_of import as_of_join
 from tidepool.session import ensure_utc, work_path
 from tidepool.sources.tables import read_table
-from tidepool.streaming.sinks import run_foreach_batch
+from tidepool.streaming.sinks import read_batches, run_foreach_batch
 from tidepool.streaming.words import RECORD_KEY, topic_stream
 
 PRICE_PATTERN = "^[+-]?[0-9]+$"
@@ -17,26 +17,14 @@ def name_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``ticker_names`` changelog as a table: ticker, change time and offset, name (null deletes)."""
     m = read_table(spark, data_dir, "topic_messages")
     return (m.where((F.col("topic") == "ticker_names") & F.col("msg_key").isNotNull()).dropDuplicates(RECORD_KEY)
-            .select(F.col("msg_key").alias("ticker"), F.col("msg_ts").alias("c_ts"), F.col("msg_offset").alias("c_off"),
+            .select(F.col("msg_key").alias("ticker"), "msg_ts", F.col("msg_offset").alias("c_off"),
                     F.col("msg_value").alias("name")))
 
 
 def prices_as_of_names(prices: DataFrame, changelog: DataFrame) -> DataFrame:
-    """As-of left join: each price takes the newest change at or before its time.
-
-    Prices are equi-joined to their ticker's changes (the changelog is broadcast when its
-    size is proven small), then reduced per price with ``max_by`` over (time, offset).
-    """
-    p = prices.select(F.col("msg_key").alias("ticker"), "msg_ts", "msg_partition", "msg_offset",
-                      F.col("msg_value").cast("int").alias("price"))
-    cand = join_bounded(p, changelog, "ticker", how="left").where(F.col("c_ts").isNull() | (F.col("c_ts") <= F.col("msg_ts")))
-    # Prices whose only changes are later still need a row: keep them with a null change.
-    cand = cand.withColumn("name", F.when(F.col("c_ts").isNotNull(), F.col("name")))
-    best = cand.groupBy("msg_partition", "msg_offset", "ticker", "msg_ts", "price").agg(
-        F.max_by("name", F.struct(F.coalesce(F.col("c_ts"), F.lit(None)).alias("t"), F.col("c_off"))).alias("name"))
-    missing = p.join(best.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_anti") \
-        .select("msg_partition", "msg_offset", "ticker", "msg_ts", "price", F.lit(None).cast("string").alias("name"))
-    return best.unionByName(missing)
+    """Each price with the name that its ticker had at that time; null if it had none or the name was deleted."""
+    p = prices.select(F.col("msg_key").alias("ticker"), "msg_ts", "msg_partition", "msg_offset", F.col("msg_value").cast("int").alias("price"))
+    return as_of_join(p, changelog, "ticker", "msg_ts", "c_off", ["name"])
 
 
 def valid_prices(records: DataFrame) -> DataFrame:
@@ -53,10 +41,7 @@ def price_with_current_name(spark: SparkSession, data_dir: str, output: str | No
         prices_as_of_names(batch, changelog).write.mode("overwrite").parquet(f"{output}/rows/batch={batch_id}")
 
     run_foreach_batch(valid_prices(topic_stream(spark, data_dir, "prices")), per_batch, f"{output}/_checkpoint")
-    try:
-        rows = spark.read.parquet(f"{output}/rows")
-    except Exception:
-        return spark.createDataFrame([], "name string, ticker string, msg_ts timestamp, price int")
+    rows = read_batches(spark, f"{output}/rows", "name string, ticker string, msg_ts timestamp, price int")
     return rows.select("name", "ticker", "msg_ts", "price")
 
 

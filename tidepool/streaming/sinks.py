@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,10 +40,14 @@ def batch_table_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                      output_mode: str = "append") -> None:
+                      output_mode: str = "append", finished: Callable[[], bool] | None = None) -> None:
+    """Give each micro-batch to ``fn`` until all data present is processed, or until ``finished`` says so."""
     with stream_settings(stream.sparkSession):
         q = (stream.writeStream.outputMode(output_mode).foreachBatch(fn)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    while finished and not q.awaitTermination(1):
+        if finished():
+            q.stop()
     run_until_caught_up(q)
 
 
@@ -50,8 +55,8 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All rows written by ``batch_table_writer``; empty (with ``schema``) if nothing was written."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as exc:
+        if schema is None or exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions.special import t_two_sided_p
 from tidepool.session import ensure_utc, work_path
 from tidepool.sources.tables import stream_table
-from tidepool.streaming.sinks import run_foreach_batch
+from tidepool.streaming.sinks import read_batches, run_foreach_batch
 
 TRADE_COLUMNS = ["trade_type", "ticker", "price", "size", "trade_ts"]
 
@@ -77,9 +77,13 @@ def streaming_ab_test(spark: SparkSession, data_dir: str, group_a: str = "ASK",
 
     Spark keeps per-group count, sum and sum of squares as aggregation state; after every
     micro-batch the two-row state gives the test, and the query stops at p < ``alpha`` or after
-    ``max_batches`` batches.  One row per batch: the running test result.
+    ``max_batches`` batches.  One row per batch: the running test result.  A test that has stopped stays so when the
+    job is started again with the same ``output``.
     """
     output = output or work_path(spark, "streaming_ab_test")
+    earlier = read_batches(spark, f"{output}/tests", SCHEMA)
+    if not earlier.where("stopped").isEmpty():
+        return earlier.drop("batch")
     trades = trade_stream(spark, data_dir, max_files_per_trigger)
     groups = trades.where(F.upper("trade_type").isin(group_a, group_b)).select(
         F.upper("trade_type").alias("grp"), F.col("price").cast("double").alias("x"))
@@ -103,8 +107,8 @@ def streaming_ab_test(spark: SparkSession, data_dir: str, group_a: str = "ASK",
         batch.sparkSession.createDataFrame([row], SCHEMA).write.mode("overwrite").parquet(f"{output}/tests/batch={batch_id}")
         results.append(row)
 
-    run_foreach_batch(state, per_batch, f"{output}/_checkpoint", "complete")
-    return spark.read.parquet(f"{output}/tests").drop("batch")
+    run_foreach_batch(state, per_batch, f"{output}/_checkpoint", "complete", finished=lambda: bool(results) and results[-1][-1])
+    return read_batches(spark, f"{output}/tests", SCHEMA).drop("batch")
 
 
 SCHEMA = ("batch_id long, n_a long, mean_a double, n_b long, mean_b double, t double, dof double, "

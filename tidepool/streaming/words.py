@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions.text import single_space_words
 from tidepool.session import ensure_utc, work_path
 from tidepool.sources.tables import stream_table
-from tidepool.streaming.sinks import batch_table_writer, latest_per_key, run_foreach_batch
+from tidepool.streaming.sinks import batch_table_writer, latest_per_key, read_batches, run_foreach_batch
 
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
 
@@ -37,11 +37,13 @@ def _counts_job(spark: SparkSession, words: DataFrame, keys: list[str], job: str
 def running_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Word counts since the start of the stream.
 
-    Each micro-batch emits the words whose counts changed (update mode) into its own batch
-    folder; the complete table is the newest count per word.
+    After each micro-batch the complete table is written to its own folder under ``output``/tables; the newest is returned.
     """
-    words = sentence_words(topic_stream(spark, data_dir, "sentences"))
-    return _counts_job(spark, words, ["word"], "running_word_count", output)
+    output = output or work_path(spark, "running_word_count")
+    counts = sentence_words(topic_stream(spark, data_dir, "sentences")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    run_foreach_batch(counts, batch_table_writer(f"{output}/tables"), f"{output}/_checkpoint", "complete")
+    tables = read_batches(spark, f"{output}/tables", "word string, count long, batch int")
+    return tables.where(F.col("batch") == F.lit(tables.agg(F.max("batch")).first()[0])).drop("batch")
 
 
 def windowed_word_count(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 5,
