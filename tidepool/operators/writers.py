@@ -10,7 +10,7 @@ from tidepool.operators.joins import join_bounded
 ROWS_PER_SLICE = 2_000_000
 
 
-def write_partitioned(df: DataFrame, cols: list[str], path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_partitioned(df: DataFrame, cols: list[str], path: str, fmt: str = "parquet", mode: str = "errorifexists",
                       rows_per_slice: int = ROWS_PER_SLICE, tasks: int | None = None) -> None:
     """Write ``df`` into one folder per distinct value of ``cols``.
 

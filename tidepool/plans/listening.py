@@ -44,7 +44,7 @@ def track_statistics(spark: SparkSession, data_dir: str, output: str | None = No
     """Per-track statistics from raw listening lines, written as a table and read back."""
     stats = track_stats(listens(spark, data_dir))
     output = output or work_path(spark, "track_statistics")
-    stats.write.mode("overwrite").parquet(output)
+    stats.write.parquet(output)
     return spark.read.parquet(output)
 
 

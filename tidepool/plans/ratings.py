@@ -47,7 +47,7 @@ def bucket_ratings_table(spark: SparkSession, data_dir: str, n: int = 8, output:
     output = output or work_path(spark, "ratings_bucketed")
     name = f"ratings_bucketed_{uuid.uuid4().hex[:8]}"
     # Rows of a bucket meet in one task first, so each bucket is one file and sorted as a whole.
-    (ratings(spark, data_dir).repartition(n, "user_id").write.mode("overwrite").option("path", output)
+    (ratings(spark, data_dir).repartition(n, "user_id").write.option("path", output)
      .bucketBy(n, "user_id").sortBy("user_id", "rated_at").saveAsTable(name))
     return spark.table(name).select(*RATING_COLUMNS)
 

@@ -33,7 +33,7 @@ def word_count(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Count every word of the corpus, case-sensitively; written as ``word<TAB>count`` text."""
     counts = count_words(document_text(spark, data_dir))
     output = output or work_path(spark, "word_count")
-    counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")).write.mode("overwrite").text(output)
+    counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")).write.text(output)
     # A tab never occurs inside a word, so the last tab separates the count.
     v = F.col("value")
     return spark.read.text(output).select(

@@ -47,7 +47,7 @@ def yearly_max(lines: DataFrame) -> tuple[DataFrame, object]:
 def write_year_value_text(df: DataFrame, path: str, key: str = "year", value: str = "max_temperature") -> None:
     """``key<TAB>value`` text output, one line per row."""
     (df.select(F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
-     .write.mode("overwrite").text(path))
+     .write.text(path))
 
 
 def read_year_value_text(spark: SparkSession, path: str, key: str = "year", value: str = "max_temperature") -> DataFrame:
@@ -119,7 +119,7 @@ def load_station_table(spark: SparkSession, data_dir: str, output: str | None =
     counted, _ = observe_counters(lines, "station_lines", rejected=~W.station_line_ok(F.col("line")))
     stations = W.decode_stations(counted, strip_leading=True)
     output = output or work_path(spark, "station_table")
-    stations.write.mode("overwrite").parquet(output)
+    stations.write.parquet(output)
     return spark.read.parquet(output)
 
 
@@ -283,7 +283,7 @@ def weather_multi_insert(spark: SparkSession, data_dir: str, output: str | None
     for branch in ["max", "min", "count"]:
         path = f"{output}/{branch}"
         yearly.select(F.lit(branch).alias("branch"), "year", F.col(branch).cast("long").alias("value")) \
-            .write.mode("overwrite").parquet(path)
+            .write.parquet(path)
         branches.append(spark.read.parquet(path))
     yearly.unpersist()
     out = branches[0]
@@ -303,8 +303,8 @@ def split_good_bad_readings(spark: SparkSession, data_dir: str, output: str | No
               .when(~W.is_good_quality(line), F.lit("bad_quality")))
     tagged = weather_lines(spark, data_dir).select(line, reason.alias("reason")).persist()
     output = output or work_path(spark, "split_readings")
-    tagged.where(F.col("reason").isNull()).select("line").write.mode("overwrite").parquet(f"{output}/clean")
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{output}/quarantine")
+    tagged.where(F.col("reason").isNull()).select("line").write.parquet(f"{output}/clean")
+    tagged.where(F.col("reason").isNotNull()).write.parquet(f"{output}/quarantine")
     tagged.unpersist()
     clean = spark.read.parquet(f"{output}/clean").select("line", F.lit(None).cast("string").alias("reason"))
     return clean.unionByName(spark.read.parquet(f"{output}/quarantine").select("line", "reason"))
@@ -325,7 +325,7 @@ def partition_readings_by_station(spark: SparkSession, data_dir: str, output: st
     output = output or work_path(spark, "readings_by_station")
     good = routed.where(F.col("station").isNotNull())
     write_partitioned(good, ["station", "year"], f"{output}/routed")
-    routed.where(F.col("station").isNull()).select("line").write.mode("overwrite").parquet(f"{output}/quarantine")
+    routed.where(F.col("station").isNull()).select("line").write.parquet(f"{output}/quarantine")
     # The routing is a pure function of the line, so the written layout is described by the
     # same plan; re-listing thousands of folders just to read them back is avoided.
     return routed
@@ -341,7 +341,7 @@ def sort_readings_by_temperature(spark: SparkSession, data_dir: str, output: str
     readings = W.valid_readings(weather_lines(spark, data_dir)).select("temperature", "line")
     order = [F.col("temperature"), F.col("line")]
     output = output or work_path(spark, "readings_by_temperature")
-    readings.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(output)
+    readings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(output)
     return positions_from_sorted_files(spark, output).select("position", "temperature", "line")
 
 
@@ -371,7 +371,7 @@ def readings_to_json_lines(spark: SparkSession, data_dir: str, output: str | Non
                              W.signed_int(W.temperature_text(line)).alias("temperature"),
                              W.quality_code(line).alias("quality")))
     output = output or work_path(spark, "readings_json")
-    weather_lines(spark, data_dir).where(W.is_valid(line)).select(obj.alias("value")).write.mode("overwrite").text(output)
+    weather_lines(spark, data_dir).where(W.is_valid(line)).select(obj.alias("value")).write.text(output)
     return spark.read.text(output).select(F.col("value").alias("json"))
 
 
@@ -391,7 +391,7 @@ def readings_to_cells(spark: SparkSession, data_dir: str, output: str | None = N
              .select("row_key", F.lit("data").alias("family"), F.lit("airtemp").alias("qualifier"),
                      F.col("t").cast("string").alias("value")))
     output = output or work_path(spark, "reading_cells")
-    cells.repartitionByRange("row_key").sortWithinPartitions("row_key").write.mode("overwrite").parquet(output)
+    cells.repartitionByRange("row_key").sortWithinPartitions("row_key").write.parquet(output)
     return spark.read.parquet(output)
 
 

@@ -59,8 +59,8 @@ def parse_access_log(spark: SparkSession, data_dir: str, output: str | None = No
     """Typed rows for parsed lines (written as a table); unparsed lines go to a quarantine folder."""
     parsed = parse_access(access_lines(spark, data_dir)).persist()
     output = output or work_path(spark, "access_log")
-    parsed.where(~F.col("parsed")).select("line").write.mode("overwrite").parquet(f"{output}/quarantine")
-    parsed.where(F.col("parsed")).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(f"{output}/table")
+    parsed.where(~F.col("parsed")).select("line").write.parquet(f"{output}/quarantine")
+    parsed.where(F.col("parsed")).select(*PARSED_COLUMNS).write.parquet(f"{output}/table")
     parsed.unpersist()
     return spark.read.parquet(f"{output}/table")
 
@@ -89,7 +89,7 @@ def pageview_counts(spark: SparkSession, data_dir: str, output: str | None = Non
     clicks = read_table(spark, data_dir, "click_log", ["url"], spread=False)
     counts = clicks.groupBy("url").agg(F.count(F.lit(1)).alias("pageviews"))
     output = output or work_path(spark, "pageviews")
-    counts.write.mode("overwrite").parquet(output)
+    counts.write.parquet(output)
     exported = spark.read.parquet(output)
     rows = clicks.count()
     views = exported.agg(F.sum("pageviews")).first()[0] or 0

@@ -22,7 +22,7 @@ def _avro_format(spark: SparkSession) -> str:
     raise RuntimeError("no Avro data source available")
 
 
-def write_avro(df: DataFrame, path: str, writer_schema: dict | None = None, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, writer_schema: dict | None = None, mode: str = "errorifexists") -> None:
     """Write Avro container files; the schema travels inside every file."""
     w = df.write.mode(mode).format(_avro_format(df.sparkSession))
     if writer_schema:

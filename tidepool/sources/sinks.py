@@ -15,7 +15,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
 
 def recompress(spark: SparkSession, src: str, dst: str, codec: str = "gzip") -> None:
     """Copy text files, compressing with ``codec``; the input codec is detected from the extension."""
-    spark.read.text(src).write.mode("overwrite").option("compression", codec).text(dst)
+    spark.read.text(src).write.option("compression", codec).text(dst)
 
 
 def codec_for(path: str) -> str | None:
@@ -28,12 +28,12 @@ def codec_for(path: str) -> str | None:
 def text_to_parquet(spark: SparkSession, src: str, dst: str) -> None:
     """Lines to Parquet ``(offset, line)`` rows."""
     from tidepool.sources.files import read_lines
-    read_lines(spark, src, offsets=True).withColumnRenamed("value", "line").write.mode("overwrite").parquet(dst)
+    read_lines(spark, src, offsets=True).withColumnRenamed("value", "line").write.parquet(dst)
 
 
 def parquet_to_json_lines(spark: SparkSession, src: str, dst: str) -> None:
     """Each Parquet record as one JSON object per line."""
-    spark.read.parquet(src).write.mode("overwrite").json(dst)
+    spark.read.parquet(src).write.json(dst)
 
 
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str, codec: str | None = None) -> None:
@@ -44,7 +44,7 @@ def write_sequence_file(df: DataFrame, key: str, value: str, path: str, codec: s
 
 def pack_small_files(spark: SparkSession, src: str, dst: str) -> None:
     """Compact many small files into Parquet (path, bytes) records."""
-    spark.read.format("binaryFile").load(src).select("path", "content").write.mode("overwrite").parquet(dst)
+    spark.read.format("binaryFile").load(src).select("path", "content").write.parquet(dst)
 
 
 def key_ranges(table: DataFrame, key: str) -> DataFrame:
@@ -80,7 +80,7 @@ def lookup_by_key(spark: SparkSession, path: str, key: str, value, first: bool =
 
 def write_bucketed(df: DataFrame, table: str, n: int, key: str, sort: list[str] | None = None, path: str | None = None) -> DataFrame:
     """Hash-bucketed, sorted catalog table; joins on ``key`` between such tables need no shuffle."""
-    w = df.write.mode("overwrite").bucketBy(n, key)
+    w = df.write.bucketBy(n, key)
     if sort:
         w = w.sortBy(*sort)
     if path:
@@ -91,7 +91,7 @@ def write_bucketed(df: DataFrame, table: str, n: int, key: str, sort: list[str]
 
 def create_table_as(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
     """Create (or replace) a catalog table stored as Parquet, ORC, JSON, Avro or CSV."""
-    w = df.write.mode("overwrite").format(fmt)
+    w = df.write.format(fmt)
     if path:
         w = w.option("path", path)
     w.saveAsTable(name)
