@@ -7,6 +7,7 @@ import uuid
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidepool.operators.ranking import with_global_position
 from tidepool.operators.sampling import bucket_sample, exact_stratified_sample
 from tidepool.session import work_path
 from tidepool.sources.tables import read_table
@@ -69,10 +70,39 @@ def latest_ratings(df: DataFrame) -> DataFrame:
 
 
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    held = ((F.col("user_id") + F.col("movie_id")) % 5) == 0
+    # Remainders are added, as the sum of two ids may not fit 64 bits.
+    held = (F.col("user_id") % 5 + F.col("movie_id") % 5) % 5 == 0
     return df.where(~held), df.where(held)
 
 
+def id_numbers(df: DataFrame, column: str) -> DataFrame | None:
+    """A 32-bit number for each id of a column: its place in order.  None if the ids are such numbers themselves."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    if low is None or -(2**31) <= low <= high < 2**31:
+        return None
+    return with_global_position(df.select(column).distinct(), [F.col(column)], "number").select(column, F.col("number").cast("int"))
+
+
+def with_numbers(df: DataFrame, column: str, numbers: DataFrame | None) -> DataFrame:
+    """``df`` with the numbers of the ids in ``column`` in their place."""
+    return df if numbers is None else df.join(numbers, column).withColumn(column, F.col("number")).drop("number")
+
+
+def with_ids(df: DataFrame, column: str, numbers: DataFrame | None) -> DataFrame:
+    """``df`` with the ids of the numbers in ``column`` in their place."""
+    if numbers is None:
+        return df.withColumn(column, F.col(column).cast("long"))
+    return df.join(numbers.select(F.col("number").alias(column), F.col(column).alias("_id")), column).withColumn(column, F.col("_id")).drop("_id")
+
+
+def numbered_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame | None, DataFrame | None]:
+    """Training and held-out ratings with numbers in place of ids, and the tables of both users' and movies' numbers."""
+    df = ratings(spark, data_dir)
+    users, movies = id_numbers(df, "user_id"), id_numbers(df, "movie_id")
+    train, test = (with_numbers(with_numbers(part, "user_id", users), "movie_id", movies) for part in _split(latest_ratings(df)))
+    return train, test, users, movies
+
+
 def fit_als(train: DataFrame, rank: int = 10, reg: float = 0.01, seed: int = 11):
     from pyspark.ml.recommendation import ALS
     als = ALS(rank=rank, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
@@ -84,36 +114,30 @@ def fit_als(train: DataFrame, rank: int = 10, reg: float = 0.01, seed: int = 11)
 def als_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 10, reg: float = 0.01) -> DataFrame:
     """Top-k movies for every training user from an explicit-feedback ALS model.
 
-    Pairs with (user + movie) divisible by 5 are held out; ids must fit 32-bit integers.
+    Pairs with (user + movie) divisible by 5 are held out; ids may be any 64-bit integers.
     """
-    train, _ = _split(latest_ratings(ratings(spark, data_dir)))
-    model = fit_als(train, rank, reg)
-    recs = model.recommendForAllUsers(k)
-    return recs.select(F.col("user").cast("long").alias("user_id"),
-                       F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.item").cast("long").alias("movie_id"),
-        F.col("r.rating").cast("float").alias("score"))
+    train, _, users, movies = numbered_split(spark, data_dir)
+    recs = fit_als(train, rank, reg).recommendForAllUsers(k)
+    best = recs.select(F.col("user").alias("user_id"), F.posexplode("recommendations").alias("pos", "r")).select(
+        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.item").alias("movie_id"), F.col("r.rating").cast("float").alias("score"))
+    return with_ids(with_ids(best, "user_id", users), "movie_id", movies).select("user_id", "rank", "movie_id", "score")
 
 
 def als_movie_audiences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k users predicted to rate each training movie highest (the item side of the factorisation)."""
-    train, _ = _split(latest_ratings(ratings(spark, data_dir)))
-    model = fit_als(train)
-    recs = model.recommendForAllItems(k)
-    return recs.select(F.col("item").cast("long").alias("movie_id"),
-                       F.posexplode("recommendations").alias("pos", "r")).select(
-        "movie_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.user").cast("long").alias("user_id"),
-        F.col("r.rating").cast("float").alias("score"))
+    train, _, users, movies = numbered_split(spark, data_dir)
+    recs = fit_als(train).recommendForAllItems(k)
+    best = recs.select(F.col("item").alias("movie_id"), F.posexplode("recommendations").alias("pos", "r")).select(
+        "movie_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.user").alias("user_id"), F.col("r.rating").cast("float").alias("score"))
+    return with_ids(with_ids(best, "user_id", users), "movie_id", movies).select("movie_id", "rank", "user_id", "score")
 
 
 def recommendation_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10, liked: float = 4.0) -> DataFrame:
     """Precision@k, NDCG@k and mean average precision of ALS top-k lists against held-out liked movies."""
     from pyspark.ml.evaluation import RankingEvaluator
-    train, test = _split(latest_ratings(ratings(spark, data_dir)))
-    model = fit_als(train)
-    recs = model.recommendForAllUsers(k).select(
-        F.col("user").cast("long").alias("user_id"),
-        F.transform("recommendations", lambda r: r["item"].cast("double")).alias("prediction"))
+    train, test, _, _ = numbered_split(spark, data_dir)
+    recs = fit_als(train).recommendForAllUsers(k).select(
+        F.col("user").alias("user_id"), F.transform("recommendations", lambda r: r["item"].cast("double")).alias("prediction"))
     truth = test.where(F.col("rating") >= liked).groupBy("user_id").agg(
         F.collect_set(F.col("movie_id").cast("double")).alias("label"))
     both = recs.join(truth, "user_id").cache()
