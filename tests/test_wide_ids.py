@@ -20,3 +20,9 @@ def test_every_user_gets_movies(spark, folder):
     assert sorted((r.user_id, r.rank) for r in got) == [(USERS + u, i) for u in range(30) for i in (1, 2, 3)]
     # Movies of odd numbers are rated twice as high.
     assert all(0 <= r.movie_id - MOVIES < 25 and (r.movie_id - MOVIES) % 2 for r in got)
+
+
+def test_every_movie_gets_users(spark, folder):
+    got = ratings.als_movie_audiences(spark, folder, k=3).collect()
+    assert sorted((r.movie_id, r.rank) for r in got) == [(MOVIES + m, i) for m in range(25) for i in (1, 2, 3)]
+    assert all(0 <= r.user_id - USERS < 30 for r in got)
