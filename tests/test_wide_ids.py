@@ -26,3 +26,8 @@ def test_every_movie_gets_users(spark, folder):
     got = ratings.als_movie_audiences(spark, folder, k=3).collect()
     assert sorted((r.movie_id, r.rank) for r in got) == [(MOVIES + m, i) for m in range(25) for i in (1, 2, 3)]
     assert all(0 <= r.user_id - USERS < 30 for r in got)
+
+
+def test_ranking_metrics(spark, folder):
+    got = {r.metric: r.value for r in ratings.recommendation_ranking_metrics(spark, folder, liked=2.0).collect()}
+    assert set(got) == {"precision_at_k", "ndcg_at_k", "map"} and all(0 <= v <= 1 for v in got.values())
