@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from tidepool.operators import cells as C
 from tidepool.plans import graph, sorting
 from tidepool.plans.sorting import validate_sorted_files
@@ -105,3 +107,19 @@ def test_sort_then_validate_keeps_checksum(spark, tmp_path):
     s = summary.first()
     assert s["misordered"] == 0 and s["records"] == len(rows)
     assert s["checksum"] == sorting.checksum(df).first()["checksum"]
+
+
+@pytest.mark.parametrize("part", [2, 200])
+def test_closure_of_merged_cycles_matches_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(graph, "PART", part)
+    # Two cycles joined one way, a way in, a way out, a link to itself and a ring of its own.
+    edges = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("e", "a"), ("b", "e"), ("c", "p"), ("p", "q"), ("q", "r"), ("r", "p"),
+             ("in", "a"), ("far", "in"), ("r", "out"), ("out", "end"), ("loop", "loop"), ("x", "y"), ("y", "x"), ("x", "y")]
+    got = [(r.src, r.dst) for r in graph.closure(spark.createDataFrame(edges, "src string, dst string")).collect()]
+    assert len(got) == len(set(got)) and set(got) == _brute_closure(set(edges))
+
+
+def test_closure_merges_cycles(spark):
+    ring = [(f"n{i:02}", f"n{(i + 1) % 30:02}") for i in range(30)]
+    groups = graph.merge_cycles(spark.createDataFrame([*ring, ("n00", "out")], "src string, dst string")).collect()
+    assert len(groups) == 30 and len({r.group for r in groups}) == 1
