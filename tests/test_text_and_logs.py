@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tidepool.plans import listening, text, weblogs
 
 
@@ -64,3 +66,11 @@ def test_access_log_keys_and_parsing(spark, table_dir):
     assert len(parsed) == 3
     assert parsed[0]["requested_at"].hour == 9 and parsed[0]["method"] == "GET" and parsed[1]["bytes"] is None
     assert parsed[2]["user"] is None and parsed[2]["referrer"] == "http://r/"
+
+
+def test_term_weights_exchange_texts_not_words(spark, table_dir):
+    d = table_dir(documents=spark.createDataFrame([(1, "a b a"), (2, "b A c"), (3, None)], "doc_id long, text string"))
+    got = text.document_term_weights(spark, d)
+    assert {(r.doc_id, r.term, r.tf, r.df) for r in got.collect()} == {(1, "a", 2, 2), (1, "b", 1, 2), (2, "b", 1, 2), (2, "a", 1, 2)}
+    plan = got._jdf.queryExecution().sparkPlan().toString() + got._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, term#", plan)

@@ -12,7 +12,7 @@ from tidepool.functions.text import lower_words, whitespace_words
 from tidepool.operators.distribution import histogram_summary
 from tidepool.operators.joins import join_bounded
 from tidepool.operators.ranking import with_global_position
-from tidepool.session import work_path
+from tidepool.session import checkpoint_root, work_path
 from tidepool.sources.tables import read_table
 
 
@@ -97,14 +97,16 @@ def grep_count(spark: SparkSession, data_dir: str, pattern: str = "[A-Z][a-z]+",
 def document_term_weights(spark: SparkSession, data_dir: str, min_df: int = 2) -> DataFrame:
     """Term counts and inverse document frequency over the vocabulary of terms in >= ``min_df`` documents.
 
-    weight = tf * ln((N + 1) / (df + 1)).  The vocabulary table is joined after a size check:
-    broadcast when bounded, else a shuffle join that adaptive execution splits for hot terms.
+    weight = tf * ln((N + 1) / (df + 1)).  Texts are exchanged by document, so their words are counted where they are split.  The
+    vocabulary is stored and joined after a size check: broadcast when bounded, else a shuffle join that adaptive
+    execution splits for hot terms.
     """
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    checkpoint_root(spark)
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"], spread=False)
     n_docs = docs.count()
-    tf = (docs.select("doc_id", F.explode(lower_words(F.col("text"))).alias("term"))
+    tf = (docs.repartition("doc_id").select("doc_id", F.explode(lower_words(F.col("text"))).alias("term"))
           .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
-    df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
+    df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df).checkpoint()
     joined = join_bounded(tf, df_, "term")
     weight = F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
     return joined.select("doc_id", "term", "tf", "df", weight.alias("weight"))
