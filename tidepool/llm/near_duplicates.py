@@ -134,7 +134,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
                      .agg(F.min("_key").alias("_first"), F.min_by(F.struct("_a", "_b", "_p"), "_key").alias("_s")))
     sides = F.sequence(F.lit(0), F.lit(half_keys - 1))
     tables = F.flatten(F.transform(sides, lambda i: F.transform(sides, lambda j: F.xxhash64(i, j, F.get("_s._a", i), F.get("_s._b", j)))))
-    buckets = classes.select(F.explode(tables).alias("_bucket"), F.col("_first").alias("a"), F.col("n_shingles").alias("n"))
+    # Exchanged by bucket once, for the smallest documents and for the members.
+    buckets = classes.select(F.explode(tables).alias("_bucket"), F.col("_first").alias("a"), F.col("n_shingles").alias("n")).repartition("_bucket")
     hubs = buckets.groupBy("_bucket").agg(F.min(F.struct("a", "n")).alias("_hub"), F.count(F.lit(1)).alias("_c")).where("_c > 1")
     members = settle(buckets.join(hubs, "_bucket").select("_bucket", "a", "n", F.col("_hub.a").alias("b"), F.col("_hub.n").alias("m")))
 
