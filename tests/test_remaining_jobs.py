@@ -115,3 +115,7 @@ def test_topic_terms_and_movie_audiences_are_well_formed(spark, sf001):
     aud = ratings.als_movie_audiences(spark, sf001).toPandas()
     assert aud.groupby("movie_id")["rank"].apply(lambda s: sorted(s) == list(range(1, len(s) + 1))).all()
     assert (aud.groupby("movie_id")["rank"].max() <= 10).all()
+
+
+def test_word_vectors_are_learned_by_several_tasks():
+    assert [documents.learning_tasks(n, 12) for n in (0, 9_999, 10_000, 51_000, 10**7)] == [1, 1, 2, 10, 12]
