@@ -67,6 +67,13 @@ def test_missing_temperatures_follow_the_dew_point(spark, table_dir):
     assert report[3]["recall"] > 0.9
 
 
+def test_more_readings_are_learned_by_more_tasks(spark):
+    readings = spark.range(1000).coalesce(2)
+    assert weather_models.dealt_out(readings, 100).rdd.getNumPartitions() == 10
+    assert weather_models.dealt_out(readings, 1000).rdd.getNumPartitions() == 2
+    assert weather_models.dealt_out(readings.where("id < 0")) is None
+
+
 def test_no_readings(spark, table_dir):
     folder = table(spark, table_dir, ["short"])
     for job in (weather_models.frost_odds_model, weather_models.fill_missing_temperatures, weather_models.temperature_class_report):

@@ -17,6 +17,9 @@ CLASSES = ("frost", "mild", "warm")
 #: Feature -> (first character, length, value that stands for "not measured").
 FIELDS = {"latitude": (29, 6, 99999), "elevation": (47, 5, 9999), "month": (20, 2, None), "dew_point": (94, 5, 9999), "pressure": (100, 5, 99999)}
 
+#: Readings that boosted trees learn from in one task, which holds them in memory and reads them in every step.
+READINGS_PER_TASK = 100_000
+
 
 def _features(line: Column, names: tuple[str, ...]) -> dict[str, Column]:
     """The named fields as doubles, null where unreadable or not measured."""
@@ -136,6 +139,14 @@ def class_report(table: np.ndarray) -> list[tuple]:
     return [*rows, ("all", int(of_class.sum()), *map(int, table.sum(axis=0)), *means)]
 
 
+def dealt_out(readings: DataFrame, most: int | None = None) -> DataFrame | None:
+    """``readings`` in so many partitions that one holds about ``most`` at most, or None if there are none."""
+    tasks = -(-readings.count() // (most or READINGS_PER_TASK))
+    if not tasks:
+        return None
+    return readings.repartition(tasks) if tasks > readings.rdd.getNumPartitions() else readings
+
+
 def fill_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of missing temperatures by boosted trees, beside held-out readings that show their error.
 
@@ -149,8 +160,8 @@ def fill_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
         W.station_id(line).alias("station"), W.observed_at(line).alias("observed_at"),
         F.when(W.is_valid(line), W.signed_int(W.temperature_text(line))).alias("temperature"),
         _odd_minute(line).alias("held"), *(c.alias(n) for n, c in features.items())).where("observed_at is not null")
-    train = rows.where(F.col("temperature").isNotNull() & ~F.col("held")).withColumn("label", F.col("temperature").cast("double"))
-    if train.isEmpty():
+    train = dealt_out(rows.where(F.col("temperature").isNotNull() & ~F.col("held")).select(F.col("temperature").cast("double").alias("label"), *features))
+    if train is None:
         return spark.createDataFrame([], "station string, observed_at timestamp, temperature int, predicted double")
     model = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"),
                              GBTRegressor(maxIter=10, maxDepth=6, stepSize=0.3, seed=1)]).fit(train)
