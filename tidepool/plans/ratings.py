@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidepool.operators.ranking import with_global_position
 from tidepool.operators.sampling import bucket_sample, exact_stratified_sample
-from tidepool.session import work_path
+from tidepool.session import ship_library, work_path
 from tidepool.sources.tables import read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -111,6 +113,48 @@ def fit_als(train: DataFrame, rank: int = 10, reg: float = 0.01, seed: int = 11)
                                 F.col("rating").cast("float").alias("rating")))
 
 
+#: Factors of a block, and rows of it that are compared with another block at once.
+BLOCK, AT_ONCE = 16384, 256
+
+
+def factor_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The factors (id, features) of a task in rows of up to ``BLOCK`` ids and their vectors."""
+    for table in (pa.Table.from_batches([b]) for b in batches):
+        for first in range(0, len(table), BLOCK):
+            part = table.slice(first, BLOCK).combine_chunks()
+            ids, vectors = part["id"].to_numpy(), part["features"].combine_chunks().flatten().to_numpy()
+            yield pa.RecordBatch.from_pydict({"ids": [ids.astype(np.int32).tobytes()], "vectors": [vectors.astype(np.float32).tobytes()]})
+
+
+def best_in_blocks(k: int):
+    """The ``k`` best items of each second block for each id of the first."""
+    def run(batches):
+        for batch in batches:
+            for ids, vectors, items, factors in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, items = np.frombuffer(ids, np.int32), np.frombuffer(items, np.int32)
+                left, right = (np.frombuffer(v, np.float32).reshape(n, -1) for v, n in ((vectors, len(ids)), (factors, len(items))))
+                n = min(k, len(items))
+                for first in range(0, len(ids), AT_ONCE):
+                    scores = left[first:first + AT_ONCE] @ right.T
+                    best = np.argpartition(scores, len(items) - n, axis=1)[:, len(items) - n:]
+                    yield pa.RecordBatch.from_pydict({"id": np.repeat(ids[first:first + AT_ONCE], n), "item": items[best].ravel(),
+                                                      "score": np.take_along_axis(scores, best, 1).ravel()})
+    return run
+
+
+def best_items(factors: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The ``k`` items with the highest predicted rating for every row of ``factors``: id, rank, item, score.
+
+    Every pair is scored, block by block, as products of matrices.
+    """
+    ship_library(factors.sparkSession)
+    left = factors.select("id", "features").mapInArrow(factor_blocks, "ids binary, vectors binary")
+    right = items.select("id", "features").mapInArrow(factor_blocks, "ids binary, vectors binary").toDF("items", "factors")
+    found = left.crossJoin(right).mapInArrow(best_in_blocks(k), "id int, item int, score float")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "item"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("id", "rank", "item", "score")
+
+
 def als_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 10, reg: float = 0.01) -> DataFrame:
     """Top-k movies for every training user from an explicit-feedback ALS model.
 
@@ -133,13 +177,18 @@ def als_movie_audiences(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def recommendation_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10, liked: float = 4.0) -> DataFrame:
-    """Precision@k, NDCG@k and mean average precision of ALS top-k lists against held-out liked movies."""
+    """Precision@k, NDCG@k and mean average precision of ALS top-k lists against held-out liked movies.
+
+    Only users with such movies count, so only they get lists.
+    """
     from pyspark.ml.evaluation import RankingEvaluator
     train, test, _, _ = numbered_split(spark, data_dir)
-    recs = fit_als(train).recommendForAllUsers(k).select(
-        F.col("user").alias("user_id"), F.transform("recommendations", lambda r: r["item"].cast("double")).alias("prediction"))
     truth = test.where(F.col("rating") >= liked).groupBy("user_id").agg(
         F.collect_set(F.col("movie_id").cast("double")).alias("label"))
+    model = fit_als(train)
+    best = best_items(model.userFactors.join(truth.select(F.col("user_id").cast("int").alias("id")), "id"), model.itemFactors, k)
+    recs = best.groupBy(F.col("id").alias("user_id")).agg(F.array_sort(F.collect_list(F.struct("rank", "item"))).alias("best")).select(
+        "user_id", F.transform("best", lambda r: r["item"].cast("double")).alias("prediction"))
     both = recs.join(truth, "user_id").cache()
     rows = []
     for metric, name in [("precisionAtK", "precision_at_k"), ("ndcgAtK", "ndcg_at_k"), ("meanAveragePrecision", "map")]:
