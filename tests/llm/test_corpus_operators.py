@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -318,3 +319,20 @@ def test_search_equals_full_scoring(docs, texts, monkeypatch, common_words):
         assert [k for _, k in got[q]] == [k for _, k in best]
         assert [s for s, _ in got[q]] == pytest.approx([-s for s, _ in best], abs=1e-6)
     assert search.search(empty(docs), docs).count() == 0
+
+
+@pytest.mark.parametrize("many", [0, 10**9])
+def test_queries_visit_a_shard_together(monkeypatch, many):
+    monkeypatch.setattr(search, "COMMON_WORDS", 4)
+    monkeypatch.setattr(search, "MANY", many)
+    bags = [[f"w{w}" for w in range(1, 30) if i % w == 0] for i in range(60)] + [[]]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(61)), "text": [" ".join(b) for b in bags]})
+    row = next(search.index_rows(iter([batch])))
+    row = {c: row.column(c)[0].values.to_numpy() if c in ("terms", "found") else row.column(c)[0].as_py() for c in row.schema.names}
+    shard = search.Shard(row, row["words"] / 61, row["terms"], np.ones(len(row["terms"])))
+    assert len(shard.doc) == sum(row["found"]) - sum(sorted(row["found"])[-4:])  # postings of common words are not walked
+    asked = [np.flatnonzero(np.isin(row["terms"], search.word_counts([" ".join(bags[q]).encode()])[1])) for q in (12, 30, 60)]
+    for q, (keys, scores) in zip((12, 30, 60), shard.top([12, 30, 60], asked, [search.NONE] * 3, 3)):
+        full = [sum(2.2 / (1 + 1.2 * (.25 + .75 * len(b) * 61 / row["words"])) for _ in set(b) & set(bags[q])) for b in bags]
+        want = sorted(((-round(s, 9), k) for k, s in enumerate(full) if s and k != q))[:3]
+        assert sorted(zip((-scores).tolist(), keys.tolist()))[:3] == [(pytest.approx(s), k) for s, k in want]

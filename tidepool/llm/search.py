@@ -3,7 +3,8 @@
 A shard indexes a run of documents where they are read: for every word, its documents in order, cut
 into blocks of neighbouring documents.  The largest contribution of a word in a block bounds what a document there
 can score, so a query skips the blocks, and the shards, whose bounds stay below its k-th best score.  Scores
-use the statistics of the whole corpus, so the shards' results merge exactly.  The index never moves: queries
+use the statistics of the whole corpus, so the shards' results merge exactly.  Queries visit a shard in batches, which
+share the work on its most common words.  The index never moves: queries
 visit it in groups of bounded size, and a task carries their best scores from shard to shard.
 """
 
@@ -21,11 +22,16 @@ from tidepool.llm.scan import Words, text_slices
 from tidepool.session import ship_library
 
 #: Documents of a block; a shard closes at so many documents or postings.
-BLOCK, SHARD_DOCS, SHARD_POSTINGS = 64, 16384, 3_000_000
+BLOCK, SHARD_DOCS, SHARD_POSTINGS = 8, 16384, 3_000_000
 #: Words of all queries that visit the index together (at most 20 bytes each in every task).
 GROUP_WORDS = 2_000_000
-#: Words of a shard whose parts are also kept as a table (32 MB), and the part of the k-th best score that words set aside may add.
-COMMON_WORDS, SET_ASIDE = 256, 0.8
+#: Words of a shard whose parts are also kept as a table (about 50 MB), and queries that visit a shard together.
+COMMON_WORDS, TOGETHER = 512, 64
+#: From so many documents on, rough sums come first; single precision keeps them within this part of the right ones.
+MANY, ROUGH = 128, 1e-4
+#: Runs of at least so many postings are copied one by one, shorter ones all at once.
+LONG_RUN = 64
+NONE = np.zeros(0)
 K1, B = 1.2, 0.75
 #: Scores are rounded to nine digits; a bound must lie this far below a score to rule a block out.
 MARGIN = 1e-6
@@ -85,16 +91,11 @@ def index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard()
 
 
-def slices(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """``values[start[i]:end[i]]`` for every i, one after the other."""
-    return np.concatenate([values[:0], *(values[a:b] for a, b in zip(start.tolist(), end.tolist()))])
-
-
 class Shard:
     """A shard's postings, each with what it adds to a score; ``mean`` is the corpus's mean length.
 
     ``vocabulary`` holds all words of the queries, ascending, with their ``weights``; other words don't matter here.  What
-    the most common words add is also kept as a table of documents and words.
+    the most common words add is kept as a table of documents and words, with the most that each adds in a block.
     """
 
     def __init__(self, row: dict, mean: float, vocabulary: np.ndarray, weights: np.ndarray):
@@ -104,60 +105,74 @@ class Shard:
         self.place = np.where(known, at, -1)
         weight = np.zeros(len(terms))
         weight[at[known]] = weights[known]
-        self.first = np.concatenate([[0], np.cumsum(found, dtype=np.int64)])
-        total = int(self.first[-1])
-        self.doc, tf, lengths = widen(row["docs"], total), widen(row["counts"], total), widen(row["lengths"], self.n)
-        self.part = np.repeat(weight, found) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.doc] / max(mean, 1e-9)))
-        self.blocks = -(-self.n // BLOCK)
-        start = np.flatnonzero(np.diff(np.repeat(np.arange(len(terms)), found) * self.blocks + self.doc // BLOCK, prepend=-1))
-        self.block = self.doc[start] // BLOCK
-        self.most = np.maximum.reduceat(self.part, start) if total else self.part
-        self.block_first = np.searchsorted(start, self.first)
-        self.most_of_word = np.maximum.reduceat(self.most, self.block_first[:-1]) if total else self.part
-        common = np.argsort(-found, kind="stable")[:COMMON_WORDS]
-        self.column = np.full(len(terms), -1)
+        first = np.concatenate([[0], np.cumsum(found, dtype=np.int64)])
+        doc, tf, lengths = widen(row["docs"], int(first[-1])), widen(row["counts"], int(first[-1])), widen(row["lengths"], self.n)
+        self.norm = K1 * (1 - B + B * lengths / max(mean, 1e-9))
+        part = np.repeat(weight, found) * tf * (K1 + 1) / (tf + self.norm[doc])
+        self.most_of_word = np.maximum.reduceat(part, first[:-1]) if len(part) else part
+        common = np.argsort(np.where(weight > 0, -found, 0), kind="stable")[:COMMON_WORDS]
+        self.column, self.weight = np.full(len(terms), -1), weight[common]
         self.column[common] = np.arange(len(common))
-        self.common = np.zeros((self.n, len(common)))
+        self.counts = np.zeros((self.n, len(common)), np.min_scalar_type(int(tf.max(initial=0))))
+        self.rough = np.zeros((self.n, len(common)), np.float32)
         for i, word in enumerate(common.tolist()):
-            own = slice(self.first[word], self.first[word + 1])
-            self.common[self.doc[own], i] = self.part[own]
-
-    def top(self, query: int, words: np.ndarray, best: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and scores of the documents that can be among the k best, given the ``best`` scores so far.
-
-        ``words`` are places in the vocabulary, from the heaviest word to the lightest.  Common words are set aside as soon
-        as all that are left can add no more than a part of the k-th best score: a document with no other word can't
-        qualify then.  One with some only can if what its block holds of the words set aside lifts it above that score, and
-        only then it gets them added.
+            own = slice(first[word], first[word + 1])
+            self.counts[doc[own], i], self.rough[doc[own], i] = tf[own], part[own]
+        self.most_in_block = np.maximum.reduceat(self.rough, np.arange(0, self.n, BLOCK))
+        rare = (weight > 0) & (self.column < 0)
+        self.first = np.concatenate([[0], np.cumsum(np.where(rare, found, 0), dtype=np.int64)])
+        rare = np.repeat(rare, found)
+        self.doc, self.part = doc[rare], part[rare]
+
+    def rare_parts(self, at: np.ndarray) -> np.ndarray:
+        """What the words at these places add to each document's score."""
+        start, end = self.first[at], self.first[at + 1]
+        long = end - start >= LONG_RUN
+        some = runs(start[~long], (end - start)[~long])
+        spans = [slice(a, b) for a, b in zip(start[long].tolist(), end[long].tolist())]
+        return np.bincount(np.concatenate([self.doc[some], *(self.doc[s] for s in spans)]),
+                           np.concatenate([self.part[some], *(self.part[s] for s in spans)]), self.n).astype(float, copy=False)
+
+    def common_parts(self, docs: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """What the common words of these columns add to the documents' scores."""
+        tf = self.counts[docs[:, None], column].astype(float)
+        return (self.weight[column] * tf * (K1 + 1) / (tf + self.norm[docs, None])).sum(1)
+
+    def top(self, queries: list[int], words: list[np.ndarray], best: list[np.ndarray], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, keys and scores of the documents that can be among its k best, given its ``best`` scores so far.
+
+        ``words`` are places in the vocabulary.  Only the postings of the rarer words are read.  A document gets what the
+        common words add only if the bound of its block can lift it to the k-th best score.  Queries with many such
+        documents first get rough sums for all of them, in one matrix product.
         """
-        at = self.place[words]
-        at = at[at >= 0]
-        common = self.column[at] >= 0
-        at, rare = np.concatenate([at[~common], at[common]]), len(at) - int(common.sum())
-        left = self.most_of_word[at].cumsum()
-        most = left[-1] if len(at) else 0.0
-        left = most - left
-        least = best.min() if len(best) >= k else 0.0
-        if not len(at) or most < least - MARGIN:
-            return np.zeros(0, np.int64), np.zeros(0)
-        itself, total, used = np.flatnonzero(self.keys == query), np.zeros(self.n), 0
-        # What the heaviest words add up to is a lower limit of each score, and so of the k-th best one.
-        for first_look in (True, False):
-            enough = max(SET_ASIDE * least, most / 8 if first_look else 0.0)
-            last = min(len(at), max(rare, int((left > enough).sum()) + 1))
-            if used < last:
-                start, end = self.first[at[used:last]], self.first[at[used:last] + 1]
-                total += np.bincount(slices(self.doc, start, end), slices(self.part, start, end), self.n)
-                total[itself], used = 0.0, last
+        places = [self.place[own] for own in words]
+        places = [at[at >= 0] for at in places]
+        columns = [self.column[at] for at in places]
+        asked = np.zeros((len(queries), self.rough.shape[1]), np.float32)
+        for row, column in zip(asked, columns):
+            row[column[column >= 0]] = 1
+        bounds = asked @ self.most_in_block.T * (1 + ROUGH)
+        left, many = [], []
+        for i, (query, at, column, scores) in enumerate(zip(queries, places, columns, best)):
+            least = scores.min() if len(scores) >= k else 0.0
+            docs = total = np.zeros(0, np.int64)
+            if len(at) and self.most_of_word[at].sum() >= least - MARGIN:
+                total = self.rare_parts(at[column < 0])
+                total[self.keys == query] = -np.inf
+                docs = np.flatnonzero(total + np.repeat(bounds[i], BLOCK)[:self.n] >= least - MARGIN)
+                if len(docs) > MANY:
+                    many.append(i)
+            left.append((docs, total, least))
+        rough = dict(zip(many, asked[many] @ self.rough.T))
+        for i, (docs, total, least) in enumerate(left):
+            if i in rough:
+                sums = total + rough[i]
                 if self.n > k:
-                    least = max(least, np.partition(total, -k)[-k])
-        at = at[used:]
-        start, end = self.block_first[at], self.block_first[at + 1]
-        more = np.bincount(slices(self.block, start, end), slices(self.most, start, end), self.blocks)
-        docs = np.flatnonzero((total > 0) & (total + np.repeat(more, BLOCK)[:self.n] >= least - MARGIN))
-        scores = total[docs] + self.common[docs[:, None], self.column[at]].sum(1)
-        keep = scores >= least - MARGIN
-        return self.keys[docs[keep]], np.round(scores[keep], 9)
+                    least = max(least, np.partition(sums, -k)[-k] * (1 - ROUGH))
+                docs = np.flatnonzero(sums * (1 + ROUGH) >= least - MARGIN)
+            scores = total[docs] + self.common_parts(docs, columns[i][columns[i] >= 0])
+            keep = (scores >= least - MARGIN) & (scores > 0)
+            yield self.keys[docs[keep]], np.round(scores[keep], 9)
 
 
 def best_of(keys: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,12 +244,14 @@ def visit(shared, mean: float, k: int):
             for i in range(batch.num_rows):
                 row = {name: c[i].values.to_numpy() if name in ("terms", "found") else c[i].as_py() for name, c in zip(batch.schema.names, batch.columns)}
                 ids, ends, words, vocabulary, weights = shared.value
-                shard = Shard(row, mean, vocabulary, weights)
-                for q, a, b in zip(ids.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
-                    keys, scores = best.get(q, (np.zeros(0, np.int64), np.zeros(0)))
-                    more, new = shard.top(q, words[a:b], scores, k)
-                    if len(more):
-                        best[q] = best_of(np.concatenate([keys, more]), np.concatenate([scores, new]), k)
+                shard, starts = Shard(row, mean, vocabulary, weights), np.concatenate([[0], ends[:-1]])
+                for first in range(0, len(ids), TOGETHER):
+                    some = ids[first:first + TOGETHER].tolist()
+                    asked = [words[a:b] for a, b in zip(starts[first:first + TOGETHER], ends[first:first + TOGETHER])]
+                    for q, (more, new) in zip(some, shard.top(some, asked, [best[q][1] if q in best else NONE for q in some], k)):
+                        if len(more):
+                            keys, scores = best.get(q, (NONE.astype(np.int64), NONE))
+                            best[q] = best_of(np.concatenate([keys, more]), np.concatenate([scores, new]), k)
         for q, (keys, scores) in best.items():
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), q)), pa.array(keys), pa.array(scores)], schema=FOUND)
     return run
